@@ -16,3 +16,25 @@ def rank_by(df: DataFrame, name: str, order: Sequence[Column], partition: Sequen
     """
     window = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
     return df.withColumn(name, F.rank().over(window).cast("int"))
+
+
+def rank_by_counting(df: DataFrame, name: str, partition: Sequence[str], order_col: str,
+                     descending: bool = True) -> DataFrame:
+    """``rank()`` within a partition, computed without sorting whole partitions.
+
+    Rows are first counted per (partition, value), so a partition holding a
+    large share of the rows is reduced by partial aggregation before the
+    shuffle; the running count then runs over distinct values only and is
+    joined back. NULL values rank after every value and tie with each other.
+    """
+    counts = df.groupBy(*partition, order_col).agg(F.count(F.lit(1)).alias("__n"))
+    order = F.col(order_col).desc_nulls_last() if descending else F.col(order_col).asc_nulls_last()
+    running = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    keys = [*partition, order_col]
+    ranks = counts.select(*[F.col(c).alias(f"__r_{c}") for c in keys],
+                          (F.coalesce(F.sum("__n").over(running), F.lit(0)) + 1).cast("int").alias(name))
+    cond = None
+    for c in keys:
+        term = F.col(c).eqNullSafe(F.col(f"__r_{c}"))
+        cond = term if cond is None else cond & term
+    return df.join(ranks, cond, "left").select(*df.columns, name)

@@ -15,7 +15,6 @@ load normally; the tables end as an uninterrupted run leaves them.
 from __future__ import annotations
 
 import json
-
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime

@@ -9,11 +9,39 @@ what they wrote.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans import analysis, reports
-from paddock.plans.replay import calculated_state, race_results_state
+from paddock.functions.expressions import utc_now
+from paddock.plans import analysis, audits, driver_list, driver_master, racing, refresh, reports, venues
+from paddock.plans.ingestion import (
+    LandingSource,
+    Warehouse,
+    delivery_dates,
+    ingest_deliveries,
+    ingest_delivery,
+    read_processed,
+    report_frame,
+)
+from paddock.plans.ingestion import DEFAULT_SOURCE
+from paddock.plans.replay import calculated_state, dimension_state, fact_state, race_results_state
+from paddock.sinks.tables import append, read_back, staged_rewrite, write_path
+from paddock.sources.readers import read_landing, read_table
+from paddock.session import run_folder
+from paddock.sources.feeds import (
+    CIRCUITS,
+    CONSTRUCTORS,
+    DRIVERS,
+    FEEDS,
+    LAP_TIMES,
+    PIT_STOPS,
+    QUALIFYING,
+    RACES,
+    RESULTS,
+    FeedSpec,
+)
 
 
 # Cross-era analyses over calculated_race_results ------------------------------------------------------------------
@@ -90,5 +118,440 @@ def calculated_view(spark: SparkSession, landing: str) -> DataFrame:
     return calculated_state(spark, landing)
 
 
-def _unused(df: DataFrame) -> DataFrame:
-    return df.select(F.lit(1))
+# Loading jobs: write real tables under the checkpoint folder --------------------------------------------------
+
+def _warehouse(spark: SparkSession, label: str) -> Warehouse:
+    return Warehouse(run_folder(spark, label))
+
+
+def _ingest_one(spark: SparkSession, landing: str, spec: FeedSpec) -> DataFrame:
+    wh = _warehouse(spark, f"ingest-{spec.name}")
+    ingest_deliveries(spark, wh, LandingSource(landing), feeds=[spec])
+    return read_processed(spark, wh, spec)
+
+
+def ingest_circuits(spark: SparkSession, landing: str) -> DataFrame:
+    """Load each circuits delivery in turn, replacing the processed table."""
+    return _ingest_one(spark, landing, CIRCUITS)
+
+
+def ingest_races(spark: SparkSession, landing: str) -> DataFrame:
+    """Load each races delivery in turn, building the start timestamp."""
+    return _ingest_one(spark, landing, RACES)
+
+
+def ingest_constructors(spark: SparkSession, landing: str) -> DataFrame:
+    """Load each constructors delivery in turn, replacing the processed table."""
+    return _ingest_one(spark, landing, CONSTRUCTORS)
+
+
+def ingest_drivers(spark: SparkSession, landing: str) -> DataFrame:
+    """Load each drivers delivery in turn, flattening the nested name."""
+    return _ingest_one(spark, landing, DRIVERS)
+
+
+def ingest_results(spark: SparkSession, landing: str) -> DataFrame:
+    """Upsert each results delivery (one row per race and driver per batch)."""
+    return _ingest_one(spark, landing, RESULTS)
+
+
+def ingest_pit_stops(spark: SparkSession, landing: str) -> DataFrame:
+    """Upsert each pit stop delivery by race, driver and stop."""
+    return _ingest_one(spark, landing, PIT_STOPS)
+
+
+def ingest_lap_times(spark: SparkSession, landing: str) -> DataFrame:
+    """Upsert each lap time delivery by race, driver and lap."""
+    return _ingest_one(spark, landing, LAP_TIMES)
+
+
+def ingest_qualifying(spark: SparkSession, landing: str) -> DataFrame:
+    """Upsert each qualifying delivery by qualify id and race."""
+    return _ingest_one(spark, landing, QUALIFYING)
+
+
+def ingest_all(spark: SparkSession, landing: str) -> DataFrame:
+    """Load all eight feeds of every delivery; per feed and delivery, rows read and rows stored."""
+    wh = _warehouse(spark, "ingest-all")
+    source = LandingSource(landing)
+    report = ingest_deliveries(spark, wh, source, delivery_dates(spark, source, [RESULTS]))
+    return report_frame(spark, report)
+
+
+class _Stop(RuntimeError):
+    pass
+
+
+def ingest_restart(spark: SparkSession, landing: str) -> DataFrame:
+    """Stop the loads once partway through, restart, and report as ``ingest_all`` does.
+
+    The stop comes right after the results load of the second delivery; the
+    restart resumes that delivery from its first feed (finished feeds are
+    skipped by their journal entries) and runs on to the end.
+    """
+    wh = _warehouse(spark, "ingest-restart")
+    source = LandingSource(landing)
+    dates = delivery_dates(spark, source, [RESULTS])
+    stop_at = (RESULTS.name, dates[min(1, len(dates) - 1)])
+    stopped = []
+
+    def stop_once(spec: FeedSpec, file_date: str) -> None:
+        if not stopped and (spec.name, file_date) == stop_at:
+            stopped.append(True)
+            raise _Stop(f"stopped after {spec.name} of {file_date}")
+
+    try:
+        ingest_deliveries(spark, wh, source, dates, after_feed=stop_once)
+    except _Stop:
+        pass
+    return report_frame(spark, ingest_deliveries(spark, wh, source, dates))
+
+
+def _reporting_feeds() -> list[FeedSpec]:
+    return [CIRCUITS, RACES, CONSTRUCTORS, DRIVERS, RESULTS]
+
+
+def race_results(spark: SparkSession, landing: str) -> DataFrame:
+    """Ingest each delivery, then upsert its joined results into ``race_results``."""
+    wh = _warehouse(spark, "race-results")
+    source = LandingSource(landing)
+    for file_date in delivery_dates(spark, source, [RESULTS]):
+        now = utc_now()
+        ingest_delivery(spark, wh, source, file_date, now=now, feeds=_reporting_feeds())
+        refresh.refresh_race_results(spark, wh, file_date, now)
+    return refresh.read_race_results(spark, wh)
+
+
+def _standings_incremental(spark: SparkSession, landing: str, table: str) -> DataFrame:
+    wh = _warehouse(spark, table)
+    source = LandingSource(landing)
+    for file_date in delivery_dates(spark, source, [RESULTS]):
+        now = utc_now()
+        ingest_delivery(spark, wh, source, file_date, now=now, feeds=_reporting_feeds())
+        refresh.refresh_race_results(spark, wh, file_date, now)
+        refresh.refresh_standings(spark, wh, file_date, table)
+    return refresh.read_standings(spark, wh, table)
+
+
+def standings_incremental(spark: SparkSession, landing: str) -> DataFrame:
+    """Driver standings kept current by recomputing only the seasons each delivery touches."""
+    return _standings_incremental(spark, landing, "driver_standings")
+
+
+def constructor_standings_incremental(spark: SparkSession, landing: str) -> DataFrame:
+    """Team standings kept current by recomputing only the seasons each delivery touches."""
+    return _standings_incremental(spark, landing, "constructor_standings")
+
+
+def _calculated_run(spark: SparkSession, landing: str) -> tuple[Warehouse, list[tuple]]:
+    wh = _warehouse(spark, "calculated")
+    source = LandingSource(landing)
+    feeds = [CONSTRUCTORS, DRIVERS, RACES, RESULTS]
+    log = []
+    for file_date in delivery_dates(spark, source, [RESULTS]):
+        now = utc_now()
+        ingest_delivery(spark, wh, source, file_date, now=now, feeds=feeds)
+        source_rows = refresh.refresh_calculated(spark, wh, file_date, now)
+        log.append((file_date, source_rows, refresh.read_calculated(spark, wh).count()))
+    return wh, log
+
+
+def calculated_race_results(spark: SparkSession, landing: str) -> DataFrame:
+    """Top-ten finishes scored ``11 - position``, merged per delivery into one table."""
+    wh, _ = _calculated_run(spark, landing)
+    return refresh.read_calculated(spark, wh)
+
+
+def calculated_reconcile(spark: SparkSession, landing: str) -> DataFrame:
+    """Per delivery: scored source rows beside the table's row count after the merge."""
+    _, log = _calculated_run(spark, landing)
+    return spark.createDataFrame(log, "file_date STRING, source_rows BIGINT, table_rows BIGINT")
+
+
+def refresh_delivery(spark: SparkSession, landing: str) -> DataFrame:
+    """Run every delivery end to end: ingestion, then all reporting tables; report table sizes."""
+    wh = _warehouse(spark, "refresh")
+    source = LandingSource(landing)
+    sizes = []
+    for file_date in delivery_dates(spark, source, [RESULTS]):
+        now = utc_now()
+        report = ingest_delivery(spark, wh, source, file_date, now=now)
+        sizes.extend((feed, file_date, table_rows) for feed, _, _, table_rows in report)
+        refresh.refresh_race_results(spark, wh, file_date, now)
+        sizes.append(("race_results", file_date, refresh.read_race_results(spark, wh).count()))
+        for table in ("driver_standings", "constructor_standings"):
+            refresh.refresh_standings(spark, wh, file_date, table)
+            sizes.append((table, file_date, refresh.read_standings(spark, wh, table).count()))
+        refresh.refresh_calculated(spark, wh, file_date, now)
+        sizes.append(("calculated_race_results", file_date, refresh.read_calculated(spark, wh).count()))
+    return spark.createDataFrame(sizes, "table_name STRING, file_date STRING, table_rows BIGINT")
+
+
+# Processed tables as the loads leave them, for read-only reports ------------------------------------------------
+
+def _processed(spark: SparkSession, landing: str, spec: FeedSpec) -> DataFrame:
+    if spec.kind == "dimension":
+        return dimension_state(spark, landing, spec, DEFAULT_SOURCE)
+    return fact_state(spark, landing, spec, DEFAULT_SOURCE)
+
+
+def lap_time_stats(spark: SparkSession, landing: str) -> DataFrame:
+    """Per race and driver: laps recorded, best, mean and total lap time."""
+    return racing.lap_time_stats(_processed(spark, landing, LAP_TIMES))
+
+
+def fastest_lap_per_race(spark: SparkSession, landing: str) -> DataFrame:
+    """The fastest lap of each race and every driver who set it."""
+    return racing.fastest_lap_per_race(_processed(spark, landing, LAP_TIMES))
+
+
+def circuit_lap_records(spark: SparkSession, landing: str) -> DataFrame:
+    """The lap record of each circuit, who set it and when."""
+    return racing.circuit_lap_records(_processed(spark, landing, LAP_TIMES), _processed(spark, landing, RACES))
+
+
+def laps_led(spark: SparkSession, landing: str) -> DataFrame:
+    """Laps led per driver and season."""
+    return racing.laps_led(_processed(spark, landing, LAP_TIMES), _processed(spark, landing, RACES))
+
+
+def pit_stop_summary(spark: SparkSession, landing: str) -> DataFrame:
+    """Per race and driver: stops, total and longest stop time."""
+    return racing.pit_stop_summary(_processed(spark, landing, PIT_STOPS))
+
+
+def pit_stop_team_ranking(spark: SparkSession, landing: str) -> DataFrame:
+    """Teams ranked within each season by median pit stop time."""
+    return racing.pit_stop_team_ranking(_processed(spark, landing, PIT_STOPS), _processed(spark, landing, RESULTS),
+                                        _processed(spark, landing, RACES))
+
+
+def qualifying_best_times(spark: SparkSession, landing: str) -> DataFrame:
+    """Best qualifying lap of each entrant from the three session texts."""
+    return racing.qualifying_best_times(_processed(spark, landing, QUALIFYING))
+
+
+def _results_and_races(spark: SparkSession, landing: str) -> tuple[DataFrame, DataFrame]:
+    return _processed(spark, landing, RESULTS), _processed(spark, landing, RACES)
+
+
+def driver_career_summary(spark: SparkSession, landing: str) -> DataFrame:
+    """Career totals per driver."""
+    return racing.driver_career_summary(*_results_and_races(spark, landing))
+
+
+def constructor_reliability(spark: SparkSession, landing: str) -> DataFrame:
+    """Per season and team: entries, finishes and the share that did not finish."""
+    return racing.constructor_reliability(*_results_and_races(spark, landing))
+
+
+def grid_vs_finish(spark: SparkSession, landing: str) -> DataFrame:
+    """Places gained from grid to finish per driver and season."""
+    return racing.grid_vs_finish(*_results_and_races(spark, landing))
+
+
+def pole_conversion(spark: SparkSession, landing: str) -> DataFrame:
+    """Per season, races won from the first grid slot."""
+    return racing.pole_conversion(*_results_and_races(spark, landing))
+
+
+def teammate_head_to_head(spark: SparkSession, landing: str) -> DataFrame:
+    """Per season and team, head-to-head finishes of each pair of team-mates."""
+    return racing.teammate_head_to_head(*_results_and_races(spark, landing))
+
+
+def championship_progression(spark: SparkSession, landing: str) -> DataFrame:
+    """Running points of each driver through each season."""
+    return racing.championship_progression(*_results_and_races(spark, landing))
+
+
+def race_winning_margins(spark: SparkSession, landing: str) -> DataFrame:
+    """Per race, the winner and the gap to second place."""
+    return racing.race_winning_margins(*_results_and_races(spark, landing))
+
+
+def _venues(spark: SparkSession, landing: str) -> tuple[DataFrame, DataFrame]:
+    return _processed(spark, landing, CIRCUITS), _processed(spark, landing, RACES)
+
+
+def season_race_circuits(spark: SparkSession, landing: str) -> DataFrame:
+    """2019 races paired with their circuit (circuits below 70), inner join."""
+    return venues.venue_join(*_venues(spark, landing), "inner")
+
+
+def circuits_left_races(spark: SparkSession, landing: str) -> DataFrame:
+    """Every circuit below 70 with its 2019 races, keeping circuits without any."""
+    return venues.venue_join(*_venues(spark, landing), "left")
+
+
+def races_right_circuits(spark: SparkSession, landing: str) -> DataFrame:
+    """Every 2019 race with its circuit when numbered below 70, else blanks."""
+    return venues.venue_join(*_venues(spark, landing), "right")
+
+
+def circuit_race_full(spark: SparkSession, landing: str) -> DataFrame:
+    """Circuits below 70 and 2019 races matched, unmatched sides kept."""
+    return venues.venue_join(*_venues(spark, landing), "full_outer")
+
+
+def circuits_with_races(spark: SparkSession, landing: str) -> DataFrame:
+    """Circuits below 70 that held a 2019 race."""
+    return venues.circuits_with_races(*_venues(spark, landing))
+
+
+def circuits_without_races(spark: SparkSession, landing: str) -> DataFrame:
+    """Circuits below 70 that held no 2019 race."""
+    return venues.circuits_without_races(*_venues(spark, landing))
+
+
+def circuit_race_pairs(spark: SparkSession, landing: str) -> DataFrame:
+    """Every pairing of a circuit below 70 with a 2019 race."""
+    return venues.circuit_race_pairs(*_venues(spark, landing))
+
+
+def nationality_driver_counts(spark: SparkSession, landing: str) -> DataFrame:
+    """Nationalities with more than 100 drivers."""
+    return driver_list.nationality_driver_counts(_processed(spark, landing, DRIVERS))
+
+
+def youngest_drivers(spark: SparkSession, landing: str) -> DataFrame:
+    """Drivers born on the latest date of birth."""
+    return driver_list.youngest_drivers(_processed(spark, landing, DRIVERS))
+
+
+def driver_age_rank(spark: SparkSession, landing: str) -> DataFrame:
+    """Drivers ranked youngest to oldest within each nationality."""
+    return driver_list.driver_age_rank(_processed(spark, landing, DRIVERS))
+
+
+def driver_name_parts(spark: SparkSession, landing: str) -> DataFrame:
+    """Name pieces, combined reference and birth date forms."""
+    return driver_list.driver_name_parts(_processed(spark, landing, DRIVERS))
+
+
+# Audits ------------------------------------------------------------------------------------------------------------
+
+def feed_validation(spark: SparkSession, landing: str) -> DataFrame:
+    """Per feed, delivery and declared non-null field: breaking rows beside all rows."""
+    return audits.feed_validation([(spec, read_landing(spark, spec, landing)) for spec in FEEDS])
+
+
+def feed_profile(spark: SparkSession, landing: str, file_date: str | None = None) -> DataFrame:
+    """Statistics of every numeric column of one results delivery (the cutover by default)."""
+    source = LandingSource(landing)
+    day = file_date or delivery_dates(spark, source, [RESULTS])[0]
+    return audits.feed_profile(read_landing(spark, RESULTS, landing), day)
+
+
+def duplicate_result_keys(spark: SparkSession, landing: str) -> DataFrame:
+    """Races where a driver holds more than one processed result row."""
+    return audits.duplicate_result_keys(_processed(spark, landing, RESULTS))
+
+
+def rows_per_race(spark: SparkSession, landing: str) -> DataFrame:
+    """Processed result rows and drivers per race, highest first."""
+    return audits.rows_per_race(_processed(spark, landing, RESULTS))
+
+
+def orphan_results(spark: SparkSession, landing: str) -> DataFrame:
+    """Processed results whose race, driver or team is unknown."""
+    return audits.orphan_results(_processed(spark, landing, RESULTS), _processed(spark, landing, RACES),
+                                 _processed(spark, landing, DRIVERS), _processed(spark, landing, CONSTRUCTORS))
+
+
+def result_corrections(spark: SparkSession, landing: str) -> DataFrame:
+    """Results re-sent later with a changed position or points."""
+    return audits.result_corrections(read_landing(spark, RESULTS, landing))
+
+
+def late_results(spark: SparkSession, landing: str) -> DataFrame:
+    """Result rows delivered after the delivery due to carry their race."""
+    dates = delivery_dates(spark, LandingSource(landing), [RESULTS])
+    return audits.late_results(read_landing(spark, RESULTS, landing), _processed(spark, landing, RACES), dates)
+
+
+# Driver master from its change files --------------------------------------------------------------------------------
+
+def _updates(spark: SparkSession, landing: str) -> DataFrame:
+    return read_table(spark, landing, "driver_updates")
+
+
+def driver_updates_merge(spark: SparkSession, landing: str) -> DataFrame:
+    """Apply the change files in order and return the current driver master.
+
+    The master is written after every file (an upsert of the file's winning
+    upserts and removal of its winning deletes), so each version is on disk.
+    """
+    updates = _updates(spark, landing)
+    wh = _warehouse(spark, "driver-master")
+    target = wh.presentation("drivers_master")
+    file_winners = driver_master.winners(updates).cache()
+    count = driver_master.last_version(spark, updates)
+    for v in range(1, count + 1):
+        master = read_back(spark, target, driver_master.MASTER_SCHEMA)
+        step = driver_master.apply_file(master, file_winners.filter(F.col("version") == v))
+        staged_rewrite(spark, step, target, wh.staging("drivers_master", str(v)), whole=True)
+    file_winners.unpersist()
+    return read_back(spark, target, driver_master.MASTER_SCHEMA)
+
+
+def driver_updates_partial_merge(spark: SparkSession, landing: str) -> DataFrame:
+    """The master with created and updated dates stamped by the change files."""
+    return driver_master.partial_merge_state(_updates(spark, landing))
+
+
+def driver_insert_missing(spark: SparkSession, landing: str) -> DataFrame:
+    """Drivers as first inserted; later changes and deletes are ignored."""
+    return driver_master.insert_missing_state(_updates(spark, landing))
+
+
+def driver_history(spark: SparkSession, landing: str) -> DataFrame:
+    """Every version of the driver master as rows with validity intervals."""
+    return driver_master.master_history(_updates(spark, landing))
+
+
+def driver_history_versions(spark: SparkSession, landing: str) -> DataFrame:
+    """Per version: date and drivers inserted, updated and deleted."""
+    return driver_master.history_versions(_updates(spark, landing))
+
+
+def drivers_as_of_version(spark: SparkSession, landing: str, version: int = 3) -> DataFrame:
+    """The driver master right after a version (3 by default)."""
+    return driver_master.as_of_version(spark, _updates(spark, landing), version)
+
+
+def drivers_as_of_time(spark: SparkSession, landing: str, instant: datetime | None = None) -> DataFrame:
+    """The driver master as of an instant (2021-03-10 12:00 UTC by default)."""
+    moment = instant or datetime(2021, 3, 10, 12, 0, 0, tzinfo=timezone.utc)
+    return driver_master.as_of_time(_updates(spark, landing), moment)
+
+
+def drivers_restore_missing(spark: SparkSession, landing: str, version: int = 3) -> DataFrame:
+    """Re-insert drivers present at a version but missing now; others unchanged.
+
+    The restored state is written as a new version of the master.
+    """
+    state = driver_master.restore_missing(_updates(spark, landing), version)
+    wh = _warehouse(spark, "driver-restore")
+    write_path(state, wh.presentation("drivers_master_restored"))
+    return read_back(spark, wh.presentation("drivers_master_restored"), state.schema)
+
+
+def driver_history_expire(spark: SparkSession, landing: str) -> DataFrame:
+    """History rows kept after purging those superseded before the retention cutoff."""
+    return driver_master.expire_history(_updates(spark, landing))
+
+
+def driver_update_log(spark: SparkSession, landing: str) -> DataFrame:
+    """Append each change file to an append-only log tagged with its version."""
+    updates = _updates(spark, landing)
+    vs = driver_master.versions(updates).select("change_date", "version").collect()
+    wh = _warehouse(spark, "driver-log")
+    log = wh.presentation("driver_update_log")
+    rows = updates.select(F.col("driverId").alias("driver_id"), "change_type", "change_date", "updated_at")
+    for entry in sorted(vs, key=lambda r: r.version):
+        part = rows.filter(F.col("change_date") == F.lit(entry.change_date)).withColumn(
+            "version", F.lit(entry.version).cast("int"))
+        append(part, log)
+    return read_back(spark, log, "driver_id BIGINT, change_type STRING, change_date DATE, updated_at TIMESTAMP, "
+                                 "version INT")

@@ -31,9 +31,8 @@ from paddock.sources.readers import read_landing
 def with_audit(df: DataFrame, data_source: str, now: datetime, file_date=None) -> DataFrame:
     """Append ``data_source``, ``file_date`` and ``ingestion_date`` (one instant per run)."""
     fd = F.col("file_date") if file_date is None else F.lit(file_date)
-    base = df.drop("file_date") if "file_date" in df.columns else df
-    return base.select(
-        *base.columns,
+    return df.select(
+        *[c for c in df.columns if c != "file_date"],
         F.lit(data_source).cast("string").alias("data_source"),
         fd.cast("string").alias("file_date"),
         F.lit(now).cast("timestamp").alias("ingestion_date"),
