@@ -19,7 +19,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -79,13 +79,18 @@ class RawSource:
         return [n for n in list_names(spark, self.root) if not n.startswith(("_", "."))]
 
 
+_SCHEMAS: dict[str, StructType] = {}
+
+
 def processed_schema(spark: SparkSession, spec: FeedSpec) -> StructType:
-    """Schema of a processed table, derived from the feed spec (no data read)."""
-    empty = spark.createDataFrame([], spec.landing_schema)
-    out = with_audit(spec.conform(empty), "", utc_now())
-    if spec.kind == "fact":
-        out = out.withColumn(PARTITION_COLUMN, race_range("race_id"))
-    return out.schema
+    """Schema of a processed table, derived once from the feed spec (no data read)."""
+    if spec.name not in _SCHEMAS:
+        empty = spark.createDataFrame([], spec.landing_schema)
+        out = with_audit(spec.conform(empty), "", utc_now())
+        if spec.kind == "fact":
+            out = out.withColumn(PARTITION_COLUMN, race_range("race_id"))
+        _SCHEMAS[spec.name] = out.schema
+    return _SCHEMAS[spec.name]
 
 
 def read_processed(spark: SparkSession, wh: Warehouse, spec: FeedSpec) -> DataFrame:
@@ -121,9 +126,13 @@ def ingest_delivery(spark: SparkSession, wh: Warehouse, source, file_date: str,
         marker = wh.journal(file_date, spec.name)
         finished = read_marker(spark, marker)
         if finished is None:
-            batch = source.batch(spark, spec, file_date)
+            # The raw row count is observed while the load runs, so it costs no extra job.
+            observed = Observation(f"{spec.name}-{file_date}")
+            batch = source.batch(spark, spec, file_date).observe(observed, F.count(F.lit(1)).alias("rows"))
             load_feed(spark, wh, spec, batch, file_date, data_source, now)
-            counts = {"batch_rows": batch.count(), "table_rows": read_processed(spark, wh, spec).count()}
+            batch_rows = observed.get["rows"]
+            table_rows = batch_rows if spec.kind == "dimension" else read_processed(spark, wh, spec).count()
+            counts = {"batch_rows": batch_rows, "table_rows": table_rows}
             write_marker(spark, marker, json.dumps(counts))
         else:
             counts = json.loads(finished)

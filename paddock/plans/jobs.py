@@ -26,8 +26,17 @@ from paddock.plans.ingestion import (
     report_frame,
 )
 from paddock.plans.ingestion import DEFAULT_SOURCE
-from paddock.plans.replay import calculated_state, dimension_state, fact_state, race_results_state
-from paddock.sinks.tables import append, read_back, staged_rewrite, write_path
+from paddock.operators.changes import delete_where, update_where
+from paddock.plans.replay import (
+    affected_seasons_state,
+    calculated_state,
+    dimension_state,
+    fact_state,
+    prepare_batch,
+    race_results_state,
+    with_audit,
+)
+from paddock.sinks.tables import append, read_back, replace_partitions, staged_rewrite, write_path
 from paddock.sources.readers import read_landing, read_table
 from paddock.session import run_folder
 from paddock.sources.feeds import (
@@ -40,7 +49,9 @@ from paddock.sources.feeds import (
     QUALIFYING,
     RACES,
     RESULTS,
+    PARTITION_COLUMN,
     FeedSpec,
+    race_range,
 )
 
 
@@ -228,8 +239,8 @@ def _standings_incremental(spark: SparkSession, landing: str, table: str) -> Dat
     for file_date in delivery_dates(spark, source, [RESULTS]):
         now = utc_now()
         ingest_delivery(spark, wh, source, file_date, now=now, feeds=_reporting_feeds())
-        refresh.refresh_race_results(spark, wh, file_date, now)
-        refresh.refresh_standings(spark, wh, file_date, table)
+        seasons = refresh.refresh_race_results(spark, wh, file_date, now)
+        refresh.refresh_standings(spark, wh, file_date, table, seasons)
     return refresh.read_standings(spark, wh, table)
 
 
@@ -277,10 +288,10 @@ def refresh_delivery(spark: SparkSession, landing: str) -> DataFrame:
         now = utc_now()
         report = ingest_delivery(spark, wh, source, file_date, now=now)
         sizes.extend((feed, file_date, table_rows) for feed, _, _, table_rows in report)
-        refresh.refresh_race_results(spark, wh, file_date, now)
+        seasons = refresh.refresh_race_results(spark, wh, file_date, now)
         sizes.append(("race_results", file_date, refresh.read_race_results(spark, wh).count()))
         for table in ("driver_standings", "constructor_standings"):
-            refresh.refresh_standings(spark, wh, file_date, table)
+            refresh.refresh_standings(spark, wh, file_date, table, seasons)
             sizes.append((table, file_date, refresh.read_standings(spark, wh, table).count()))
         refresh.refresh_calculated(spark, wh, file_date, now)
         sizes.append(("calculated_race_results", file_date, refresh.read_calculated(spark, wh).count()))
@@ -555,3 +566,61 @@ def driver_update_log(spark: SparkSession, landing: str) -> DataFrame:
         append(part, log)
     return read_back(spark, log, "driver_id BIGINT, change_type STRING, change_date DATE, updated_at TIMESTAMP, "
                                  "version INT")
+
+
+# Per-delivery seasons and alternative results loads ----------------------------------------------------------------
+
+def affected_seasons(spark: SparkSession, landing: str) -> DataFrame:
+    """Per delivery: the seasons it touches and their race_results row counts right after it."""
+    dates = delivery_dates(spark, LandingSource(landing), [RESULTS])
+    return affected_seasons_state(spark, landing, dates)
+
+
+RELOAD_COLUMNS = ["result_id", "race_id", "driver_id", "constructor_id", "position", "points", "file_date"]
+
+
+def results_partition_reload(spark: SparkSession, landing: str) -> DataFrame:
+    """Load results by replacing whole race partitions present in each delivery.
+
+    Each delivery is prepared as in ``ingest_results``; the table is
+    partitioned by race and written with dynamic partition overwrite, so the
+    races of the batch hold exactly its rows and other races keep their files.
+    """
+    wh = _warehouse(spark, "results-reload")
+    source = LandingSource(landing)
+    target = wh.processed("results_by_race")
+    for file_date in delivery_dates(spark, source, [RESULTS]):
+        batch = with_audit(prepare_batch(RESULTS, source.batch(spark, RESULTS, file_date)), DEFAULT_SOURCE,
+                           utc_now(), file_date)
+        replace_partitions(spark, batch.select(*RELOAD_COLUMNS), target, ["race_id"])
+    return read_back(spark, target, "result_id BIGINT, constructor_id BIGINT, driver_id BIGINT, position INT, "
+                                    "points FLOAT, file_date STRING, race_id BIGINT").select(*RELOAD_COLUMNS)
+
+
+def _stored_results(spark: SparkSession, landing: str) -> tuple[Warehouse, str]:
+    """Write the processed results table (as the loads leave it) and return where it is."""
+    wh = _warehouse(spark, "results-changes")
+    state = _processed(spark, landing, RESULTS).withColumn(PARTITION_COLUMN, race_range("race_id"))
+    write_path(state, wh.processed(RESULTS.name), RESULTS.partition_by)
+    return wh, wh.processed(RESULTS.name)
+
+
+def results_rescore(spark: SparkSession, landing: str) -> DataFrame:
+    """Update results in place: every top-ten finish gets ``11 - position`` points."""
+    wh, path = _stored_results(spark, landing)
+    current = read_processed(spark, wh, RESULTS).withColumn(PARTITION_COLUMN, race_range("race_id"))
+    changed = update_where(current, F.col("position") <= 10, {"points": F.lit(11) - F.col("position")})
+    staged_rewrite(spark, changed, path, wh.staging(RESULTS.name, "rescore"), RESULTS.partition_by, whole=True)
+    return read_processed(spark, wh, RESULTS).select("result_id", "race_id", "position", "points")
+
+
+def results_purge(spark: SparkSession, landing: str) -> DataFrame:
+    """Delete results in place: finishes outside the top ten, then rows with zero points.
+
+    The table is rewritten whole, so a race range left without rows disappears.
+    """
+    wh, path = _stored_results(spark, landing)
+    current = read_processed(spark, wh, RESULTS).withColumn(PARTITION_COLUMN, race_range("race_id"))
+    kept = delete_where(delete_where(current, F.col("position") > 10), F.col("points") == 0)
+    staged_rewrite(spark, kept, path, wh.staging(RESULTS.name, "purge"), RESULTS.partition_by, whole=True)
+    return read_processed(spark, wh, RESULTS).select("result_id", "race_id", "driver_id", "position", "points")

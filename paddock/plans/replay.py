@@ -141,3 +141,35 @@ def calculated_state(spark: SparkSession, landing: str, now: datetime | None = N
         stamp.alias("created_date"),
         F.when(F.col("deliveries") > 1, stamp).alias("updated_date"),
     )
+
+
+def affected_seasons_state(spark: SparkSession, landing: str, dates: list[str]) -> DataFrame:
+    """Per delivery, the seasons it touches and how many race_results rows each holds right after it.
+
+    The state after delivery ``D`` is the latest row per (race, driver) among
+    deliveries up to ``D``; one plan unions that for each delivery date (a
+    handful), all over the same joined input.
+    """
+    from paddock.plans.reports import race_results_rows
+
+    joined = race_results_rows(
+        results_batches(spark, landing),
+        dimension_by_delivery(spark, landing, RACES),
+        dimension_by_delivery(spark, landing, CIRCUITS),
+        dimension_by_delivery(spark, landing, DRIVERS),
+        dimension_by_delivery(spark, landing, CONSTRUCTORS),
+        utc_now(),
+        by_delivery=True,
+    ).select("race_id", "driver_id", "race_year", "file_date")
+    parts = []
+    for d in dates:
+        state = last_per_key(joined.filter(F.col("file_date") <= F.lit(d)), ["race_id", "driver_id"], "file_date")
+        seasons = state.groupBy("race_year").agg(
+            F.count(F.lit(1)).alias("season_rows"),
+            F.max(F.col("file_date") == F.lit(d)).alias("touched"))
+        parts.append(seasons.filter(F.col("touched")).select(
+            F.lit(d).alias("file_date"), "race_year", "season_rows"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

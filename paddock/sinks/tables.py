@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paddock.operators.changes import upsert as merge_upsert
-from paddock.sinks.files import path_exists, read_marker, remove_own, write_marker
+from paddock.sinks.files import list_names, path_exists, read_marker, remove_own, write_marker
 
 STAGED = "_STAGED"
 
@@ -102,26 +103,59 @@ def partition_filter(partition_by: Sequence[str], values: list[tuple]):
     return cond
 
 
+def partition_dir(partition_by: Sequence[str], value: tuple) -> str:
+    """Relative folder of one partition, as Spark names it (NULL has a reserved name)."""
+    parts = []
+    for name, v in zip(partition_by, value):
+        parts.append(f"{name}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}")
+    return "/".join(parts)
+
+
+def read_partitions(spark: SparkSession, target: str, partition_by: Sequence[str], values: list[tuple],
+                    schema: StructType | str) -> DataFrame:
+    """Read only the given partitions of a table by their folders.
+
+    Only those folders are listed, so the cost follows the partitions touched,
+    not the size of the table. Partitions without a folder yet are skipped.
+    """
+    present = set(list_names(spark, target)) if len(partition_by) == 1 else None
+    paths = []
+    for value in values:
+        rel = partition_dir(partition_by, value)
+        if present is None or rel in present:
+            paths.append(f"{target}/{rel}")
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", target).parquet(*paths)
+
+
 def upsert_table(spark: SparkSession, batch: DataFrame, target: str, keys: Sequence[str], staging: str,
-                 partition_by: Sequence[str] = ()) -> None:
+                 partition_by: Sequence[str] = ()) -> list[tuple] | None:
     """Create the table from the batch on first load, else upsert the batch into it.
 
     A matching row (keys equal, NULL never matching) is replaced whole, new keys
     are inserted and rows outside the batch stay. With partitions, the merge key
     must determine the partition; only the partitions the batch touches are
-    read and rewritten.
+    read and rewritten. Returns the partition values the batch touched.
     """
-    if not table_exists(spark, target) and read_marker(spark, f"{staging}/{STAGED}") is None:
-        write_path(batch, target, partition_by, mode="overwrite")
-        return
-    if partition_by:
-        values = touched_partitions(batch, partition_by)
-        if not values:
-            return
-        current = spark.read.schema(batch.schema).parquet(target).filter(partition_filter(partition_by, values))
-    else:
-        current = spark.read.schema(batch.schema).parquet(target)
-    staged_rewrite(spark, merge_upsert(current, batch, keys), target, staging, partition_by)
+    # The batch feeds several jobs (its partition values, then the write); keep
+    # it rather than recompute its de-duplication and joins.
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        values = touched_partitions(batch, partition_by) if partition_by else None
+        if not table_exists(spark, target) and read_marker(spark, f"{staging}/{STAGED}") is None:
+            write_path(batch, target, partition_by, mode="overwrite")
+            return values
+        if partition_by:
+            if not values:
+                return values
+            current = read_partitions(spark, target, partition_by, values, batch.schema)
+        else:
+            current = spark.read.schema(batch.schema).parquet(target)
+        staged_rewrite(spark, merge_upsert(current, batch, keys), target, staging, partition_by)
+        return values
+    finally:
+        batch.unpersist()
 
 
 def replace_partitions(spark: SparkSession, batch: DataFrame, target: str, partition_by: Sequence[str]) -> None:
