@@ -38,6 +38,7 @@ from paddock.plans.replay import (
 )
 from paddock.sinks.tables import append, read_back, replace_partitions, staged_rewrite, write_path
 from paddock.sources.readers import read_landing, read_table
+from paddock import streaming
 from paddock.session import run_folder
 from paddock.sources.feeds import (
     CIRCUITS,
@@ -624,3 +625,27 @@ def results_purge(spark: SparkSession, landing: str) -> DataFrame:
     kept = delete_where(delete_where(current, F.col("position") > 10), F.col("points") == 0)
     staged_rewrite(spark, kept, path, wh.staging(RESULTS.name, "purge"), RESULTS.partition_by, whole=True)
     return read_processed(spark, wh, RESULTS).select("result_id", "race_id", "driver_id", "position", "points")
+
+
+# Streaming versions of the incremental loads ----------------------------------------------------------------------
+
+def results_stream_upsert(spark: SparkSession, landing: str) -> DataFrame:
+    """Processed results kept current from the results feed read as a stream."""
+    out = streaming.results_stream_upsert(spark, landing)
+    return out.select("result_id", "race_id", "driver_id", "constructor_id", "position", "points", "file_date",
+                      "ingestion_date")
+
+
+def lap_times_stream_dedup(spark: SparkSession, landing: str) -> DataFrame:
+    """One row per race, driver and lap from the lap feed read as a stream."""
+    return streaming.lap_times_stream_dedup(spark, landing)
+
+
+def live_driver_standings(spark: SparkSession, landing: str) -> DataFrame:
+    """Season standings by driver id kept current as result rows stream in."""
+    return streaming.live_driver_standings(spark, landing, _processed(spark, landing, RACES))
+
+
+def driver_updates_stream(spark: SparkSession, landing: str) -> DataFrame:
+    """The driver master kept current from the change feed read as a stream."""
+    return streaming.driver_updates_stream(spark, landing)
