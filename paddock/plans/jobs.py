@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.expressions import utc_now
-from paddock.plans import analysis, audits, driver_list, driver_master, racing, refresh, reports, venues
+from paddock.plans import analysis, audits, driver_list, driver_master, networks, racing, refresh, reports, venues
 from paddock.plans.ingestion import (
     LandingSource,
     Warehouse,
@@ -649,3 +649,18 @@ def live_driver_standings(spark: SparkSession, landing: str) -> DataFrame:
 def driver_updates_stream(spark: SparkSession, landing: str) -> DataFrame:
     """The driver master kept current from the change feed read as a stream."""
     return streaming.driver_updates_stream(spark, landing)
+
+
+def lap_time_quantiles_approx(spark: SparkSession, landing: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile lap time per circuit."""
+    return networks.lap_time_quantiles(_processed(spark, landing, LAP_TIMES), _processed(spark, landing, RACES))
+
+
+def distinct_drivers_approx(spark: SparkSession, landing: str) -> DataFrame:
+    """Approximate distinct drivers who lapped each circuit in each season."""
+    return networks.distinct_drivers(_processed(spark, landing, LAP_TIMES), _processed(spark, landing, RACES))
+
+
+def teammate_components(spark: SparkSession, landing: str) -> DataFrame:
+    """Connected networks of team-mates across all seasons."""
+    return networks.teammate_components(spark, _processed(spark, landing, RESULTS))
