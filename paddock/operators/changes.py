@@ -35,10 +35,10 @@ def assert_unique_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     all_set = F.lit(True)
     for k in keys:
         all_set = all_set & F.col(k).isNotNull()
-    checked = source.withColumn(
-        "__n", F.when(all_set & (n > 1), F.raise_error(F.lit("several source rows match one target row")))
-    )
-    return checked.drop("__n")
+    counted = source.withColumn("__n", n)
+    # A filter predicate is always evaluated, so the check cannot be pruned away.
+    ok = F.when(all_set & (F.col("__n") > 1), F.raise_error(F.lit("several source rows match one target row")))
+    return counted.filter(ok.otherwise(F.lit(True))).drop("__n")
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -204,14 +204,14 @@ PIT_STOPS = FeedSpec(
     numeric_text=("duration",), partition_by=(PARTITION_COLUMN,),
 )
 LAP_TIMES = FeedSpec(
-    name="lap_times", kind="fact", raw_format="csv", raw_path="lap_times/lap_times_split*.csv", raw_options={},
+    name="lap_times", kind="fact", raw_format="csv", raw_path="lap_times", raw_options={},
     raw_schema="raceId BIGINT, driverId BIGINT, lap INT, position INT, time STRING, milliseconds INT",
     conform=_lap_times, keys=("race_id", "driver_id", "lap"), dedup="exact",
     required=("raceId", "driverId", "lap", "position", "time", "milliseconds"),
     partition_by=(PARTITION_COLUMN,),
 )
 QUALIFYING = FeedSpec(
-    name="qualifying", kind="fact", raw_format="json", raw_path="qualifying/qualifying_split*.json",
+    name="qualifying", kind="fact", raw_format="json", raw_path="qualifying",
     raw_options={"multiLine": True},
     raw_schema=("qualifyId BIGINT, raceId BIGINT, driverId BIGINT, constructorId BIGINT, number INT, "
                 "position INT, q1 STRING, q2 STRING, q3 STRING"),
