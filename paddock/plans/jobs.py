@@ -15,7 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.expressions import utc_now
-from paddock.plans import analysis, audits, driver_list, driver_master, networks, racing, refresh, reports, venues
+from paddock.plans import (
+    analysis,
+    audits,
+    driver_list,
+    driver_master,
+    networks,
+    racing,
+    ratings,
+    refresh,
+    reports,
+    venues,
+)
 from paddock.plans.ingestion import (
     LandingSource,
     Warehouse,
@@ -664,3 +675,8 @@ def distinct_drivers_approx(spark: SparkSession, landing: str) -> DataFrame:
 def teammate_components(spark: SparkSession, landing: str) -> DataFrame:
     """Connected networks of team-mates across all seasons."""
     return networks.teammate_components(spark, _processed(spark, landing, RESULTS))
+
+
+def driver_elo_ratings(spark: SparkSession, landing: str) -> DataFrame:
+    """Elo-style ratings of drivers, updated race by race from finishing order."""
+    return ratings.elo_ratings(spark, _processed(spark, landing, RESULTS), _processed(spark, landing, RACES))
