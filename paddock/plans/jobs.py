@@ -20,6 +20,7 @@ from paddock.plans import (
     audits,
     driver_list,
     driver_master,
+    finish_model,
     networks,
     racing,
     ratings,
@@ -680,3 +681,9 @@ def teammate_components(spark: SparkSession, landing: str) -> DataFrame:
 def driver_elo_ratings(spark: SparkSession, landing: str) -> DataFrame:
     """Elo-style ratings of drivers, updated race by race from finishing order."""
     return ratings.elo_ratings(spark, _processed(spark, landing, RESULTS), _processed(spark, landing, RACES))
+
+
+def top_ten_finish_model(spark: SparkSession, landing: str) -> DataFrame:
+    """Held-out predictions of top-ten finishes from grid slot, qualifying and past form."""
+    return finish_model.top_ten_predictions(_processed(spark, landing, RESULTS), _processed(spark, landing, RACES),
+                                            _processed(spark, landing, QUALIFYING))
