@@ -52,7 +52,11 @@ def change_events(winners: DataFrame, key: str, values: Sequence[str], version:
 
 def history(winners: DataFrame, key: str, values: Sequence[str], version: str = "version") -> DataFrame:
     """Type-2 history: one row per state with ``valid_from`` and ``valid_to``."""
-    events = change_events(winners, key, values, version)
+    return spans(change_events(winners, key, values, version), key, values, version)
+
+
+def spans(events: DataFrame, key: str, values: Sequence[str], version: str = "version") -> DataFrame:
+    """Validity intervals from an append-only log of state changes (inserts, updates, deletes)."""
     w = Window.partitionBy(key).orderBy(version)
     spans = events.select(key, *values, PRESENT, F.col(version).alias("valid_from"),
                           F.lead(version).over(w).alias("valid_to"))
@@ -88,3 +92,43 @@ def expire(hist: DataFrame, commits: DataFrame, cutoff: Column, version: str = "
     joined = hist.join(closing, ["valid_to"], "left")
     keep = F.col("valid_to").isNull() | (F.col("__closed_at") >= cutoff)
     return joined.filter(keep).select(*hist.columns)
+
+
+def record_version(history: DataFrame, new_state: DataFrame, version: int) -> DataFrame:
+    """Record a table's new full state as ``version`` in a type-2 history of whole rows.
+
+    ``history`` holds the table's columns plus ``valid_from``/``valid_to``
+    (NULL while current). Open rows and new rows are matched NULL-safe on all
+    columns and on their occurrence number among equal rows, so a row appended
+    twice is two rows: unmatched open rows close at ``version``, unmatched new
+    rows open at it, matched rows stay as they are. Equal rows form one window
+    group, whose size is the number of copies of one row.
+    """
+    cols = list(new_state.columns)
+    closed = history.filter(F.col("valid_to").isNotNull()).select(*cols, "valid_from", "valid_to")
+    old = history.filter(F.col("valid_to").isNull()).select(
+        *cols, "valid_from", F.row_number().over(Window.partitionBy(*cols).orderBy("valid_from")).alias("__occ"))
+    new = new_state.select(*cols, F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1))).alias("__occ"))
+    on = None
+    for c in cols + ["__occ"]:
+        term = F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
+        on = term if on is None else on & term
+    joined = old.alias("o").join(new.alias("n"), on, "full_outer")
+    in_old = F.col("o.__occ").isNotNull()
+    in_new = F.col("n.__occ").isNotNull()
+    values = [F.when(in_old, F.col(f"o.{c}")).otherwise(F.col(f"n.{c}")).alias(c) for c in cols]
+    step = joined.select(
+        *values,
+        F.when(in_old, F.col("o.valid_from")).otherwise(F.lit(version)).cast("int").alias("valid_from"),
+        F.when(in_old & ~in_new, F.lit(version)).cast("int").alias("valid_to"),
+    )
+    return closed.unionByName(step)
+
+
+def empty_history(state_schema, spark) -> DataFrame:
+    """A history with no rows for a table of the given schema."""
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
+    fields = list(state_schema.fields) + [StructField("valid_from", IntegerType()),
+                                          StructField("valid_to", IntegerType())]
+    return spark.createDataFrame([], StructType(fields))

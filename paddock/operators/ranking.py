@@ -38,3 +38,12 @@ def rank_by_counting(df: DataFrame, name: str, partition: Sequence[str], order_c
         term = F.col(c).eqNullSafe(F.col(f"__r_{c}"))
         cond = term if cond is None else cond & term
     return df.join(ranks, cond, "left").select(*df.columns, name)
+
+
+def top_k(df: DataFrame, k: int, order: Sequence[Column], tiebreak: Sequence[str]) -> DataFrame:
+    """The first ``k`` rows of an ordering, made deterministic by unique tie-break columns.
+
+    Spark plans ``orderBy(...).limit(k)`` as a top-k (each task keeps k rows),
+    never a full sort.
+    """
+    return df.orderBy(*order, *[F.col(c).asc_nulls_last() for c in tiebreak]).limit(k)

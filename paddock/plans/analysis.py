@@ -137,11 +137,13 @@ def season_driver_summary(race_results: DataFrame, first: int = 2010, last: int
     return rank_by(grouped, "driver_rank", [F.col("total_points").desc_nulls_last()], partition=["race_year"])
 
 
-def season_comparison(driver_standings: DataFrame, year_a: int, year_b: int) -> DataFrame:
-    """Standings of two seasons side by side by driver name, keeping either side.
+def season_comparison(driver_standings: DataFrame, year_a: int, year_b: int, how: str = "full_outer") -> DataFrame:
+    """Standings of two seasons side by side by driver name.
 
-    A full outer join on equal, non-NULL names; a name with two nationalities
-    yields one row per pairing.
+    The join kind is a parameter (inner, left, right, full_outer, and for the
+    first season's columns only left_semi, left_anti); by default both sides
+    are kept. Names match when equal and non-NULL; a name with two
+    nationalities yields one row per pairing.
     """
     a = driver_standings.filter(F.col("race_year") == year_a).select(
         F.col("driver_name").alias("name_a"), F.col("total_points").alias(f"total_points_{year_a}"),
@@ -149,7 +151,29 @@ def season_comparison(driver_standings: DataFrame, year_a: int, year_b: int) ->
     b = driver_standings.filter(F.col("race_year") == year_b).select(
         F.col("driver_name").alias("name_b"), F.col("total_points").alias(f"total_points_{year_b}"),
         F.col("rank").alias(f"rank_{year_b}"))
-    joined = a.join(b, F.col("name_a") == F.col("name_b"), "full_outer")
+    joined = a.join(b, F.col("name_a") == F.col("name_b"), how)
+    if how in ("left_semi", "left_anti"):
+        return joined.select(F.col("name_a").alias("driver_name"), f"total_points_{year_a}", f"rank_{year_a}")
     return joined.select(
         F.coalesce("name_a", "name_b").alias("driver_name"),
         f"total_points_{year_a}", f"rank_{year_a}", f"total_points_{year_b}", f"rank_{year_b}")
+
+
+# Dominance written as Spark SQL with lateral column aliases: the ratio refers
+# to the aliases defined earlier in the same SELECT, and HAVING filters by alias.
+DOMINANCE_SQL = """
+SELECT {entity}, COUNT(*) AS num_races, CAST(SUM(calculated_points) AS BIGINT) AS total_points,
+       ROUND(total_points / num_races, 2) AS points_per_race
+FROM {{calculated}}
+GROUP BY {entity}
+HAVING num_races >= :min_races
+ORDER BY points_per_race DESC
+"""
+ENTITIES = ("driver_name", "team_name")
+
+
+def dominance_sql(spark, calculated: DataFrame, entity: str, min_races: int) -> DataFrame:
+    """``dominance(..., measure="points_per_race")`` as a parameterized SQL statement."""
+    if entity not in ENTITIES:
+        raise ValueError(f"unknown entity column {entity!r}")
+    return spark.sql(DOMINANCE_SQL.format(entity=entity), args={"min_races": min_races}, calculated=calculated)

@@ -38,6 +38,7 @@ from paddock.plans.ingestion import (
     report_frame,
 )
 from paddock.plans.ingestion import DEFAULT_SOURCE
+from paddock.operators import history as history_ops
 from paddock.operators.changes import delete_where, update_where
 from paddock.plans.replay import (
     affected_seasons_state,
@@ -319,24 +320,33 @@ def _processed(spark: SparkSession, landing: str, spec: FeedSpec) -> DataFrame:
     return fact_state(spark, landing, spec, DEFAULT_SOURCE)
 
 
+def _laps(spark: SparkSession, landing: str, columns: list[str], cluster_by: list[str] | None = None) -> DataFrame:
+    """Processed lap times with only the columns a report needs."""
+    return fact_state(spark, landing, LAP_TIMES, columns=columns, cluster_by=cluster_by)
+
+
 def lap_time_stats(spark: SparkSession, landing: str) -> DataFrame:
-    """Per race and driver: laps recorded, best, mean and total lap time."""
-    return racing.lap_time_stats(_processed(spark, landing, LAP_TIMES))
+    """Per race and driver: laps recorded, best, mean and total lap time.
+
+    The lap picks and the statistics share one shuffle on (race, driver), a
+    key no bigger than one driver's laps in one race.
+    """
+    return racing.lap_time_stats(_laps(spark, landing, ["milliseconds"], ["race_id", "driver_id"]))
 
 
 def fastest_lap_per_race(spark: SparkSession, landing: str) -> DataFrame:
     """The fastest lap of each race and every driver who set it."""
-    return racing.fastest_lap_per_race(_processed(spark, landing, LAP_TIMES))
+    return racing.fastest_lap_per_race(_laps(spark, landing, ["milliseconds"]))
 
 
 def circuit_lap_records(spark: SparkSession, landing: str) -> DataFrame:
     """The lap record of each circuit, who set it and when."""
-    return racing.circuit_lap_records(_processed(spark, landing, LAP_TIMES), _processed(spark, landing, RACES))
+    return racing.circuit_lap_records(_laps(spark, landing, ["milliseconds"]), _processed(spark, landing, RACES))
 
 
 def laps_led(spark: SparkSession, landing: str) -> DataFrame:
     """Laps led per driver and season."""
-    return racing.laps_led(_processed(spark, landing, LAP_TIMES), _processed(spark, landing, RACES))
+    return racing.laps_led(_laps(spark, landing, ["position"]), _processed(spark, landing, RACES))
 
 
 def pit_stop_summary(spark: SparkSession, landing: str) -> DataFrame:
@@ -529,9 +539,29 @@ def driver_insert_missing(spark: SparkSession, landing: str) -> DataFrame:
     return driver_master.insert_missing_state(_updates(spark, landing))
 
 
+LOG_SCHEMA = ("driver_id BIGINT, forename STRING, surname STRING, dob DATE, version INT, __present BOOLEAN, "
+              "__kind STRING")
+LOADS_SCHEMA = "version INT, change_date DATE, committed_at TIMESTAMP, operation STRING"
+
+
 def driver_history(spark: SparkSession, landing: str) -> DataFrame:
-    """Every version of the driver master as rows with validity intervals."""
-    return driver_master.master_history(_updates(spark, landing))
+    """Every version of the driver master as rows with validity intervals.
+
+    Each change file appends its state changes to an append-only log and one
+    row to a loads table dating the version; the validity intervals are read
+    off the log (the next change of the same driver closes a state).
+    """
+    updates = _updates(spark, landing)
+    wh = _warehouse(spark, "driver-history")
+    log, loads = wh.presentation("driver_history_log"), wh.presentation("driver_history_loads")
+    events = history_ops.change_events(driver_master.winners(updates), "driver_id", driver_master.VALUES).select(
+        "driver_id", *driver_master.VALUES, "version", history_ops.PRESENT, "__kind").cache()
+    for entry in sorted(driver_master.versions(updates).collect(), key=lambda r: r.version):
+        append(events.filter(F.col("version") == entry.version), log)
+        append(spark.createDataFrame([(entry.version, entry.change_date, entry.committed_at, "MERGE")],
+                                     LOADS_SCHEMA), loads)
+    events.unpersist()
+    return history_ops.spans(read_back(spark, log, LOG_SCHEMA), "driver_id", driver_master.VALUES)
 
 
 def driver_history_versions(spark: SparkSession, landing: str) -> DataFrame:
@@ -665,12 +695,12 @@ def driver_updates_stream(spark: SparkSession, landing: str) -> DataFrame:
 
 def lap_time_quantiles_approx(spark: SparkSession, landing: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile lap time per circuit."""
-    return networks.lap_time_quantiles(_processed(spark, landing, LAP_TIMES), _processed(spark, landing, RACES))
+    return networks.lap_time_quantiles(_laps(spark, landing, ["milliseconds"]), _processed(spark, landing, RACES))
 
 
 def distinct_drivers_approx(spark: SparkSession, landing: str) -> DataFrame:
     """Approximate distinct drivers who lapped each circuit in each season."""
-    return networks.distinct_drivers(_processed(spark, landing, LAP_TIMES), _processed(spark, landing, RACES))
+    return networks.distinct_drivers(_laps(spark, landing, []), _processed(spark, landing, RACES))
 
 
 def teammate_components(spark: SparkSession, landing: str) -> DataFrame:

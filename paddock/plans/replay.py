@@ -69,18 +69,35 @@ def results_batches(spark: SparkSession, landing: str) -> DataFrame:
     return first_per_key(conformed, ["file_date", "race_id", "driver_id"], "result_id")
 
 
+def delivery_order(file_date: str = "file_date"):
+    """The delivery date as a DATE: orders like the text but is fixed-width for aggregation buffers."""
+    return F.try_to_date(F.col(file_date))
+
+
 def fact_state(spark: SparkSession, landing: str, spec: FeedSpec, data_source: str = "",
-               now: datetime | None = None) -> DataFrame:
+               now: datetime | None = None, columns: list[str] | None = None,
+               cluster_by: list[str] | None = None) -> DataFrame:
     """A fact table after upserting every delivery in date order.
 
     Per merge key the row of the latest delivery wins; exact repeats collapse
-    because the aggregation keeps one row per key.
+    because the aggregation keeps one row per key. ``columns`` keeps only the
+    columns a report needs (so the pick carries less); ``cluster_by`` names a
+    prefix of the key to shuffle on once, so that a following aggregation on
+    that prefix needs no second exchange (use it only with keys that cannot be
+    hot, such as race and driver).
     """
     if spec is RESULTS:
         batches = results_batches(spark, landing)
     else:
         batches = spec.conform(read_landing(spark, spec, landing))
-    final = last_per_key(batches, list(spec.keys), "file_date")
+    keyed = batches.withColumn("__delivery", delivery_order())
+    if columns is not None:
+        keyed = keyed.select(*dict.fromkeys([*spec.keys, *columns, "__delivery"]))
+    if cluster_by:
+        keyed = keyed.repartition(*cluster_by)
+    final = last_per_key(keyed, list(spec.keys), "__delivery").drop("__delivery")
+    if columns is not None:
+        return final
     return with_audit(final, data_source, now or utc_now())
 
 

@@ -38,13 +38,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_path(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
-               dynamic: bool = False) -> None:
+               dynamic: bool = False, clustered: bool = False) -> None:
     """Write a DataFrame as Parquet, one folder per partition value if asked.
 
     Rows are clustered by the partition columns first so that each task
-    writes few files per partition.
+    writes few files per partition; ``clustered=True`` says the input is
+    already laid out that way (a staged copy), which saves the shuffle.
     """
-    writer_df = df.repartition(*partition_by) if partition_by else df
+    writer_df = df.repartition(*partition_by) if partition_by and not clustered else df
     writer = writer_df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -81,7 +82,8 @@ def commit_staged(spark: SparkSession, target: str, staging: str, schema: Struct
                   partition_by: Sequence[str] = (), whole: bool = False) -> None:
     """Second phase: copy a staged result over its target, then drop the stage."""
     staged = spark.read.schema(schema).parquet(staging)
-    write_path(staged, target, partition_by, mode="overwrite", dynamic=bool(partition_by) and not whole)
+    write_path(staged, target, partition_by, mode="overwrite", dynamic=bool(partition_by) and not whole,
+               clustered=True)
     remove_own(spark, staging)
 
 
@@ -130,20 +132,25 @@ def read_partitions(spark: SparkSession, target: str, partition_by: Sequence[str
 
 
 def upsert_table(spark: SparkSession, batch: DataFrame, target: str, keys: Sequence[str], staging: str,
-                 partition_by: Sequence[str] = ()) -> list[tuple] | None:
+                 partition_by: Sequence[str] = (), report_touched: bool = False) -> list[tuple] | None:
     """Create the table from the batch on first load, else upsert the batch into it.
 
     A matching row (keys equal, NULL never matching) is replaced whole, new keys
     are inserted and rows outside the batch stay. With partitions, the merge key
     must determine the partition; only the partitions the batch touches are
-    read and rewritten. Returns the partition values the batch touched.
+    read and rewritten. With ``report_touched``, returns the partition values
+    the batch touched.
     """
+    first_load = not table_exists(spark, target) and read_marker(spark, f"{staging}/{STAGED}") is None
+    if first_load and not report_touched:
+        write_path(batch, target, partition_by, mode="overwrite")
+        return None
     # The batch feeds several jobs (its partition values, then the write); keep
     # it rather than recompute its de-duplication and joins.
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         values = touched_partitions(batch, partition_by) if partition_by else None
-        if not table_exists(spark, target) and read_marker(spark, f"{staging}/{STAGED}") is None:
+        if first_load:
             write_path(batch, target, partition_by, mode="overwrite")
             return values
         if partition_by:
