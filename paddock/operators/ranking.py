@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def rank_by(df: DataFrame, name: str, order: Sequence[Column], partition: Sequence[str] = ()) -> DataFrame:
@@ -47,3 +48,50 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], tiebreak: Sequence[str
     never a full sort.
     """
     return df.orderBy(*order, *[F.col(c).asc_nulls_last() for c in tiebreak]).limit(k)
+
+
+def global_rank(df: DataFrame, name: str, order_col: str, descending: bool = True,
+                partitions: int | None = None) -> DataFrame:
+    """``rank()`` over the whole DataFrame by one column, without a single-task window.
+
+    The rows are range-partitioned by the ordering (equal values always land
+    in the same partition) and sorted within partitions; each partition ranks
+    its rows locally, and the rank is offset by the number of rows in the
+    partitions before it. Only one count per partition reaches the driver.
+    The range-partitioned rows are checkpointed so that both passes see the
+    same layout even if an executor is lost. NULLs rank after every value and
+    tie with each other.
+    """
+    from paddock.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.col(order_col).desc_nulls_last() if descending else F.col(order_col).asc_nulls_last()
+    laid_out = df.repartitionByRange(n, key).sortWithinPartitions(key).checkpoint()
+    counts = dict(laid_out.groupBy(F.spark_partition_id().alias("p")).count().collect())
+    offsets, running = {}, 0
+    for p in range(laid_out.rdd.getNumPartitions()):
+        offsets[p] = running
+        running += counts.get(p, 0)
+    schema = T.StructType([*laid_out.schema.fields, T.StructField(name, T.IntegerType())])
+
+    def rank_partition(batches):
+        from pyspark import TaskContext
+
+        base = offsets.get(TaskContext.get().partitionId(), 0)
+        seen, last, last_rank = 0, None, 0
+        first = True
+        for pdf in batches:
+            ranks = []
+            for value in pdf[order_col].tolist():
+                is_null = value is None or value != value
+                same = (not first) and ((is_null and last is None) or (not is_null and last == value))
+                if not same:
+                    last_rank = base + seen + 1
+                    last = None if is_null else value
+                first = False
+                seen += 1
+                ranks.append(last_rank)
+            yield pdf.assign(**{name: ranks})
+
+    return laid_out.mapInPandas(rank_partition, schema)

@@ -196,3 +196,34 @@ def save_table(df: DataFrame, name: str, path: str | None = None, partition_by:
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(name)
+
+
+def ensure_layer(spark: SparkSession, name: str, root: str) -> str:
+    """Create the database of one layer (raw, processed, presentation) at a chosen location."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{root.rstrip('/')}/{name}'")
+    return name
+
+
+def align_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Order a DataFrame's columns as a target lists them (partition columns last) for a positional insert."""
+    return df.select(*columns)
+
+
+def insert_into(spark: SparkSession, df: DataFrame, table: str, overwrite: bool = False) -> None:
+    """Positional insert into a catalog table, keeping duplicates; columns are aligned by name first.
+
+    With ``overwrite`` on a partitioned table, only the partitions present in
+    ``df`` are replaced: the session's partition overwrite mode is set to
+    dynamic for the statement and restored afterwards.
+    """
+    aligned = align_columns(df, spark.table(table).columns)
+    if not overwrite:
+        aligned.write.insertInto(table)
+        return
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        aligned.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, before)

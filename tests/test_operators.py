@@ -92,3 +92,14 @@ def test_expressions_on_dirty_text(spark):
     assert [tuple(r) for r in got] == [
         ("2021-03-21 14:00:00", 26.785, 81300, "Lee"), (None, None, None, None), (None, None, None, ""),
         (None, 3.0, None, None)]
+
+
+def test_global_rank_matches_window_rank(spark):
+    from paddock.operators.ranking import global_rank
+
+    values = [float(v % 17) for v in range(300)] + [None] * 5 + [3.5, 3.5]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id BIGINT, m DOUBLE")
+    want = rank_by(df, "r", [F.col("m").desc_nulls_last()])
+    for parts in (1, 4, 9):
+        got = global_rank(df, "r", "m", partitions=parts)
+        assert rows(got.select("id", "r")) == rows(want.select("id", "r"))

@@ -67,3 +67,21 @@ def test_view_scopes(spark):
     assert not other.catalog.tableExists("local_view")
     spark.sql("CREATE OR REPLACE VIEW stored_view AS SELECT id FROM range(2)")
     assert spark.table("stored_view").count() == 2
+
+
+def test_layers_ctas_and_positional_insert(spark):
+    from paddock.sinks.tables import ensure_layer, insert_into
+
+    root = tempfile.mkdtemp(prefix="layers-")
+    layer = ensure_layer(spark, "presentation_test", root)
+    spark.sql(f"CREATE TABLE {layer}.by_year (k BIGINT, v STRING, race_year INT) USING parquet "
+              "PARTITIONED BY (race_year)")
+    rows = spark.createDataFrame([(2020, 1, "a"), (2021, 2, "b")], "race_year INT, k BIGINT, v STRING")
+    insert_into(spark, rows, f"{layer}.by_year")
+    insert_into(spark, spark.createDataFrame([(2021, 3, "c")], "race_year INT, k BIGINT, v STRING"),
+                f"{layer}.by_year", overwrite=True)
+    got = sorted(tuple(r) for r in spark.table(f"{layer}.by_year").collect())
+    assert got == [(1, "a", 2020), (3, "c", 2021)]
+    spark.sql(f"CREATE TABLE {layer}.copy AS SELECT * FROM {layer}.by_year WHERE race_year = 2020")
+    assert spark.table(f"{layer}.copy").count() == 1
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
