@@ -102,13 +102,15 @@ def read_processed(spark: SparkSession, wh: Warehouse, spec: FeedSpec) -> DataFr
 def load_feed(spark: SparkSession, wh: Warehouse, spec: FeedSpec, batch: DataFrame, file_date: str,
               data_source: str, now: datetime) -> None:
     """Write one delivery of one feed into its processed table."""
-    prepared = with_audit(prepare_batch(spec, batch), data_source, now, file_date)
     target = wh.processed(spec.name)
     if spec.kind == "dimension":
-        replace_table(prepared, target)
+        replace_table(with_audit(prepare_batch(spec, batch), data_source, now, file_date), target)
         return
-    prepared = prepared.withColumn(PARTITION_COLUMN, race_range("race_id"))
-    upsert_table(spark, prepared, target, spec.keys, wh.staging(spec.name, file_date), spec.partition_by)
+    prepared = with_audit(prepare_batch(spec, batch, cluster=PARTITION_COLUMN), data_source, now, file_date)
+    # with_audit keeps the partition column in place; move it last, where partitioned tables keep it.
+    prepared = prepared.select(*[c for c in prepared.columns if c != PARTITION_COLUMN], PARTITION_COLUMN)
+    upsert_table(spark, prepared, target, spec.keys, wh.staging(spec.name, file_date), spec.partition_by,
+                 clustered=True)
 
 
 def ingest_delivery(spark: SparkSession, wh: Warehouse, source, file_date: str,

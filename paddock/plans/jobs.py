@@ -513,8 +513,11 @@ def _updates(spark: SparkSession, landing: str) -> DataFrame:
 def driver_updates_merge(spark: SparkSession, landing: str) -> DataFrame:
     """Apply the change files in order and return the current driver master.
 
-    The master is written after every file (an upsert of the file's winning
-    upserts and removal of its winning deletes), so each version is on disk.
+    The master is written after every file as its own snapshot folder
+    (``version=<k>``): version k is the upsert of the file's winning upserts
+    into version k-1, minus its winning deletes. Nothing is overwritten while
+    it is read, so no staging is needed, and a rerun rewrites only the
+    snapshot it was writing.
     """
     updates = _updates(spark, landing)
     wh = _warehouse(spark, "driver-master")
@@ -522,11 +525,11 @@ def driver_updates_merge(spark: SparkSession, landing: str) -> DataFrame:
     file_winners = driver_master.winners(updates).cache()
     count = driver_master.last_version(spark, updates)
     for v in range(1, count + 1):
-        master = read_back(spark, target, driver_master.MASTER_SCHEMA)
-        step = driver_master.apply_file(master, file_winners.filter(F.col("version") == v))
-        staged_rewrite(spark, step, target, wh.staging("drivers_master", str(v)), whole=True)
+        previous = read_back(spark, f"{target}/version={v - 1}", driver_master.MASTER_SCHEMA)
+        step = driver_master.apply_file(previous, file_winners.filter(F.col("version") == v))
+        write_path(step, f"{target}/version={v}")
     file_winners.unpersist()
-    return read_back(spark, target, driver_master.MASTER_SCHEMA)
+    return read_back(spark, f"{target}/version={count}", driver_master.MASTER_SCHEMA)
 
 
 def driver_updates_partial_merge(spark: SparkSession, landing: str) -> DataFrame:
@@ -547,20 +550,21 @@ LOADS_SCHEMA = "version INT, change_date DATE, committed_at TIMESTAMP, operation
 def driver_history(spark: SparkSession, landing: str) -> DataFrame:
     """Every version of the driver master as rows with validity intervals.
 
-    Each change file appends its state changes to an append-only log and one
-    row to a loads table dating the version; the validity intervals are read
-    off the log (the next change of the same driver closes a state).
+    The state changes of the change files not yet recorded are appended to an
+    append-only log (one folder per version) and the loads table gets one row
+    dating each version; a backlog of files is recorded in one append of each.
+    The validity intervals are read off the log: the next change of the same
+    driver closes a state.
     """
     updates = _updates(spark, landing)
     wh = _warehouse(spark, "driver-history")
     log, loads = wh.presentation("driver_history_log"), wh.presentation("driver_history_loads")
+    recorded = read_back(spark, loads, LOADS_SCHEMA).select("version")
+    pending = driver_master.versions(updates).join(recorded, ["version"], "left_anti")
     events = history_ops.change_events(driver_master.winners(updates), "driver_id", driver_master.VALUES).select(
-        "driver_id", *driver_master.VALUES, "version", history_ops.PRESENT, "__kind").cache()
-    for entry in sorted(driver_master.versions(updates).collect(), key=lambda r: r.version):
-        append(events.filter(F.col("version") == entry.version), log)
-        append(spark.createDataFrame([(entry.version, entry.change_date, entry.committed_at, "MERGE")],
-                                     LOADS_SCHEMA), loads)
-    events.unpersist()
+        "driver_id", *driver_master.VALUES, "version", history_ops.PRESENT, "__kind")
+    append(events.join(pending.select("version"), ["version"], "left_semi"), log, ["version"])
+    append(pending.select("version", "change_date", "committed_at", F.lit("MERGE").alias("operation")), loads)
     return history_ops.spans(read_back(spark, log, LOG_SCHEMA), "driver_id", driver_master.VALUES)
 
 

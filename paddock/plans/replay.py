@@ -24,6 +24,7 @@ from paddock.sources.feeds import (
     RACES,
     RESULTS,
     FeedSpec,
+    race_range,
 )
 from paddock.sources.readers import read_landing
 
@@ -39,12 +40,22 @@ def with_audit(df: DataFrame, data_source: str, now: datetime, file_date=None) -
     )
 
 
-def prepare_batch(spec: FeedSpec, batch: DataFrame) -> DataFrame:
-    """Conform one delivery and apply the feed's per-batch de-duplication."""
+def prepare_batch(spec: FeedSpec, batch: DataFrame, cluster: str | None = None) -> DataFrame:
+    """Conform one delivery and apply the feed's per-batch de-duplication.
+
+    ``cluster`` names a column derived from ``race_id`` (the partition column):
+    the batch is hash-partitioned by it once and the column joins the
+    de-duplication keys, which leaves the groups unchanged but lets the
+    de-duplication and the partitioned write share that single shuffle.
+    """
     conformed = spec.conform(batch)
+    extra = []
+    if cluster is not None:
+        conformed = conformed.withColumn(cluster, race_range("race_id")).repartition(cluster)
+        extra = [cluster]
     if spec.dedup == "race_driver":
         # One row per race and driver, the lowest result id; NULL driver ids of a race form one key.
-        return first_per_key(conformed, ["race_id", "driver_id"], "result_id")
+        return first_per_key(conformed, [*extra, "race_id", "driver_id"], "result_id").select(*conformed.columns)
     if spec.dedup == "exact":
         return conformed.dropDuplicates()
     return conformed

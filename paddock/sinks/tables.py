@@ -132,18 +132,20 @@ def read_partitions(spark: SparkSession, target: str, partition_by: Sequence[str
 
 
 def upsert_table(spark: SparkSession, batch: DataFrame, target: str, keys: Sequence[str], staging: str,
-                 partition_by: Sequence[str] = (), report_touched: bool = False) -> list[tuple] | None:
+                 partition_by: Sequence[str] = (), report_touched: bool = False,
+                 clustered: bool = False) -> list[tuple] | None:
     """Create the table from the batch on first load, else upsert the batch into it.
 
     A matching row (keys equal, NULL never matching) is replaced whole, new keys
     are inserted and rows outside the batch stay. With partitions, the merge key
     must determine the partition; only the partitions the batch touches are
     read and rewritten. With ``report_touched``, returns the partition values
-    the batch touched.
+    the batch touched. ``clustered`` says the batch is already hash-partitioned
+    by the partition columns, so a first load writes it without a new shuffle.
     """
     first_load = not table_exists(spark, target) and read_marker(spark, f"{staging}/{STAGED}") is None
     if first_load and not report_touched:
-        write_path(batch, target, partition_by, mode="overwrite")
+        write_path(batch, target, partition_by, mode="overwrite", clustered=clustered)
         return None
     # The batch feeds several jobs (its partition values, then the write); keep
     # it rather than recompute its de-duplication and joins.
@@ -151,7 +153,7 @@ def upsert_table(spark: SparkSession, batch: DataFrame, target: str, keys: Seque
     try:
         values = touched_partitions(batch, partition_by) if partition_by else None
         if first_load:
-            write_path(batch, target, partition_by, mode="overwrite")
+            write_path(batch, target, partition_by, mode="overwrite", clustered=clustered)
             return values
         if partition_by:
             if not values:
