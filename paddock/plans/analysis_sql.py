@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reporting tables and analyses.
+"""Expected-result SQL (DuckDB dialect) for the reporting tables and analyses.
 
 Each constant states over the raw feed tables, registered under their feed
 names, what a job returns; the tests run it in DuckDB and compare. They

@@ -33,7 +33,7 @@ def driver_age_rank(drivers: DataFrame) -> DataFrame:
 
 
 def driver_name_parts(drivers: DataFrame) -> DataFrame:
-    """Name pieces split at single spaces, a combined reference and birth date forms."""
+    """Name pieces split at single spaces, a combined ref-code and birth date forms."""
     dob = F.col("date_of_birth")
     return drivers.select(
         "driver_id",

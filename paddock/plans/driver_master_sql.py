@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the driver master jobs.
+"""Expected-result SQL (DuckDB dialect) for the driver master jobs.
 
 Written by brute force on purpose: the state of every driver is restated at
 every version (its last winning change at or before that version), and each

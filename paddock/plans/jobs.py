@@ -459,7 +459,7 @@ def driver_age_rank(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def driver_name_parts(spark: SparkSession, landing: str) -> DataFrame:
-    """Name pieces, combined reference and birth date forms."""
+    """Name pieces, a combined ref-code and birth date forms."""
     return driver_list.driver_name_parts(_processed(spark, landing, DRIVERS))
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the processed tables, race statistics, venues, driver list and audits.
+"""Expected-result SQL (DuckDB dialect) for the processed tables, race statistics, venues, driver list and audits.
 
 Each constant runs over the raw feed tables registered under their feed names
 and states what the matching job returns. The processed tables are restated

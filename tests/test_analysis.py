@@ -20,10 +20,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name,reference", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_dir, scale, name, reference):
+@pytest.mark.parametrize("name,expected", CASES, ids=[c[0] for c in CASES])
+def test_matches_expected_sql(spark, data_dir, scale, name, expected):
     landing = f"{data_dir}/{scale}"
-    assert_same(getattr(jobs, name)(spark, landing), duck(landing), reference)
+    assert_same(getattr(jobs, name)(spark, landing), duck(landing), expected)
 
 
 def test_calculated_state_matches_sql(spark, data_dir):

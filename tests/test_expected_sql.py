@@ -1,4 +1,4 @@
-"""Each read-only job against reference SQL run in DuckDB over the same feed tables."""
+"""Each read-only job against expected-result SQL run in DuckDB over the same feed tables."""
 
 import pytest
 
@@ -60,9 +60,9 @@ CASES = [
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
-@pytest.mark.parametrize("name,reference,columns", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, scale, name, reference, columns):
+@pytest.mark.parametrize("name,expected,columns", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_expected_sql(spark, data_dir, scale, name, expected, columns):
     landing = f"{data_dir}/{scale}"
     df = getattr(jobs, name)(spark, landing)
     cols = columns or [c for c in df.columns if c not in ("data_source", "ingestion_date")]
-    assert_same(df, duck(landing), reference, cols)
+    assert_same(df, duck(landing), expected, cols)

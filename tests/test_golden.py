@@ -1,7 +1,8 @@
 """A small hand-built championship whose standings and rankings are worked out by hand.
 
 Drivers 1-5 have distinct names; driver 99 does not exist. Race 1 is in 2020,
-races 2 and 3 in 2021, each arriving in its own delivery.
+races 2 and 3 in 2021, each arriving in its own delivery. Names and results
+are made up for the test.
 """
 
 import datetime as dt

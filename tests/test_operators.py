@@ -82,6 +82,7 @@ def test_counting_rank_matches_window_rank(spark):
 
 
 def test_expressions_on_dirty_text(spark):
+    # Made-up values for the test, malformed on purpose.
     df = spark.createDataFrame(
         [("2021-03-21", "14:00:00", "26.785", "1:21.300", "Ann Lee"), ("2021-03-21", "24:10:00", "16:44.7", "",
                                                                         "Solo"),

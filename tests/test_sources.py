@@ -1,4 +1,7 @@
-"""Raw feed readers on small files written here, with the dirt the service sends."""
+"""Raw feed readers on small files written here, with the dirt the service sends.
+
+All rows below are made up for the test, including the deliberately malformed values.
+"""
 
 import os
 import tempfile
