@@ -326,3 +326,27 @@ FEED_PROFILE_SQL = "WITH b AS (SELECT * FROM results WHERE file_date = (SELECT m
         f"SELECT '{c}' AS column_name, count({c})::BIGINT AS count, avg({c}::DOUBLE) AS mean, "
         f"stddev_samp({c}::DOUBLE) AS stddev, min({c})::DOUBLE AS min, max({c})::DOUBLE AS max FROM b"
         for c in _PROFILED))
+
+# Fields each feed declares non-null; pit stop durations must also be plain decimals.
+_REQUIRED = {
+    "circuits": ["circuitId"],
+    "races": ["raceId"],
+    "drivers": ["driverId"],
+    "results": ["resultId"],
+    "pit_stops": ["raceId", "driverId", "stop", "lap", "time", "duration", "milliseconds"],
+    "lap_times": ["raceId", "driverId", "lap", "position", "time", "milliseconds"],
+    "qualifying": ["qualifyId"],
+}
+
+
+def _bad(feed: str, column: str) -> str:
+    if (feed, column) == ("pit_stops", "duration"):
+        return "duration IS NULL OR NOT regexp_full_match(duration, '[0-9]+(\\.[0-9]+)?')"
+    return f"{column} IS NULL"
+
+
+FEED_VALIDATION_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{feed}' AS feed, file_date, '{column}' AS column_name, "
+    f"count(*) FILTER (WHERE {_bad(feed, column)})::BIGINT AS bad_rows, count(*)::BIGINT AS total_rows "
+    f"FROM {feed} GROUP BY file_date"
+    for feed, columns in _REQUIRED.items() for column in columns)

@@ -39,6 +39,7 @@ CASES = [
     ("result_corrections", rs.RESULT_CORRECTIONS_SQL, None),
     ("late_results", rs.LATE_RESULTS_SQL, None),
     ("feed_profile", rs.FEED_PROFILE_SQL, None),
+    ("feed_validation", rs.FEED_VALIDATION_SQL, None),
     ("driver_updates_merge", dm.DRIVER_UPDATES_MERGE_SQL, None),
     ("driver_updates_partial_merge", dm.DRIVER_UPDATES_PARTIAL_MERGE_SQL, None),
     ("driver_insert_missing", dm.DRIVER_INSERT_MISSING_SQL, None),
