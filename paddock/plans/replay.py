@@ -74,9 +74,16 @@ def dimension_by_delivery(spark: SparkSession, landing: str, spec: FeedSpec) ->
     return spec.conform(read_landing(spark, spec, landing))
 
 
-def results_batches(spark: SparkSession, landing: str) -> DataFrame:
-    """Each delivery's results after its per-batch de-duplication, all deliveries together."""
+def results_batches(spark: SparkSession, landing: str, columns: list[str] | None = None) -> DataFrame:
+    """Each delivery's results after its per-batch de-duplication, all deliveries together.
+
+    ``columns`` keeps only what a report needs besides the keys, so the scan
+    reads fewer columns and, when they are fixed-width, the pick runs as a
+    hash aggregation.
+    """
     conformed = RESULTS.conform(read_landing(spark, RESULTS, landing))
+    if columns is not None:
+        conformed = conformed.select(*dict.fromkeys(["file_date", "race_id", "driver_id", "result_id", *columns]))
     return first_per_key(conformed, ["file_date", "race_id", "driver_id"], "result_id")
 
 
@@ -121,7 +128,7 @@ def race_results_state(spark: SparkSession, landing: str, now: datetime | None =
     """
     from paddock.plans.reports import race_results_rows
 
-    batches = results_batches(spark, landing)
+    batches = results_batches(spark, landing, ["constructor_id", "grid", "fastest_lap", "time", "points", "position"])
     joined = race_results_rows(
         batches,
         dimension_by_delivery(spark, landing, RACES),
@@ -145,7 +152,7 @@ def calculated_state(spark: SparkSession, landing: str, now: datetime | None = N
 
     stamp = F.lit(now or utc_now()).cast("timestamp")
     source = calculated_rows(
-        results_batches(spark, landing),
+        results_batches(spark, landing, ["constructor_id", "position", "points"]),
         dimension_by_delivery(spark, landing, DRIVERS),
         dimension_by_delivery(spark, landing, CONSTRUCTORS),
         dimension_by_delivery(spark, landing, RACES),
@@ -181,7 +188,7 @@ def affected_seasons_state(spark: SparkSession, landing: str, dates: list[str])
     from paddock.plans.reports import race_results_rows
 
     joined = race_results_rows(
-        results_batches(spark, landing),
+        results_batches(spark, landing, ["constructor_id", "grid", "fastest_lap", "time", "points", "position"]),
         dimension_by_delivery(spark, landing, RACES),
         dimension_by_delivery(spark, landing, CIRCUITS),
         dimension_by_delivery(spark, landing, DRIVERS),
