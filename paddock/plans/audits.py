@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.quality import duplicate_keys, previous_in_order, profile, rows_per_key, validation_counts
@@ -24,9 +24,10 @@ def feed_validation(feeds: Sequence[tuple[FeedSpec, DataFrame]]) -> DataFrame:
     return out
 
 
-def feed_profile(results_feed: DataFrame, file_date: str) -> DataFrame:
+def feed_profile(results_feed: DataFrame, file_date: str | Column) -> DataFrame:
     """Summary statistics of the numeric columns of one results delivery (repeats included)."""
-    return profile(results_feed.filter(F.col("file_date") == F.lit(file_date)), RESULT_NUMERIC)
+    day = file_date if isinstance(file_date, Column) else F.lit(file_date)
+    return profile(results_feed.filter(F.col("file_date") == day), RESULT_NUMERIC)
 
 
 def duplicate_result_keys(results: DataFrame) -> DataFrame:

@@ -116,11 +116,14 @@ def load_feed(spark: SparkSession, wh: Warehouse, spec: FeedSpec, batch: DataFra
 def ingest_delivery(spark: SparkSession, wh: Warehouse, source, file_date: str,
                     data_source: str = DEFAULT_SOURCE, now: datetime | None = None,
                     feeds: Sequence[FeedSpec] = FEEDS,
-                    after_feed: Callable[[FeedSpec, str], None] | None = None) -> list[tuple]:
+                    after_feed: Callable[[FeedSpec, str], None] | None = None,
+                    before_feed: Callable[[FeedSpec, str, DataFrame], None] | None = None) -> list[tuple]:
     """Load the feeds of one delivery in order; stop at the first failure.
 
     Returns one ``(feed, file_date, batch_rows, table_rows)`` tuple per feed.
     Feeds already recorded as finished for this delivery are not loaded again.
+    ``before_feed`` sees each batch before it is loaded (for validation); it
+    reports and never filters, so failing rows are loaded too.
     """
     now = now or utc_now()
     report = []
@@ -128,6 +131,8 @@ def ingest_delivery(spark: SparkSession, wh: Warehouse, source, file_date: str,
         marker = wh.journal(file_date, spec.name)
         finished = read_marker(spark, marker)
         if finished is None:
+            if before_feed is not None:
+                before_feed(spec, file_date, source.batch(spark, spec, file_date))
             # The raw row count is observed while the load runs, so it costs no extra job.
             observed = Observation(f"{spec.name}-{file_date}")
             batch = source.batch(spark, spec, file_date).observe(observed, F.count(F.lit(1)).alias("rows"))
@@ -146,12 +151,14 @@ def ingest_delivery(spark: SparkSession, wh: Warehouse, source, file_date: str,
 
 def ingest_deliveries(spark: SparkSession, wh: Warehouse, source, dates: Sequence[str] | None = None,
                       data_source: str = DEFAULT_SOURCE, feeds: Sequence[FeedSpec] = FEEDS,
-                      after_feed: Callable[[FeedSpec, str], None] | None = None) -> list[tuple]:
+                      after_feed: Callable[[FeedSpec, str], None] | None = None,
+                      before_feed: Callable[[FeedSpec, str, DataFrame], None] | None = None) -> list[tuple]:
     """Load every delivery in date order (each delivery is one run with its own instant)."""
     dates = dates if dates is not None else source.deliveries(spark, feeds[0])
     report = []
     for file_date in sorted(dates):
-        report.extend(ingest_delivery(spark, wh, source, file_date, data_source, None, feeds, after_feed))
+        report.extend(ingest_delivery(spark, wh, source, file_date, data_source, None, feeds, after_feed,
+                                      before_feed))
     return report
 
 

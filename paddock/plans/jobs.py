@@ -113,14 +113,22 @@ def top_teams_by_year(spark: SparkSession, landing: str) -> DataFrame:
 
 # Standings over race_results ------------------------------------------------------------------------------------
 
+def _written_standings(spark: SparkSession, landing: str, table: str) -> DataFrame:
+    """Compute a standings table from race_results and write it partitioned by season."""
+    build = reports.driver_standings if table == "driver_standings" else reports.constructor_standings
+    wh = _warehouse(spark, table)
+    write_path(build(race_results_state(spark, landing)), wh.presentation(table), ["race_year"])
+    return refresh.read_standings(spark, wh, table)
+
+
 def driver_standings(spark: SparkSession, landing: str) -> DataFrame:
-    """Season standings of drivers by name and nationality."""
-    return reports.driver_standings(race_results_state(spark, landing))
+    """Season standings of drivers by name and nationality, written partitioned by season."""
+    return _written_standings(spark, landing, "driver_standings")
 
 
 def constructor_standings(spark: SparkSession, landing: str) -> DataFrame:
-    """Season standings of teams."""
-    return reports.constructor_standings(race_results_state(spark, landing))
+    """Season standings of teams, written partitioned by season."""
+    return _written_standings(spark, landing, "constructor_standings")
 
 
 def season_driver_summary(spark: SparkSession, landing: str) -> DataFrame:
@@ -465,16 +473,38 @@ def driver_name_parts(spark: SparkSession, landing: str) -> DataFrame:
 
 # Audits ------------------------------------------------------------------------------------------------------------
 
+VALIDATION_SCHEMA = "feed STRING, file_date STRING, column_name STRING, bad_rows BIGINT, total_rows BIGINT"
+
+
 def feed_validation(spark: SparkSession, landing: str) -> DataFrame:
-    """Per feed, delivery and declared non-null field: breaking rows beside all rows."""
+    """Per feed, delivery and declared non-null field: breaking rows beside all rows.
+
+    Each delivery is validated just before it is loaded (one aggregation per
+    feed batch), and the load keeps the failing rows.
+    """
+    found: list[tuple] = []
+
+    def validate(spec: FeedSpec, file_date: str, batch: DataFrame) -> None:
+        if spec.required:
+            counts = audits.feed_validation([(spec, batch)])
+            found.extend(tuple(r) for r in counts.collect())
+
+    wh = _warehouse(spark, "validated-ingest")
+    source = LandingSource(landing)
+    ingest_deliveries(spark, wh, source, delivery_dates(spark, source, [RESULTS]), before_feed=validate)
+    return spark.createDataFrame(found, VALIDATION_SCHEMA)
+
+
+def feed_validation_view(spark: SparkSession, landing: str) -> DataFrame:
+    """The same counts over the landing zone in one plan, without loading anything."""
     return audits.feed_validation([(spec, read_landing(spark, spec, landing)) for spec in FEEDS])
 
 
 def feed_profile(spark: SparkSession, landing: str, file_date: str | None = None) -> DataFrame:
     """Statistics of every numeric column of one results delivery (the cutover by default)."""
-    source = LandingSource(landing)
-    day = file_date or delivery_dates(spark, source, [RESULTS])[0]
-    return audits.feed_profile(read_landing(spark, RESULTS, landing), day)
+    feed = read_landing(spark, RESULTS, landing)
+    day = file_date or read_landing(spark, RESULTS, landing).select(F.min("file_date")).scalar()
+    return audits.feed_profile(feed, day)
 
 
 def duplicate_result_keys(spark: SparkSession, landing: str) -> DataFrame:
@@ -589,10 +619,17 @@ def drivers_restore_missing(spark: SparkSession, landing: str, version: int = 3)
 
     The restored state is written as a new version of the master.
     """
-    state = driver_master.restore_missing(_updates(spark, landing), version)
+    updates = _updates(spark, landing)
+    state = driver_master.restore_missing(updates, version)
     wh = _warehouse(spark, "driver-restore")
-    write_path(state, wh.presentation("drivers_master_restored"))
-    return read_back(spark, wh.presentation("drivers_master_restored"), state.schema)
+    target = wh.presentation("drivers_master_history")
+    latest = driver_master.last_version(spark, updates)
+    history = driver_master.master_history(updates)
+    restored = history_ops.record_version(history, state.drop("restored"), latest + 1)
+    write_path(restored, target)
+    as_of = history_ops.as_of_version(read_back(spark, target), latest + 1).select("driver_id", *driver_master.VALUES)
+    flags = state.select("driver_id", "restored")
+    return as_of.join(flags, ["driver_id"])
 
 
 def driver_history_expire(spark: SparkSession, landing: str) -> DataFrame:

@@ -63,10 +63,14 @@ def prepare_batch(spec: FeedSpec, batch: DataFrame, cluster: str | None = None)
 
 def dimension_state(spark: SparkSession, landing: str, spec: FeedSpec, data_source: str = "",
                     now: datetime | None = None) -> DataFrame:
-    """A dimension as its last delivery left it (each delivery replaces it whole)."""
+    """A dimension as its last delivery left it (each delivery replaces it whole).
+
+    The last delivery date is a scalar subquery inside the plan, which Spark
+    evaluates first and pushes into the Parquet scan as a filter.
+    """
     feed = read_landing(spark, spec, landing)
-    last = feed.agg(F.max("file_date")).first()[0]
-    return with_audit(spec.conform(feed.filter(F.col("file_date") == F.lit(last))), data_source, now or utc_now())
+    last = read_landing(spark, spec, landing).select(F.max("file_date")).scalar()
+    return with_audit(spec.conform(feed.filter(F.col("file_date") == last)), data_source, now or utc_now())
 
 
 def dimension_by_delivery(spark: SparkSession, landing: str, spec: FeedSpec) -> DataFrame:
