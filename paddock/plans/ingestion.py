@@ -19,7 +19,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -133,11 +133,10 @@ def ingest_delivery(spark: SparkSession, wh: Warehouse, source, file_date: str,
         if finished is None:
             if before_feed is not None:
                 before_feed(spec, file_date, source.batch(spark, spec, file_date))
-            # The raw row count is observed while the load runs, so it costs no extra job.
-            observed = Observation(f"{spec.name}-{file_date}")
-            batch = source.batch(spark, spec, file_date).observe(observed, F.count(F.lit(1)).alias("rows"))
+            batch = source.batch(spark, spec, file_date)
             load_feed(spark, wh, spec, batch, file_date, data_source, now)
-            batch_rows = observed.get["rows"]
+            # Raw rows, repeats included: a count over the delivery's pushed-down scan.
+            batch_rows = batch.count()
             table_rows = batch_rows if spec.kind == "dimension" else read_processed(spark, wh, spec).count()
             counts = {"batch_rows": batch_rows, "table_rows": table_rows}
             write_marker(spark, marker, json.dumps(counts))
