@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def rank_by(df: DataFrame, name: str, order: Sequence[Column], partition: Sequence[str] = ()) -> DataFrame:
@@ -52,46 +52,32 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], tiebreak: Sequence[str
 
 def global_rank(df: DataFrame, name: str, order_col: str, descending: bool = True,
                 partitions: int | None = None) -> DataFrame:
-    """``rank()`` over the whole DataFrame by one column, without a single-task window.
-
-    The rows are range-partitioned by the ordering (equal values always land
-    in the same partition) and sorted within partitions; each partition ranks
-    its rows locally, and the rank is offset by the number of rows in the
-    partitions before it. Only one count per partition reaches the driver.
-    The range-partitioned rows are checkpointed so that both passes see the
-    same layout even if an executor is lost. NULLs rank after every value and
-    tie with each other.
+    """``rank()`` over the whole DataFrame by one numeric column, without a single-task window.
+
+    Range bounds of the ordering column come from ``approxQuantile`` (a few
+    values at the driver); each row's bucket is a function of its value, so
+    equal values share a bucket and the buckets are ordered like the values.
+    Rows are counted per bucket (one small count per bucket), ranked within
+    their bucket by a window partitioned by bucket, and offset by the rows of
+    the buckets before. NULLs rank after every value and tie with each other.
     """
-    from paddock.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
+    # Read three times (bounds, counts, ranks); buckets depend only on values,
+    # so a recomputed partition lands in the same buckets.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.col(order_col).desc_nulls_last() if descending else F.col(order_col).asc_nulls_last()
-    laid_out = df.repartitionByRange(n, key).sortWithinPartitions(key).checkpoint()
-    counts = dict(laid_out.groupBy(F.spark_partition_id().alias("p")).count().collect())
-    offsets, running = {}, 0
-    for p in range(laid_out.rdd.getNumPartitions()):
-        offsets[p] = running
-        running += counts.get(p, 0)
-    schema = T.StructType([*laid_out.schema.fields, T.StructField(name, T.IntegerType())])
-
-    def rank_partition(batches):
-        from pyspark import TaskContext
-
-        base = offsets.get(TaskContext.get().partitionId(), 0)
-        seen, last, last_rank = 0, None, 0
-        first = True
-        for pdf in batches:
-            ranks = []
-            for value in pdf[order_col].tolist():
-                is_null = value is None or value != value
-                same = (not first) and ((is_null and last is None) or (not is_null and last == value))
-                if not same:
-                    last_rank = base + seen + 1
-                    last = None if is_null else value
-                first = False
-                seen += 1
-                ranks.append(last_rank)
-            yield pdf.assign(**{name: ranks})
-
-    return laid_out.mapInPandas(rank_partition, schema)
+    probs = [i / n for i in range(1, n)]
+    bounds = sorted(set(df.approxQuantile(order_col, probs, 0.001))) if probs else []
+    value = F.col(order_col)
+    above = sum((F.when(value > b, 1).otherwise(0) for b in bounds), F.lit(0))
+    position = (F.lit(len(bounds)) - above) if descending else above
+    bucket = F.when(value.isNull(), F.lit(len(bounds) + 1)).otherwise(position).cast("int")
+    keyed = df.withColumn("__bucket", bucket)
+    counts = dict(keyed.groupBy("__bucket").count().collect())
+    offsets, running = [], 0
+    for b in range(len(bounds) + 2):
+        offsets += [F.lit(b), F.lit(running)]
+        running += counts.get(b, 0)
+    key = value.desc_nulls_last() if descending else value.asc_nulls_last()
+    local = F.rank().over(Window.partitionBy("__bucket").orderBy(key))
+    ranked = keyed.withColumn(name, (local + F.create_map(*offsets)[F.col("__bucket")]).cast("int"))
+    return ranked.drop("__bucket")

@@ -65,7 +65,7 @@ def ranked(df: DataFrame, entity: str, min_races: int, rank_name: str) -> DataFr
 
     The rank counts surviving entities with a strictly higher mean, so means
     equal only after rounding get different ranks. The entities are ranked
-    by a range-partitioned global rank, never in one task.
+    by a bucketed global rank (``operators.ranking.global_rank``), never in one task.
     """
     figures = _figures(df, [entity]).filter(F.col("num_races") >= min_races)
     ranked_df = global_rank(figures, rank_name, "mean_points", descending=True)
