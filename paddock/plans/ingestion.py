@@ -117,11 +117,13 @@ def ingest_delivery(spark: SparkSession, wh: Warehouse, source, file_date: str,
                     data_source: str = DEFAULT_SOURCE, now: datetime | None = None,
                     feeds: Sequence[FeedSpec] = FEEDS,
                     after_feed: Callable[[FeedSpec, str], None] | None = None,
-                    before_feed: Callable[[FeedSpec, str, DataFrame], None] | None = None) -> list[tuple]:
+                    before_feed: Callable[[FeedSpec, str, DataFrame], None] | None = None,
+                    counts: bool = True) -> list[tuple]:
     """Load the feeds of one delivery in order; stop at the first failure.
 
-    Returns one ``(feed, file_date, batch_rows, table_rows)`` tuple per feed.
-    Feeds already recorded as finished for this delivery are not loaded again.
+    Returns one ``(feed, file_date, batch_rows, table_rows)`` tuple per feed
+    (the two counts are skipped, and NULL, with ``counts=False``). Feeds
+    already recorded as finished for this delivery are not loaded again.
     ``before_feed`` sees each batch before it is loaded (for validation); it
     reports and never filters, so failing rows are loaded too.
     """
@@ -135,14 +137,17 @@ def ingest_delivery(spark: SparkSession, wh: Warehouse, source, file_date: str,
                 before_feed(spec, file_date, source.batch(spark, spec, file_date))
             batch = source.batch(spark, spec, file_date)
             load_feed(spark, wh, spec, batch, file_date, data_source, now)
-            # Raw rows, repeats included: a count over the delivery's pushed-down scan.
-            batch_rows = batch.count()
-            table_rows = batch_rows if spec.kind == "dimension" else read_processed(spark, wh, spec).count()
-            counts = {"batch_rows": batch_rows, "table_rows": table_rows}
-            write_marker(spark, marker, json.dumps(counts))
+            if counts:
+                # Raw rows, repeats included: a count over the delivery's pushed-down scan.
+                batch_rows = batch.count()
+                table_rows = batch_rows if spec.kind == "dimension" else read_processed(spark, wh, spec).count()
+            else:
+                batch_rows = table_rows = None
+            entry = {"batch_rows": batch_rows, "table_rows": table_rows}
+            write_marker(spark, marker, json.dumps(entry))
         else:
-            counts = json.loads(finished)
-        report.append((spec.name, file_date, counts["batch_rows"], counts["table_rows"]))
+            entry = json.loads(finished)
+        report.append((spec.name, file_date, entry["batch_rows"], entry["table_rows"]))
         if after_feed is not None:
             after_feed(spec, file_date)
     return report

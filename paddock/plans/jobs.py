@@ -250,7 +250,7 @@ def race_results(spark: SparkSession, landing: str) -> DataFrame:
     source = LandingSource(landing)
     for file_date in delivery_dates(spark, source, [RESULTS]):
         now = utc_now()
-        ingest_delivery(spark, wh, source, file_date, now=now, feeds=_reporting_feeds())
+        ingest_delivery(spark, wh, source, file_date, now=now, feeds=_reporting_feeds(), counts=False)
         refresh.refresh_race_results(spark, wh, file_date, now)
     return refresh.read_race_results(spark, wh)
 
@@ -260,7 +260,7 @@ def _standings_incremental(spark: SparkSession, landing: str, table: str) -> Dat
     source = LandingSource(landing)
     for file_date in delivery_dates(spark, source, [RESULTS]):
         now = utc_now()
-        ingest_delivery(spark, wh, source, file_date, now=now, feeds=_reporting_feeds())
+        ingest_delivery(spark, wh, source, file_date, now=now, feeds=_reporting_feeds(), counts=False)
         seasons = refresh.refresh_race_results(spark, wh, file_date, now)
         refresh.refresh_standings(spark, wh, file_date, table, seasons)
     return refresh.read_standings(spark, wh, table)
@@ -283,7 +283,7 @@ def _calculated_run(spark: SparkSession, landing: str) -> tuple[Warehouse, list[
     log = []
     for file_date in delivery_dates(spark, source, [RESULTS]):
         now = utc_now()
-        ingest_delivery(spark, wh, source, file_date, now=now, feeds=feeds)
+        ingest_delivery(spark, wh, source, file_date, now=now, feeds=feeds, counts=False)
         source_rows = refresh.refresh_calculated(spark, wh, file_date, now)
         log.append((file_date, source_rows, refresh.read_calculated(spark, wh).count()))
     return wh, log
