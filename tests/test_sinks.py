@@ -85,3 +85,25 @@ def test_layers_ctas_and_positional_insert(spark):
     spark.sql(f"CREATE TABLE {layer}.copy AS SELECT * FROM {layer}.by_year WHERE race_year = 2020")
     assert spark.table(f"{layer}.copy").count() == 1
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+
+
+def test_stop_between_stage_and_commit_is_repaired_by_rerun(spark):
+    from paddock.operators.changes import upsert
+    from paddock.sinks.files import write_marker
+    from paddock.sinks.tables import STAGED, read_partitions, upsert_table
+
+    root = tempfile.mkdtemp(prefix="stop-")
+    target, staging = os.path.join(root, "t"), os.path.join(root, "stage")
+    schema = "k BIGINT, v STRING, p INT"
+    write_path(spark.createDataFrame([(1, "a", 1), (2, "b", 2)], schema), target, ["p"])
+    batch = spark.createDataFrame([(1, "a2", 1), (3, "c", 1)], schema)
+    # First phase only, as if the run stopped right after staging.
+    current = read_partitions(spark, target, ["p"], [(1,)], batch.schema)
+    write_path(upsert(current, batch, ["k"]), staging, ["p"])
+    write_marker(spark, os.path.join(staging, STAGED), "staged")
+    assert sorted(tuple(r) for r in read_back(spark, target).collect()) == [(1, "a", 1), (2, "b", 2)]
+    # The rerun finds the stage and commits it.
+    upsert_table(spark, batch, target, ["k"], staging, ["p"])
+    got = sorted(tuple(r) for r in read_back(spark, target).select("k", "v", "p").collect())
+    assert got == [(1, "a2", 1), (2, "b", 2), (3, "c", 1)]
+    assert not os.path.exists(staging)
