@@ -37,3 +37,23 @@ def test_live_standings_equal_batch_standings(spark, landing):
     from paddock.operators.ranking import rank_by
     want = rank_by(grouped, "rank", [F.col("total_points").desc_nulls_last(), F.col("wins").desc()], ["race_year"])
     assert rows_of(jobs.live_driver_standings(spark, landing)) == rows_of(want)
+
+
+def test_results_sink_survives_replays_and_split_deliveries(spark, landing):
+    from paddock.session import run_folder
+    from paddock.sources.feeds import RESULTS
+    from paddock.sources.readers import read_landing
+    from paddock.streaming.loads import ResultsStreamSink
+
+    feed = read_landing(spark, RESULTS, landing)
+    dates = sorted(r.file_date for r in feed.select("file_date").distinct().collect())
+    sink = ResultsStreamSink(spark, run_folder(spark, "sink-test"))
+    first = feed.filter(F.col("file_date") == dates[0])
+    sink(first, 0)
+    sink(first, 0)  # the same micro-batch again after a restart: skipped by its journal entry
+    later = feed.filter(F.col("file_date").isin(dates[1:]))
+    halves = later.randomSplit([0.5, 0.5], seed=7)  # deliveries split across micro-batches
+    sink(halves[0], 1)
+    sink(halves[1], 2)
+    cols = ["result_id", "race_id", "driver_id", "constructor_id", "position", "points", "file_date"]
+    assert rows_of(sink.read(), cols) == rows_of(jobs.ingest_results(spark, landing), cols)
