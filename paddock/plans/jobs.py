@@ -49,7 +49,7 @@ from paddock.plans.replay import (
     race_results_state,
     with_audit,
 )
-from paddock.sinks.tables import append, read_back, replace_partitions, staged_rewrite, write_path
+from paddock.sinks.tables import append, read_back, replace_groups, staged_rewrite, write_path
 from paddock.sources.readers import read_landing, read_table
 from paddock import streaming
 from paddock.session import run_folder
@@ -664,11 +664,12 @@ RELOAD_COLUMNS = ["result_id", "race_id", "driver_id", "constructor_id", "positi
 
 
 def results_partition_reload(spark: SparkSession, landing: str) -> DataFrame:
-    """Load results by replacing whole race partitions present in each delivery.
+    """Load results by replacing whole races present in each delivery instead of upserting rows.
 
-    Each delivery is prepared as in ``ingest_results``; the table is
-    partitioned by race and written with dynamic partition overwrite, so the
-    races of the batch hold exactly its rows and other races keep their files.
+    Each delivery is prepared as in ``ingest_results``. Every race in the batch
+    ends with exactly the batch's rows; races absent from it keep theirs. The
+    table keeps race-range partitions (not one folder per race): only the
+    ranges the batch touches are rewritten, other ranges keep their files.
     """
     wh = _warehouse(spark, "results-reload")
     source = LandingSource(landing)
@@ -676,9 +677,12 @@ def results_partition_reload(spark: SparkSession, landing: str) -> DataFrame:
     for file_date in delivery_dates(spark, source, [RESULTS]):
         batch = with_audit(prepare_batch(RESULTS, source.batch(spark, RESULTS, file_date)), DEFAULT_SOURCE,
                            utc_now(), file_date)
-        replace_partitions(spark, batch.select(*RELOAD_COLUMNS), target, ["race_id"])
-    return read_back(spark, target, "result_id BIGINT, constructor_id BIGINT, driver_id BIGINT, position INT, "
-                                    "points FLOAT, file_date STRING, race_id BIGINT").select(*RELOAD_COLUMNS)
+        rows = batch.select(*RELOAD_COLUMNS).withColumn(PARTITION_COLUMN, race_range("race_id"))
+        replace_groups(spark, rows, target, ["race_id"], wh.staging("results_by_race", file_date),
+                       [PARTITION_COLUMN])
+    return read_back(spark, target, "result_id BIGINT, race_id BIGINT, driver_id BIGINT, constructor_id BIGINT, "
+                                    "position INT, points FLOAT, file_date STRING, race_range BIGINT"
+                     ).select(*RELOAD_COLUMNS)
 
 
 def _stored_results(spark: SparkSession, landing: str) -> tuple[Warehouse, str]:

@@ -229,3 +229,27 @@ def insert_into(spark: SparkSession, df: DataFrame, table: str, overwrite: bool
         aligned.write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, before)
+
+
+def replace_groups(spark: SparkSession, batch: DataFrame, target: str, group_keys: Sequence[str], staging: str,
+                   partition_by: Sequence[str]) -> None:
+    """Replace whole groups (e.g. races): each group in the batch ends with exactly the batch's rows.
+
+    Partitions stay coarse (a group-id range, not one folder per group): the
+    partitions the batch touches are rewritten as their rows of other groups
+    plus the batch, in two phases; partitions the batch does not touch keep
+    their files.
+    """
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if not table_exists(spark, target) and read_marker(spark, f"{staging}/{STAGED}") is None:
+            write_path(batch, target, partition_by, mode="overwrite")
+            return
+        values = touched_partitions(batch, partition_by)
+        if not values:
+            return
+        current = read_partitions(spark, target, partition_by, values, batch.schema)
+        kept = current.join(batch.select(*group_keys).distinct(), list(group_keys), "left_anti")
+        staged_rewrite(spark, kept.unionByName(batch), target, staging, partition_by)
+    finally:
+        batch.unpersist()
