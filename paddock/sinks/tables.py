@@ -48,9 +48,10 @@ def write_path(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode:
     writer_df = df.repartition(*partition_by) if partition_by and not clustered else df
     writer = writer_df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
+        # Stated on every write, so a session-wide setting cannot turn a whole
+        # rewrite into a partial one (or the reverse).
+        writer = writer.partitionBy(*partition_by).option(
+            "partitionOverwriteMode", "dynamic" if dynamic else "static")
     writer.parquet(path)
 
 
