@@ -10,7 +10,7 @@ overwrites).
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -146,3 +146,20 @@ def expire_history(updates: DataFrame, hours: int = RETENTION_HOURS) -> DataFram
 
 def stamp(df: DataFrame, name: str, value) -> DataFrame:
     return df.withColumn(name, F.lit(value))
+
+
+def oldest_readable_version(updates: DataFrame, hours: int = RETENTION_HOURS) -> int:
+    """The first version committed within the retention window; earlier ones are purged by ``expire_history``."""
+    vs = versions(updates)
+    now = vs.agg(F.max("committed_at")).first()[0]
+    cutoff = now - timedelta(hours=hours)
+    first = vs.filter(F.col("committed_at") >= F.lit(cutoff)).agg(F.min("version")).first()[0]
+    return int(first) if first is not None else int(vs.agg(F.max("version")).first()[0])
+
+
+def as_of_version_retained(updates: DataFrame, v: int, hours: int = RETENTION_HOURS) -> DataFrame:
+    """``as_of_version`` on the purged history: versions committed before the cutoff can no longer be read."""
+    oldest = oldest_readable_version(updates, hours)
+    if v < oldest:
+        raise ValueError(f"version {v} was committed before the retention cutoff (oldest readable: {oldest})")
+    return hist.as_of_version(expire_history(updates, hours), v).select("driver_id", *VALUES)

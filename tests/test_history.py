@@ -37,3 +37,23 @@ def test_appends_with_duplicates_and_deletes(spark):
         got = as_of_version(hist, v).select("driver_id", "forename")
         assert rows(got) == Counter(expected), v
     assert hist.filter(F.col("valid_to").isNull()).count() == 41
+
+
+def test_reads_before_the_retention_cutoff_fail(spark, data_dir):
+    import os
+
+    import pytest
+
+    from paddock.plans import driver_master
+    from paddock.sources.readers import read_table
+
+    updates = read_table(spark, os.path.join(data_dir, "odd"), "driver_updates")
+    last = driver_master.last_version(spark, updates)
+    oldest = driver_master.oldest_readable_version(updates)
+    assert 1 < oldest <= last
+    with pytest.raises(ValueError):
+        driver_master.as_of_version_retained(updates, oldest - 1)
+    for v in (oldest, last):
+        got = driver_master.as_of_version_retained(updates, v)
+        want = driver_master.as_of_version(spark, updates, v)
+        assert rows(got) == rows(want)
