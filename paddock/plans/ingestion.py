@@ -27,7 +27,7 @@ from paddock.functions.expressions import utc_now
 from paddock.plans.replay import prepare_batch, with_audit
 from paddock.sinks.files import list_names, read_marker, write_marker
 from paddock.sinks.tables import read_back, replace_table, table_exists, upsert_table
-from paddock.sources.feeds import FEEDS, PARTITION_COLUMN, FeedSpec, race_range
+from paddock.sources.feeds import FEEDS, PARTITION_COLUMN, RACE_RANGE_WIDTH, FeedSpec, race_range
 from paddock.sources.readers import deliveries, read_delivery, read_raw
 
 DEFAULT_SOURCE = "results-service"
@@ -52,6 +52,27 @@ class Warehouse:
     def journal(self, file_date: str, step: str) -> str:
         return f"{self.root}/_journal/{file_date}/{step}"
 
+    def layout(self) -> str:
+        return f"{self.root}/_layout/race_range_width"
+
+
+WIDTH_SETTING = "paddock.raceRangeWidth"
+
+
+def range_width(spark: SparkSession, wh: Warehouse) -> int:
+    """The race-range width of a warehouse's fact tables.
+
+    Chosen once, from the session setting ``paddock.raceRangeWidth`` (see
+    ``suggest_range_width``) or the default, and stored with the warehouse, so
+    every later load partitions the same way even if the setting changes.
+    """
+    stored = read_marker(spark, wh.layout())
+    if stored is not None:
+        return int(stored)
+    width = int(spark.conf.get(WIDTH_SETTING, str(RACE_RANGE_WIDTH)))
+    write_marker(spark, wh.layout(), str(width))
+    return width
+
 
 @dataclass(frozen=True)
 class LandingSource:
@@ -106,7 +127,8 @@ def load_feed(spark: SparkSession, wh: Warehouse, spec: FeedSpec, batch: DataFra
     if spec.kind == "dimension":
         replace_table(with_audit(prepare_batch(spec, batch), data_source, now, file_date), target)
         return
-    prepared = with_audit(prepare_batch(spec, batch, cluster=PARTITION_COLUMN), data_source, now, file_date)
+    prepared = with_audit(prepare_batch(spec, batch, cluster=PARTITION_COLUMN, width=range_width(spark, wh)),
+                          data_source, now, file_date)
     # with_audit keeps the partition column in place; move it last, where partitioned tables keep it.
     prepared = prepared.select(*[c for c in prepared.columns if c != PARTITION_COLUMN], PARTITION_COLUMN)
     upsert_table(spark, prepared, target, spec.keys, wh.staging(spec.name, file_date), spec.partition_by,

@@ -34,6 +34,7 @@ from paddock.plans.ingestion import (
     delivery_dates,
     ingest_deliveries,
     ingest_delivery,
+    range_width,
     read_processed,
     report_frame,
 )
@@ -677,7 +678,8 @@ def results_partition_reload(spark: SparkSession, landing: str) -> DataFrame:
     for file_date in delivery_dates(spark, source, [RESULTS]):
         batch = with_audit(prepare_batch(RESULTS, source.batch(spark, RESULTS, file_date)), DEFAULT_SOURCE,
                            utc_now(), file_date)
-        rows = batch.select(*RELOAD_COLUMNS).withColumn(PARTITION_COLUMN, race_range("race_id"))
+        rows = batch.select(*RELOAD_COLUMNS).withColumn(PARTITION_COLUMN,
+                                                        race_range("race_id", range_width(spark, wh)))
         replace_groups(spark, rows, target, ["race_id"], wh.staging("results_by_race", file_date),
                        [PARTITION_COLUMN])
     return read_back(spark, target, "result_id BIGINT, race_id BIGINT, driver_id BIGINT, constructor_id BIGINT, "
@@ -688,7 +690,8 @@ def results_partition_reload(spark: SparkSession, landing: str) -> DataFrame:
 def _stored_results(spark: SparkSession, landing: str) -> tuple[Warehouse, str]:
     """Write the processed results table (as the loads leave it) and return where it is."""
     wh = _warehouse(spark, "results-changes")
-    state = _processed(spark, landing, RESULTS).withColumn(PARTITION_COLUMN, race_range("race_id"))
+    width = range_width(spark, wh)
+    state = _processed(spark, landing, RESULTS).withColumn(PARTITION_COLUMN, race_range("race_id", width))
     write_path(state, wh.processed(RESULTS.name), RESULTS.partition_by)
     return wh, wh.processed(RESULTS.name)
 
@@ -696,7 +699,8 @@ def _stored_results(spark: SparkSession, landing: str) -> tuple[Warehouse, str]:
 def results_rescore(spark: SparkSession, landing: str) -> DataFrame:
     """Update results in place: every top-ten finish gets ``11 - position`` points."""
     wh, path = _stored_results(spark, landing)
-    current = read_processed(spark, wh, RESULTS).withColumn(PARTITION_COLUMN, race_range("race_id"))
+    current = read_processed(spark, wh, RESULTS).withColumn(PARTITION_COLUMN,
+                                                             race_range("race_id", range_width(spark, wh)))
     changed = update_where(current, F.col("position") <= 10, {"points": F.lit(11) - F.col("position")})
     staged_rewrite(spark, changed, path, wh.staging(RESULTS.name, "rescore"), RESULTS.partition_by, whole=True)
     return read_processed(spark, wh, RESULTS).select("result_id", "race_id", "position", "points")
@@ -708,7 +712,8 @@ def results_purge(spark: SparkSession, landing: str) -> DataFrame:
     The table is rewritten whole, so a race range left without rows disappears.
     """
     wh, path = _stored_results(spark, landing)
-    current = read_processed(spark, wh, RESULTS).withColumn(PARTITION_COLUMN, race_range("race_id"))
+    current = read_processed(spark, wh, RESULTS).withColumn(PARTITION_COLUMN,
+                                                             race_range("race_id", range_width(spark, wh)))
     kept = delete_where(delete_where(current, F.col("position") > 10), F.col("points") == 0)
     staged_rewrite(spark, kept, path, wh.staging(RESULTS.name, "purge"), RESULTS.partition_by, whole=True)
     return read_processed(spark, wh, RESULTS).select("result_id", "race_id", "driver_id", "position", "points")

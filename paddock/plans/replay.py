@@ -23,6 +23,7 @@ from paddock.sources.feeds import (
     DRIVERS,
     RACES,
     RESULTS,
+    RACE_RANGE_WIDTH,
     FeedSpec,
     race_range,
 )
@@ -40,7 +41,8 @@ def with_audit(df: DataFrame, data_source: str, now: datetime, file_date=None) -
     )
 
 
-def prepare_batch(spec: FeedSpec, batch: DataFrame, cluster: str | None = None) -> DataFrame:
+def prepare_batch(spec: FeedSpec, batch: DataFrame, cluster: str | None = None,
+                  width: int = RACE_RANGE_WIDTH) -> DataFrame:
     """Conform one delivery and apply the feed's per-batch de-duplication.
 
     ``cluster`` names a column derived from ``race_id`` (the partition column):
@@ -51,7 +53,7 @@ def prepare_batch(spec: FeedSpec, batch: DataFrame, cluster: str | None = None)
     conformed = spec.conform(batch)
     extra = []
     if cluster is not None:
-        conformed = conformed.withColumn(cluster, race_range("race_id")).repartition(cluster)
+        conformed = conformed.withColumn(cluster, race_range("race_id", width)).repartition(cluster)
         extra = [cluster]
     if spec.dedup == "race_driver":
         # One row per race and driver, the lowest result id; NULL driver ids of a race form one key.

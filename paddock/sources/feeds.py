@@ -26,10 +26,20 @@ def _keep(df: DataFrame) -> list[str]:
     return ["file_date"] if "file_date" in df.columns else []
 
 
-def race_range(race_id: str | Column = "race_id") -> Column:
+def race_range(race_id: str | Column = "race_id", width: int = RACE_RANGE_WIDTH) -> Column:
     """Partition value of a race: its id divided by the range width."""
     rid = F.col(race_id) if isinstance(race_id, str) else race_id
-    return F.coalesce(F.floor(rid / RACE_RANGE_WIDTH), F.lit(-1)).cast("bigint")
+    return F.coalesce(F.floor(rid / width), F.lit(-1)).cast("bigint")
+
+
+def suggest_range_width(rows_per_race: float, target_rows: int = 2_000_000) -> int:
+    """A range width giving partitions of about ``target_rows`` rows.
+
+    Rows per race stay flat as the data grows (the number of races grows), so
+    the width, not the number of partitions, is what scales: at cluster size
+    it should hold partitions of a few hundred MB.
+    """
+    return max(1, int(target_rows // max(rows_per_race, 1.0)))
 
 
 @dataclass(frozen=True)

@@ -52,3 +52,24 @@ def test_upsert_leaves_untouched_partitions_alone(spark, data_dir):
     after = files()
     untouched = {k: v for k, v in before.items() if k[0] not in batch_ranges}
     assert untouched and all(after.get(k) == v for k, v in untouched.items())
+
+
+def test_range_width_is_stored_with_the_warehouse(spark, data_dir):
+    from paddock.plans.ingestion import WIDTH_SETTING, range_width
+    from paddock.sources.feeds import suggest_range_width
+
+    wh = Warehouse(tempfile.mkdtemp(prefix="width-"))
+    spark.conf.set(WIDTH_SETTING, "1000")
+    try:
+        assert range_width(spark, wh) == 1000
+        spark.conf.set(WIDTH_SETTING, "7")
+        assert range_width(spark, wh) == 1000
+    finally:
+        spark.conf.unset(WIDTH_SETTING)
+    landing = os.path.join(data_dir, "odd")
+    source = LandingSource(landing)
+    ingest_delivery(spark, wh, source, source.deliveries(spark, RESULTS)[0], feeds=[RESULTS])
+    table = wh.processed("results")
+    assert all(int(n.split("=")[1]) < 10 or int(n.split("=")[1]) > 10**9
+               for n in os.listdir(table) if n.startswith("race_range="))
+    assert suggest_range_width(600.0) == 3333 and suggest_range_width(0.0) == 2_000_000
