@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from paddock.llm.common import materialize, text_slices
 from paddock.llm.components import connected_components
@@ -71,7 +71,7 @@ def fingerprints(docs: DataFrame, shingle: int, id_column: str = "doc_id", text_
             yield pa.RecordBatch.from_arrays([*kept, pa.array(values)], names=[*names, "fingerprint"])
 
     rows = docs.select(id_column, text_column, *carried)
-    return rows.mapInArrow(compute, StructType([rows.schema[n] for n in names]).add("fingerprint", "bigint"))
+    return rows.mapInArrow(compute, StructType([rows.schema[n] for n in names]).add("fingerprint", LongType()))
 
 
 def pivot_distances(values: np.ndarray) -> np.ndarray:
