@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from paddock.session import run_folder
 
 #: Characters of text that one output batch of a Python stage covers, so that memory follows texts, not row counts.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +63,21 @@ def int_lists(chunks: list[bytes], width: int = 4) -> pa.ListArray:
         ends.append(ends[-1] + len(chunk) // width)
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                     pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(chunks))]))
+
+
+class Memory:
+    """Results by word, of bounded size: when the newer half is full it becomes the older half, and what is used again moves back."""
+
+    def __init__(self, limit: int):
+        self.limit = limit
+        self.recent: dict = {}
+        self.older: dict = {}
+
+    def missing(self, words: set) -> list:
+        """The words without a result; those that have one can be read from ``recent`` until the next call."""
+        new = words.difference(self.recent)
+        if len(self.recent) + len(new) > self.limit:
+            self.older, self.recent, new = self.recent, {}, words
+        for word in new.intersection(self.older):
+            self.recent[word] = self.older[word]
+        return [w for w in new if w not in self.recent]

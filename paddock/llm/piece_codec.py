@@ -8,7 +8,7 @@ byte pieces.
 
 No piece of such a vocabulary holds a space after another character, so the
 stretches that begin at a space are encoded on their own. Each distinct stretch
-is encoded once per task (the memory of them is bounded) and compared with the
+is encoded once per worker (the memory of them is bounded) and compared with the
 sentencepiece library as it is first met. Decoding is the library's own.
 """
 
@@ -17,18 +17,19 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.common import int_lists, text_slices
+from paddock.llm.common import Memory, int_lists, text_slices
 
 SPACE = "▁"
 STRETCHES = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
-#: Distinct stretches that a task remembers before it starts afresh.
-REMEMBERED = 800_000
+#: Distinct stretches that a worker remembers, twice over.
+REMEMBERED = 600_000
 
 
 class PieceEncoder:
@@ -47,7 +48,7 @@ class PieceEncoder:
                     raise ValueError(f"piece {piece!r} joins words; stretches can't be encoded apart")
                 self.ids[piece], self.scores[piece] = i, self.library.get_score(i)
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.known: dict[str, bytes] = {}
+        self.memory = Memory(REMEMBERED)
         self.corrected: set[str] = set()
 
     def merge(self, text: str) -> list[str]:
@@ -81,9 +82,6 @@ class PieceEncoder:
 
     def learn(self, stretches: list[str]) -> None:
         """Encode new stretches and hold them against the library, whose ids stand where the two differ."""
-        if len(self.known) + len(stretches) > REMEMBERED:
-            self.known.clear()
-            self.corrected.clear()
         # A line break is no part of any piece, so it shields the stretch from the leading space that the library adds.
         checked = self.library.encode(["\n" + s.replace(SPACE, " ") for s in stretches], num_threads=1)
         for stretch, expected in zip(stretches, checked):
@@ -91,24 +89,22 @@ class PieceEncoder:
             if ids != expected[2:]:
                 self.corrected.add(stretch)
                 ids = expected[2:]
-            self.known[stretch] = array("i", ids).tobytes()
-
-    def encode(self, text: str) -> tuple[bytes, int]:
-        """The ids as packed 32-bit integers, and how many stretches the library corrected."""
-        if not text:
-            return b"", 0
-        stretches = STRETCHES.findall(SPACE + text.replace(" ", SPACE))
-        known = self.known
-        try:
-            packed = b"".join([known[s] for s in stretches])
-        except KeyError:
-            distinct = set(stretches)
-            if new := [s for s in distinct if s not in known]:
-                if len(known) + len(new) > REMEMBERED:
-                    new = list(distinct)
-                self.learn(new)
-            packed = b"".join([known[s] for s in stretches])
-        return packed, sum(s in self.corrected for s in stretches) if self.corrected else 0
+            self.memory.recent[stretch] = array("i", ids).tobytes()
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[bytes, int]]:
+        """For each text its ids as packed 32-bit integers, and how many stretches the library corrected."""
+        split = [STRETCHES.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        if new := self.memory.missing(set().union(*split)):
+            self.learn(new)
+        known, corrected = self.memory.recent, self.corrected
+        for stretches in split:
+            yield b"".join([known[s] for s in stretches]), sum(s in corrected for s in stretches) if corrected else 0
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(model: bytes) -> PieceEncoder:
+    """The encoder of this worker process, which keeps what it has learned from one task to the next."""
+    return PieceEncoder(model)
 
 
 def encode_and_decode(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -122,10 +118,10 @@ def encode_and_decode(docs: DataFrame, model: bytes, id_column: str = "doc_id",
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model)
+        encoder = piece_encoder(model)
         end = array("i", [encoder.library.eos_id()]).tobytes()
         for part, texts in text_slices(batches):
-            coded = [encoder.encode(t) for t in texts]
+            coded = list(encoder.encode(texts))
             packed = [ids + end for ids, _ in coded]
             decoded = [encoder.library.decode(array("i", ids).tolist()) for ids in packed]
             yield pa.RecordBatch.from_arrays(

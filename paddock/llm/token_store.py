@@ -14,19 +14,22 @@ order across blocks; ``start`` tells how many tokens of the table precede it.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.common import text_slices
+from paddock.llm.common import Memory, text_slices
 
 RANK_BITS = 512
 #: Tokens after which a block is closed (a document is never split).
 BLOCK_TOKENS = 1_000_000
-#: Distinct words that a task remembers before it starts afresh.
+#: Distinct words that a worker remembers, twice over.
 REMEMBERED = 800_000
+#: A control character that no word holds, but for odd texts.
+APART = "\0"
 BLOCKS = ("part int, block int, part_start bigint, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>, "
           "chunks array<binary>, more array<binary>, ranks array<binary>")
 
@@ -65,38 +68,68 @@ def unpack(positions: np.ndarray, chunks: list[bytes], more: list[bytes], ranks:
     return out
 
 
+def unpack_all(n: int, chunks: list[bytes], more: list[bytes]) -> np.ndarray:
+    """All ids of a block; in order, the places of the next chunks follow from the bitmaps alone."""
+    out, live = np.frombuffer(chunks[0], np.uint8).astype(np.uint32), np.arange(n)
+    for level in range(1, len(chunks)):
+        live = live[np.unpackbits(np.frombuffer(more[level - 1], np.uint8), count=len(live), bitorder="little").view(bool)]
+        out[live] |= np.frombuffer(chunks[level], np.uint8).astype(np.uint32) << np.uint32(8 * level)
+    return out
+
+
 class WordEncoder:
-    """Encodes texts with a vocabulary whose pre-tokens never span white space, one distinct word at a time."""
+    """Encodes texts with a lower-casing vocabulary whose pre-tokens never span white space, one distinct word at a time."""
 
     def __init__(self, vocabulary: bytes):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(vocabulary.decode())
-        self.known: dict[str, bytes] = {"": b""}
+        self.memory = Memory(REMEMBERED)
+        self.apart = int(np.frombuffer(self.pack(APART), np.uint32)[0])
+        self.marks = {m: self.pack(m) for m in ",."}
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode words in one call, set apart by a character that gives one token of its own."""
+        if any(APART in w for w in words):
+            return [self.pack(w) for w in words]
+        packed = self.pack(f" {APART} ".join(["", *words, ""]))
+        cuts = (4 * np.flatnonzero(np.frombuffer(packed, np.uint32) == self.apart)).tolist()
+        return [packed[a + 4:b] for a, b in zip(cuts, cuts[1:])]
+
+    def pack(self, text: str) -> bytes:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
 
     def learn(self, words: list[str]) -> None:
-        """Encode new words in one call and cut the ids where the words begin."""
-        coded = self.library.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(coded.ids, np.uint32)
-        starts = np.array([a for a, _ in coded.offsets], np.int64)
-        firsts = np.cumsum([0, *(len(w) + 1 for w in words)])
-        cuts = np.searchsorted(starts, firsts).tolist()
-        packed = ids.tobytes()
-        for word, a, b in zip(words, cuts, cuts[1:]):
-            self.known[word] = packed[4 * a:4 * b]
+        """Encode new words; forms that differ in ASCII case, or in a comma or full stop after a letter or digit, are encoded once."""
+        known, cores = self.memory.recent, {}
+        for word in words:
+            core, mark = word, b""
+            if "<|" not in word:  # special tokens are matched as they are written
+                core = word.lower() if word.isascii() else word.encode().lower().decode()
+                if core[-1:] in self.marks and core[-2:-1].lower()[-1:].isalnum():
+                    core, mark = core[:-1], self.marks[core[-1]]
+            cores.setdefault(core, []).append((word, mark))
+        new = [core for core in cores if core not in known]
+        known.update(zip(new, self.encode_words(new)))
+        for core, forms in cores.items():
+            for word, mark in forms:
+                known[word] = known[core] + mark
+
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The packed ids of each text; the words new to this task are encoded together first."""
+        """The packed ids of each text; words that are new are encoded together first."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self.known
-        new = set().union(*split).difference(known)
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            known[""] = b""
-            new = set().union(*split) - {""}
-        self.learn(list(new))
+        if new := self.memory.missing(set().union(*split)):
+            self.learn(new)
+        known = self.memory.recent
         for words in split:
-            yield b"".join([known[w] for w in words])
+            yield b"".join(map(known.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: bytes) -> WordEncoder:
+    """The encoder of this worker process, which keeps what it has learned from one task to the next."""
+    return WordEncoder(vocabulary)
 
 
 def write_tokens(docs: DataFrame, path: str, vocabulary: bytes, end_id: int, id_column: str = "doc_id",
@@ -110,7 +143,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: bytes, end_id: int, id_
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, part, end = WordEncoder(vocabulary), TaskContext.get().partitionId(), np.uint32(end_id).tobytes()
+        encoder, part, end = word_encoder(vocabulary), TaskContext.get().partitionId(), np.uint32(end_id).tobytes()
         block = before = 0
         ids: list[int | None] = []
         coded: list[bytes] = []
@@ -168,7 +201,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
         for batch in batches:
             for row in batch.to_pylist():
-                ids = unpack(np.arange(row["n_tokens"]), row["chunks"], row["more"], row["ranks"]).tobytes()
+                ids = unpack_all(row["n_tokens"], row["chunks"], row["more"]).tobytes()
                 sizes = np.array(row["doc_tokens"], np.int64)
                 ends = np.cumsum(sizes)
                 sums = [crc32(ids[4 * a:4 * b]) for a, b in zip((ends - sizes).tolist(), ends.tolist())]

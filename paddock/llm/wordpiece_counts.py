@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.common import text_slices
+from paddock.llm.common import Memory, text_slices
 
 #: Words are runs of letters, digits and marks; every other visible character is a word of its own.
 WORDS = re.compile(r"\w+|[^\w\s]")
-#: Distinct words that a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Distinct words that a task remembers, twice over.
+REMEMBERED = 500_000
 
 
 def pieces_of_model(model: bytes) -> tuple[list[str], list[str]]:
@@ -98,17 +98,13 @@ def count_pieces(docs: DataFrame, starting: list[str], continuing: list[str], id
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, known = PieceCounter(starting, continuing), {}
+        counter, memory = PieceCounter(starting, continuing), Memory(REMEMBERED)
         for part, texts in text_slices(batches):
-            n_words, n_tokens = [], []
-            for text in texts:
-                words = WORDS.findall(text)
-                if len(known) > REMEMBERED:
-                    known.clear()
-                for word in set(words).difference(known):
-                    known[word] = counter.count(word)
-                n_words.append(len(words))
-                n_tokens.append(sum([known[w] for w in words]))
+            split = [WORDS.findall(text) for text in texts]
+            new = memory.missing(set().union(*split))
+            known = memory.recent
+            known.update((word, counter.count(word)) for word in new)
+            n_words, n_tokens = [len(words) for words in split], [sum([known[w] for w in words]) for words in split]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(n_words, pa.int64()), pa.array(n_tokens, pa.int64())],
                                              names=[id_column, "n_words", "n_tokens"])
 
