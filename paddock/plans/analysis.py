@@ -157,23 +157,3 @@ def season_comparison(driver_standings: DataFrame, year_a: int, year_b: int, how
     return joined.select(
         F.coalesce("name_a", "name_b").alias("driver_name"),
         f"total_points_{year_a}", f"rank_{year_a}", f"total_points_{year_b}", f"rank_{year_b}")
-
-
-# Dominance written as Spark SQL with lateral column aliases: the ratio refers
-# to the aliases defined earlier in the same SELECT, and HAVING filters by alias.
-DOMINANCE_SQL = """
-SELECT {entity}, COUNT(*) AS num_races, CAST(SUM(calculated_points) AS BIGINT) AS total_points,
-       ROUND(total_points / num_races, 2) AS points_per_race
-FROM {{calculated}}
-GROUP BY {entity}
-HAVING num_races >= :min_races
-ORDER BY points_per_race DESC
-"""
-ENTITIES = ("driver_name", "team_name")
-
-
-def dominance_sql(spark, calculated: DataFrame, entity: str, min_races: int) -> DataFrame:
-    """``dominance(..., measure="points_per_race")`` as a parameterized SQL statement."""
-    if entity not in ENTITIES:
-        raise ValueError(f"unknown entity column {entity!r}")
-    return spark.sql(DOMINANCE_SQL.format(entity=entity), args={"min_races": min_races}, calculated=calculated)

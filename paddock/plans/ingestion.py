@@ -6,10 +6,12 @@ whole; facts are upserted by key into a table partitioned by race-id range,
 rewriting only the partitions the delivery touches (two phases, see
 ``paddock.sinks.tables``).
 
-A journal records each finished feed of a delivery. A stopped run is
-restarted by calling ``ingest_delivery`` again: finished feeds are skipped, a
-staged but uncommitted fact load is completed from its stage, and the rest
-load normally; the tables end as an uninterrupted run leaves them.
+A journal records each finished feed while a delivery is being loaded. A
+stopped run is restarted by calling ``ingest_delivery`` again: finished feeds are
+skipped, a staged but uncommitted fact load is completed from its stage, and
+the rest load normally; the tables end as an uninterrupted run leaves them.
+Once all its feeds are in, the delivery's next load is a new run that reads
+everything again, so a corrected delivery replaces its rows.
 """
 
 from __future__ import annotations
@@ -20,13 +22,12 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paddock.functions.expressions import utc_now
 from paddock.plans.replay import prepare_batch, with_audit
 from paddock.sinks.files import list_names, read_marker, write_marker
-from paddock.sinks.tables import read_back, replace_table, table_exists, upsert_table
+from paddock.sinks.tables import read_back, replace_table, upsert_table
 from paddock.sources.feeds import FEEDS, PARTITION_COLUMN, RACE_RANGE_WIDTH, FeedSpec, race_range
 from paddock.sources.readers import deliveries, read_delivery, read_raw
 
@@ -52,6 +53,10 @@ class Warehouse:
     def journal(self, file_date: str, step: str) -> str:
         return f"{self.root}/_journal/{file_date}/{step}"
 
+    def runs(self, file_date: str) -> str:
+        """Marker that holds how often the delivery has been loaded to the end."""
+        return self.journal(file_date, "runs")
+
     def layout(self) -> str:
         return f"{self.root}/_layout/race_range_width"
 
@@ -144,25 +149,30 @@ def ingest_delivery(spark: SparkSession, wh: Warehouse, source, file_date: str,
     """Load the feeds of one delivery in order; stop at the first failure.
 
     Returns one ``(feed, file_date, batch_rows, table_rows)`` tuple per feed
-    (the two counts are skipped, and NULL, with ``counts=False``). Feeds
-    already recorded as finished for this delivery are not loaded again.
+    (the two counts are skipped, and NULL, with ``counts=False``). Feeds that a
+    stopped run of this delivery finished are not loaded again. A feed without
+    rows in the delivery leaves its table alone.
     ``before_feed`` sees each batch before it is loaded (for validation); it
     reports and never filters, so failing rows are loaded too.
     """
     now = now or utc_now()
     report = []
+    runs = int(read_marker(spark, wh.runs(file_date)) or 0)
     for spec in feeds:
-        marker = wh.journal(file_date, spec.name)
+        marker = wh.journal(file_date, f"run-{runs}/{spec.name}")
         finished = read_marker(spark, marker)
         if finished is None:
             if before_feed is not None:
                 before_feed(spec, file_date, source.batch(spark, spec, file_date))
             batch = source.batch(spark, spec, file_date)
-            load_feed(spark, wh, spec, batch, file_date, data_source, now)
+            filled = not batch.isEmpty()
+            if filled:
+                load_feed(spark, wh, spec, batch, file_date, data_source, now)
             if counts:
                 # Raw rows, repeats included: a count over the delivery's pushed-down scan.
-                batch_rows = batch.count()
-                table_rows = batch_rows if spec.kind == "dimension" else read_processed(spark, wh, spec).count()
+                batch_rows = batch.count() if filled else 0
+                replaced = filled and spec.kind == "dimension"
+                table_rows = batch_rows if replaced else read_processed(spark, wh, spec).count()
             else:
                 batch_rows = table_rows = None
             entry = {"batch_rows": batch_rows, "table_rows": table_rows}
@@ -172,16 +182,22 @@ def ingest_delivery(spark: SparkSession, wh: Warehouse, source, file_date: str,
         report.append((spec.name, file_date, entry["batch_rows"], entry["table_rows"]))
         if after_feed is not None:
             after_feed(spec, file_date)
+    write_marker(spark, wh.runs(file_date), str(runs + 1))
     return report
 
 
 def ingest_deliveries(spark: SparkSession, wh: Warehouse, source, dates: Sequence[str] | None = None,
                       data_source: str = DEFAULT_SOURCE, feeds: Sequence[FeedSpec] = FEEDS,
                       after_feed: Callable[[FeedSpec, str], None] | None = None,
-                      before_feed: Callable[[FeedSpec, str, DataFrame], None] | None = None) -> list[tuple]:
-    """Load every delivery in date order (each delivery is one run with its own instant)."""
-    dates = dates if dates is not None else source.deliveries(spark, feeds[0])
-    report = []
+                      before_feed: Callable[[FeedSpec, str, DataFrame], None] | None = None,
+                      report: list[tuple] | None = None) -> list[tuple]:
+    """Load every delivery in date order (each delivery is one run with its own instant).
+
+    Without ``dates``, every date on which any of the feeds has rows is loaded.
+    Finished deliveries are added to ``report`` as they go, so a caller keeps them after a stop.
+    """
+    dates = dates if dates is not None else delivery_dates(spark, source, feeds)
+    report = [] if report is None else report
     for file_date in sorted(dates):
         report.extend(ingest_delivery(spark, wh, source, file_date, data_source, None, feeds, after_feed,
                                       before_feed))
@@ -192,25 +208,9 @@ def report_frame(spark: SparkSession, report: list[tuple]) -> DataFrame:
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
-def table_is_loaded(spark: SparkSession, wh: Warehouse, spec: FeedSpec) -> bool:
-    return table_exists(spark, wh.processed(spec.name))
-
-
 def delivery_dates(spark: SparkSession, source, specs: Sequence[FeedSpec] = FEEDS) -> list[str]:
     """All delivery dates seen in any of the given feeds, oldest first."""
     dates: set[str] = set()
     for spec in specs:
         dates.update(source.deliveries(spark, spec))
     return sorted(dates)
-
-
-def batch_counts(spark: SparkSession, source: LandingSource, spec: FeedSpec) -> dict[str, int]:
-    """Raw rows per delivery of a feed, repeats included, in one aggregation."""
-    from paddock.sources.readers import read_landing
-
-    rows = read_landing(spark, spec, source.landing).groupBy("file_date").count().collect()
-    return {r.file_date: r["count"] for r in rows}
-
-
-def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])

@@ -23,7 +23,6 @@ from paddock.plans import (
     finish_model,
     networks,
     racing,
-    ratings,
     refresh,
     reports,
     venues,
@@ -208,7 +207,7 @@ def ingest_all(spark: SparkSession, landing: str) -> DataFrame:
     """Load all eight feeds of every delivery; per feed and delivery, rows read and rows stored."""
     wh = _warehouse(spark, "ingest-all")
     source = LandingSource(landing)
-    report = ingest_deliveries(spark, wh, source, delivery_dates(spark, source, [RESULTS]))
+    report = ingest_deliveries(spark, wh, source)
     return report_frame(spark, report)
 
 
@@ -220,12 +219,12 @@ def ingest_restart(spark: SparkSession, landing: str) -> DataFrame:
     """Stop the loads once partway through, restart, and report as ``ingest_all`` does.
 
     The stop comes right after the results load of the second delivery; the
-    restart resumes that delivery from its first feed (finished feeds are
-    skipped by their journal entries) and runs on to the end.
+    restart takes up that delivery again (its finished feeds are in the
+    journal and stay as they are) and runs on to the end.
     """
     wh = _warehouse(spark, "ingest-restart")
     source = LandingSource(landing)
-    dates = delivery_dates(spark, source, [RESULTS])
+    dates = delivery_dates(spark, source)
     stop_at = (RESULTS.name, dates[min(1, len(dates) - 1)])
     stopped = []
 
@@ -234,11 +233,12 @@ def ingest_restart(spark: SparkSession, landing: str) -> DataFrame:
             stopped.append(True)
             raise _Stop(f"stopped after {spec.name} of {file_date}")
 
+    report: list[tuple] = []
     try:
-        ingest_deliveries(spark, wh, source, dates, after_feed=stop_once)
+        ingest_deliveries(spark, wh, source, dates, after_feed=stop_once, report=report)
     except _Stop:
-        pass
-    return report_frame(spark, ingest_deliveries(spark, wh, source, dates))
+        ingest_deliveries(spark, wh, source, [d for d in dates if d >= stop_at[1]], report=report)
+    return report_frame(spark, report)
 
 
 def _reporting_feeds() -> list[FeedSpec]:
@@ -249,7 +249,7 @@ def race_results(spark: SparkSession, landing: str) -> DataFrame:
     """Ingest each delivery, then upsert its joined results into ``race_results``."""
     wh = _warehouse(spark, "race-results")
     source = LandingSource(landing)
-    for file_date in delivery_dates(spark, source, [RESULTS]):
+    for file_date in delivery_dates(spark, source):
         now = utc_now()
         ingest_delivery(spark, wh, source, file_date, now=now, feeds=_reporting_feeds(), counts=False)
         refresh.refresh_race_results(spark, wh, file_date, now)
@@ -259,7 +259,7 @@ def race_results(spark: SparkSession, landing: str) -> DataFrame:
 def _standings_incremental(spark: SparkSession, landing: str, table: str) -> DataFrame:
     wh = _warehouse(spark, table)
     source = LandingSource(landing)
-    for file_date in delivery_dates(spark, source, [RESULTS]):
+    for file_date in delivery_dates(spark, source):
         now = utc_now()
         ingest_delivery(spark, wh, source, file_date, now=now, feeds=_reporting_feeds(), counts=False)
         seasons = refresh.refresh_race_results(spark, wh, file_date, now)
@@ -282,7 +282,7 @@ def _calculated_run(spark: SparkSession, landing: str) -> tuple[Warehouse, list[
     source = LandingSource(landing)
     feeds = [CONSTRUCTORS, DRIVERS, RACES, RESULTS]
     log = []
-    for file_date in delivery_dates(spark, source, [RESULTS]):
+    for file_date in delivery_dates(spark, source):
         now = utc_now()
         ingest_delivery(spark, wh, source, file_date, now=now, feeds=feeds, counts=False)
         source_rows = refresh.refresh_calculated(spark, wh, file_date, now)
@@ -307,7 +307,7 @@ def refresh_delivery(spark: SparkSession, landing: str) -> DataFrame:
     wh = _warehouse(spark, "refresh")
     source = LandingSource(landing)
     sizes = []
-    for file_date in delivery_dates(spark, source, [RESULTS]):
+    for file_date in delivery_dates(spark, source):
         now = utc_now()
         report = ingest_delivery(spark, wh, source, file_date, now=now)
         sizes.extend((feed, file_date, table_rows) for feed, _, _, table_rows in report)
@@ -492,15 +492,10 @@ def feed_validation(spark: SparkSession, landing: str) -> DataFrame:
 
     wh = _warehouse(spark, "validated-ingest")
     source = LandingSource(landing)
-    ingest_deliveries(spark, wh, source, delivery_dates(spark, source, [RESULTS]), before_feed=validate)
+    ingest_deliveries(spark, wh, source, before_feed=validate)
     return spark.createDataFrame(found, VALIDATION_SCHEMA)
 
 
-def feed_validation_view(spark: SparkSession, landing: str) -> DataFrame:
-    """The same counts over the landing zone in one plan, without loading anything."""
-    return audits.feed_validation([(spec, read_landing(spark, spec, landing)) for spec in FEEDS])
-
-
 def feed_profile(spark: SparkSession, landing: str, file_date: str | None = None) -> DataFrame:
     """Statistics of every numeric column of one results delivery (the cutover by default)."""
     feed = read_landing(spark, RESULTS, landing)
@@ -531,7 +526,7 @@ def result_corrections(spark: SparkSession, landing: str) -> DataFrame:
 
 def late_results(spark: SparkSession, landing: str) -> DataFrame:
     """Result rows delivered after the delivery due to carry their race."""
-    dates = delivery_dates(spark, LandingSource(landing), [RESULTS])
+    dates = delivery_dates(spark, LandingSource(landing))
     return audits.late_results(read_landing(spark, RESULTS, landing), _processed(spark, landing, RACES), dates)
 
 
@@ -758,11 +753,6 @@ def teammate_components(spark: SparkSession, landing: str) -> DataFrame:
     return networks.teammate_components(spark, _processed(spark, landing, RESULTS))
 
 
-def driver_elo_ratings(spark: SparkSession, landing: str) -> DataFrame:
-    """Elo-style ratings of drivers, updated race by race from finishing order."""
-    return ratings.elo_ratings(spark, _processed(spark, landing, RESULTS), _processed(spark, landing, RACES))
-
-
 def top_ten_finish_model(spark: SparkSession, landing: str) -> DataFrame:
     """Held-out predictions of top-ten finishes from grid slot, qualifying and past form."""
     return finish_model.top_ten_predictions(_processed(spark, landing, RESULTS), _processed(spark, landing, RACES),

@@ -122,28 +122,3 @@ def calculated_rows(results: DataFrame, drivers: DataFrame, constructors: DataFr
 def affected_years(race_results: DataFrame, file_date: str) -> DataFrame:
     """Distinct seasons holding a row of the given delivery."""
     return race_results.filter(F.col("file_date") == F.lit(file_date)).select("race_year").distinct()
-
-
-def affected_rows(race_results: DataFrame, file_date: str) -> DataFrame:
-    """All rows of every season the delivery touches (a semi join on the season)."""
-    return race_results.join(affected_years(race_results, file_date), ["race_year"], "left_semi")
-
-
-# The delivery's scored finishes as parameterized SQL: the delivery date is a
-# named parameter and the tables are DataFrames passed to the statement.
-SCORED_FINISHES_SQL = """
-SELECT ra.race_year, co.name AS team_name, dr.nationality, r.driver_id, dr.name AS driver_name, r.race_id,
-       r.position, CAST(r.points AS INT) AS points, CAST(11 - r.position AS INT) AS calculated_points
-FROM {results} r
-JOIN {drivers} dr ON r.driver_id = dr.driver_id
-JOIN {constructors} co ON r.constructor_id = co.constructor_id
-JOIN {races} ra ON r.race_id = ra.race_id
-WHERE r.file_date = :file_date AND r.position <= 10
-"""
-
-
-def scored_finishes_sql(spark, results: DataFrame, drivers: DataFrame, constructors: DataFrame, races: DataFrame,
-                        file_date: str) -> DataFrame:
-    """``calculated_rows`` for one delivery, written as a parameterized Spark SQL statement."""
-    return spark.sql(SCORED_FINISHES_SQL, args={"file_date": file_date}, results=results, drivers=drivers,
-                     constructors=constructors, races=races)

@@ -13,30 +13,16 @@ def rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def test_appends_with_duplicates_and_deletes(spark):
-    # Made-up driver rows for the test: inserts, a delete, one-at-a-time inserts, then all twenty again.
-    def people(ids):
-        return [(i, f"name{i}") for i in ids]
-
-    state = []
-    versions = []
-    steps = [("insert", [1, 5]), ("insert", [2, 3, 4]), ("delete", [3])]
-    steps += [("insert", [i]) for i in range(3, 20)]
-    steps += [("insert", list(range(1, 21)))]
-    hist = empty_history(spark.createDataFrame([], SCHEMA).schema, spark)
-    for v, (kind, ids) in enumerate(steps, start=1):
-        if kind == "insert":
-            state = state + people(ids)
-        else:
-            state = [r for r in state if r[0] not in ids]
-        hist = record_version(hist, spark.createDataFrame(state, SCHEMA), v).checkpoint()
-        versions.append(list(state))
-    assert [len(s) for s in versions][:3] == [2, 5, 4]
-    assert len(versions[-2]) == 21 and len(versions[-1]) == 41
-    for v, expected in enumerate(versions, start=1):
-        got = as_of_version(hist, v).select("driver_id", "forename")
-        assert rows(got) == Counter(expected), v
-    assert hist.filter(F.col("valid_to").isNull()).count() == 41
+def test_every_version_reads_back_with_its_duplicates(spark):
+    # Made-up pit crew rows for the test: copies, a row that leaves and returns, an empty version and an unchanged one.
+    versions = [["jack", "jack", "gun"], ["jack", "gun", "fuel"], [], ["jack", "jack", "jack"], ["jack", "jack", "jack"], ["gun"]]
+    states = [[(len(name), name) for name in names] for names in versions]
+    history = empty_history(spark.createDataFrame([], SCHEMA).schema, spark)
+    for version, state in enumerate(states, start=1):
+        history = record_version(history, spark.createDataFrame(state, SCHEMA), version).checkpoint()
+    for version, state in enumerate(states, start=1):
+        assert rows(as_of_version(history, version).select("driver_id", "forename")) == Counter(state), version
+    assert history.filter(F.col("valid_to").isNull()).count() == 1
 
 
 def test_reads_before_the_retention_cutoff_fail(spark, data_dir):

@@ -1,4 +1,4 @@
-"""SQL forms and relational helpers agree with the DataFrame forms."""
+"""Relational helpers: comparing seasons and picking the first rows."""
 
 import os
 
@@ -6,10 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators.ranking import top_k
-from paddock.plans import analysis, jobs, reports
-from paddock.sources.feeds import CONSTRUCTORS, DRIVERS, RACES, RESULTS
-from paddock.plans.replay import dimension_state, fact_state
-from tests.compare import rows_of
+from paddock.plans import analysis, jobs
 
 
 @pytest.fixture(scope="module")
@@ -17,22 +14,6 @@ def landing(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
 
-def test_lateral_alias_sql_matches_dataframe(spark, landing):
-    calc = jobs.calculated_view(spark, landing)
-    for entity, n in (("driver_name", 51), ("team_name", 50)):
-        assert rows_of(analysis.dominance_sql(spark, calc, entity, n)) == rows_of(
-            analysis.dominance(calc, entity, n, "points_per_race"))
-
-
-def test_parameterized_sql_matches_dataframe(spark, landing):
-    results = fact_state(spark, landing, RESULTS)
-    dims = [dimension_state(spark, landing, s) for s in (DRIVERS, CONSTRUCTORS, RACES)]
-    day = results.agg(F.max("file_date")).first()[0]
-    via_sql = reports.scored_finishes_sql(spark, results, *dims, day)
-    via_df = reports.calculated_rows(results.filter(F.col("file_date") == day), *dims).drop("file_date")
-    assert rows_of(via_sql) == rows_of(via_df)
-
-
 def test_season_comparison_join_kinds(spark, landing):
     standings = jobs.driver_standings(spark, landing)
     full = analysis.season_comparison(standings, 2016, 2019)
