@@ -6,8 +6,8 @@ It takes the top pair, joins it, and adds the pairs that the new symbol forms
 with its neighbours, until no pair is left. Characters without a piece become
 byte pieces.
 
-No piece of such a vocabulary holds a space after another character, so the
-stretches that begin at a space are encoded on their own. Each distinct stretch
+No piece of such a vocabulary holds a space after another character, or a line
+break, so the stretches that begin at one are encoded on their own. Each distinct stretch
 is encoded once per worker (the memory of them is bounded) and compared with the
 sentencepiece library as it is first met. Decoding is the library's own.
 """
@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from paddock.llm.common import Memory, int_lists, text_slices
 
 SPACE = "▁"
-STRETCHES = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
+STRETCHES = re.compile(f"\n[^{SPACE}\n]*|{SPACE}+[^{SPACE}\n]*")
 #: Distinct stretches that a worker remembers, twice over.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 
 
 class PieceEncoder:
@@ -71,34 +71,46 @@ class PieceEncoder:
                 heappush(agenda, (-scores[pair], before[i], pair))
         return [s for s in symbols if s]
 
-    def encode_stretch(self, text: str) -> list[int]:
+    def encode_stretch(self, key: str) -> list[int]:
         out: list[int] = []
-        for symbol in self.merge(text):
+        for symbol in self.merge(key if key[:1] == "\n" else SPACE + key):
             if symbol in self.ids:
                 out.append(self.ids[symbol])
             else:
                 out.extend(self.bytes[b] for b in symbol.encode())
         return out
 
-    def learn(self, stretches: list[str]) -> None:
-        """Encode new stretches and hold them against the library, whose ids stand where the two differ."""
-        # A line break is no part of any piece, so it shields the stretch from the leading space that the library adds.
-        checked = self.library.encode(["\n" + s.replace(SPACE, " ") for s in stretches], num_threads=1)
-        for stretch, expected in zip(stretches, checked):
-            ids = self.encode_stretch(stretch)
-            if ids != expected[2:]:
-                self.corrected.add(stretch)
-                ids = expected[2:]
-            self.memory.recent[stretch] = array("i", ids).tobytes()
+    def learn(self, keys: list[str]) -> None:
+        """Encode new stretches and hold them against the library, whose ids stand where the two differ.
+
+        The library puts a space before every text but an empty one. That space is what a
+        key leaves out; before a line break it is a piece too many.
+        """
+        checked = self.library.encode([k.replace(SPACE, " ") for k in keys], num_threads=1)
+        for key, expected in zip(keys, checked):
+            ids = self.encode_stretch(key)
+            if key and ids != (expected := expected[key[0] == "\n":]):
+                self.corrected.add(key)
+                ids = expected
+            self.memory.recent[key] = array("i", ids).tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, int]]:
         """For each text its ids as packed 32-bit integers, and how many stretches the library corrected."""
-        split = [STRETCHES.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        split = [keys_of(t) for t in texts]
         if new := self.memory.missing(set().union(*split)):
             self.learn(new)
         known, corrected = self.memory.recent, self.corrected
-        for stretches in split:
-            yield b"".join([known[s] for s in stretches]), sum(s in corrected for s in stretches) if corrected else 0
+        for keys in split:
+            yield b"".join(map(known.__getitem__, keys)), sum(k in corrected for k in keys) if corrected else 0
+
+
+def keys_of(text: str) -> list[str]:
+    """The stretches of a text, each without the one space that it begins with; those at a line break begin with the break."""
+    if not text:
+        return []
+    if text[0] == " " or "  " in text or SPACE in text:
+        return [s if s[0] == "\n" else s[1:] for s in STRETCHES.findall(SPACE + text.replace(" ", SPACE))]
+    return text.replace("\n", " \n").split(" ")
 
 
 @lru_cache(maxsize=1)
