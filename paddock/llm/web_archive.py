@@ -5,7 +5,7 @@ the others are ``revisit`` records that refer to it. Payloads travel as HTTP
 responses with chunked transfer framing, and a record longer than a segment is
 cut into ``continuation`` records. Spark's text writer stores the records: what
 it writes between rows is the blank lines that close a WARC record, so each
-output file is a valid archive on whatever store the path names.
+output file is a valid gzipped archive on whatever store the path names.
 
 Reading: continuation records are grouped by the record they continue, put in
 segment order and checked against the total length before the chunked framing is
@@ -14,6 +14,7 @@ taken off. Whole records take no part in that grouping.
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 
@@ -92,7 +93,8 @@ def write_archive(pages: DataFrame, path: str, id_column: str = "page_id", url_c
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["value"])
 
     records = rows.join(equal, "digest", "left").select("id", "url", "payload", "digest", "holder").mapInArrow(write, "value binary")
-    records.select(F.col("value").cast("string")).write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    records.select(F.col("value").cast("string")).write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE) \
+        .option("compression", "gzip").text(path)
 
 
 def parse(data: bytes) -> Iterator[tuple]:
@@ -128,7 +130,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for value in batch.column(0):
-                records = list(parse(value.as_py()))
+                data = value.as_py()
+                records = list(parse(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data))
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in records], k.type) for i, k in enumerate(kinds)],
                                                  names=[k.name for k in kinds])
 
