@@ -90,31 +90,31 @@ class WordEncoder:
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Encode words in one call, set apart by a character that gives one token of its own."""
-        if any(APART in w for w in words):
+        text = f" {APART} ".join(["", *words, ""])
+        if text.count(APART) != len(words) + 1:
             return [self.pack(w) for w in words]
-        packed = self.pack(f" {APART} ".join(["", *words, ""]))
+        packed = self.pack(text)
         cuts = (4 * np.flatnonzero(np.frombuffer(packed, np.uint32) == self.apart)).tolist()
         return [packed[a + 4:b] for a, b in zip(cuts, cuts[1:])]
 
     def pack(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+        """The ids of a text; the batch call doesn't track offsets, which nothing here reads."""
+        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32).tobytes()
 
     def learn(self, words: list[str]) -> None:
         """Encode new words; forms that differ in ASCII case, or in a comma or full stop after a letter or digit, are encoded once."""
-        known, cores = self.memory.recent, {}
-        for word in words:
-            core, mark = word, b""
-            if "<|" not in word:  # special tokens are matched as they are written
-                core = word.lower() if word.isascii() else word.encode().lower().decode()
-                if core[-1:] in self.marks and core[-2:-1].lower()[-1:].isalnum():
-                    core, mark = core[:-1], self.marks[core[-1]]
-            cores.setdefault(core, []).append((word, mark))
-        new = [core for core in cores if core not in known]
+        known, marked = self.memory.recent, {}
+        cores = "\n".join(words).encode().lower().decode().split("\n")  # words hold no line ends
+        for i, core in enumerate(cores):
+            if "<|" in core:  # special tokens are matched as they are written
+                cores[i] = words[i]
+            elif core[-1:] in self.marks and core[-2:-1].lower()[-1:].isalnum():
+                cores[i], marked[words[i]] = core[:-1], self.marks[core[-1]]
+        new = list(set(cores).difference(known))
         known.update(zip(new, self.encode_words(new)))
-        for core, forms in cores.items():
-            for word, mark in forms:
-                known[word] = known[core] + mark
-
+        known.update(zip(words, map(known.__getitem__, cores)))
+        for word, mark in marked.items():
+            known[word] += mark
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The packed ids of each text; words that are new are encoded together first."""
