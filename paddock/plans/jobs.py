@@ -360,13 +360,13 @@ def laps_led(spark: SparkSession, landing: str) -> DataFrame:
 
 def pit_stop_summary(spark: SparkSession, landing: str) -> DataFrame:
     """Per race and driver: stops, total and longest stop time."""
-    return racing.pit_stop_summary(_processed(spark, landing, PIT_STOPS))
+    return racing.pit_stop_summary(fact_state(spark, landing, PIT_STOPS, columns=["duration", "milliseconds"]))
 
 
 def pit_stop_team_ranking(spark: SparkSession, landing: str) -> DataFrame:
     """Teams ranked within each season by median pit stop time."""
-    return racing.pit_stop_team_ranking(_processed(spark, landing, PIT_STOPS), _processed(spark, landing, RESULTS),
-                                        _processed(spark, landing, RACES))
+    return racing.pit_stop_team_ranking(fact_state(spark, landing, PIT_STOPS, columns=["milliseconds"]),
+                                        *_results_and_races(spark, landing, "result_id", "constructor_id"))
 
 
 def qualifying_best_times(spark: SparkSession, landing: str) -> DataFrame:
@@ -374,43 +374,48 @@ def qualifying_best_times(spark: SparkSession, landing: str) -> DataFrame:
     return racing.qualifying_best_times(_processed(spark, landing, QUALIFYING))
 
 
-def _results_and_races(spark: SparkSession, landing: str) -> tuple[DataFrame, DataFrame]:
-    return _processed(spark, landing, RESULTS), _processed(spark, landing, RACES)
+def _results(spark: SparkSession, landing: str, *columns: str) -> DataFrame:
+    """Processed results with their race and driver and only the other columns a report needs."""
+    return fact_state(spark, landing, RESULTS, columns=["driver_id", *columns])
+
+
+def _results_and_races(spark: SparkSession, landing: str, *columns: str) -> tuple[DataFrame, DataFrame]:
+    return _results(spark, landing, *columns), _processed(spark, landing, RACES)
 
 
 def driver_career_summary(spark: SparkSession, landing: str) -> DataFrame:
     """Career totals per driver."""
-    return racing.driver_career_summary(*_results_and_races(spark, landing))
+    return racing.driver_career_summary(*_results_and_races(spark, landing, "position", "points"))
 
 
 def constructor_reliability(spark: SparkSession, landing: str) -> DataFrame:
     """Per season and team: entries, finishes and the share that did not finish."""
-    return racing.constructor_reliability(*_results_and_races(spark, landing))
+    return racing.constructor_reliability(*_results_and_races(spark, landing, "constructor_id", "position"))
 
 
 def grid_vs_finish(spark: SparkSession, landing: str) -> DataFrame:
     """Places gained from grid to finish per driver and season."""
-    return racing.grid_vs_finish(*_results_and_races(spark, landing))
+    return racing.grid_vs_finish(*_results_and_races(spark, landing, "grid", "position"))
 
 
 def pole_conversion(spark: SparkSession, landing: str) -> DataFrame:
     """Per season, races won from the first grid slot."""
-    return racing.pole_conversion(*_results_and_races(spark, landing))
+    return racing.pole_conversion(*_results_and_races(spark, landing, "grid", "position"))
 
 
 def teammate_head_to_head(spark: SparkSession, landing: str) -> DataFrame:
     """Per season and team, head-to-head finishes of each pair of team-mates."""
-    return racing.teammate_head_to_head(*_results_and_races(spark, landing))
+    return racing.teammate_head_to_head(*_results_and_races(spark, landing, "constructor_id", "position"))
 
 
 def championship_progression(spark: SparkSession, landing: str) -> DataFrame:
     """Running points of each driver through each season."""
-    return racing.championship_progression(*_results_and_races(spark, landing))
+    return racing.championship_progression(*_results_and_races(spark, landing, "points"))
 
 
 def race_winning_margins(spark: SparkSession, landing: str) -> DataFrame:
     """Per race, the winner and the gap to second place."""
-    return racing.race_winning_margins(*_results_and_races(spark, landing))
+    return racing.race_winning_margins(*_results_and_races(spark, landing, "result_id", "position", "milliseconds"))
 
 
 def _venues(spark: SparkSession, landing: str) -> tuple[DataFrame, DataFrame]:
@@ -505,17 +510,17 @@ def feed_profile(spark: SparkSession, landing: str, file_date: str | None = None
 
 def duplicate_result_keys(spark: SparkSession, landing: str) -> DataFrame:
     """Races where a driver holds more than one processed result row."""
-    return audits.duplicate_result_keys(_processed(spark, landing, RESULTS))
+    return audits.duplicate_result_keys(_results(spark, landing, "result_id", "file_date"))
 
 
 def rows_per_race(spark: SparkSession, landing: str) -> DataFrame:
     """Processed result rows and drivers per race, highest first."""
-    return audits.rows_per_race(_processed(spark, landing, RESULTS))
+    return audits.rows_per_race(_results(spark, landing))
 
 
 def orphan_results(spark: SparkSession, landing: str) -> DataFrame:
     """Processed results whose race, driver or team is unknown."""
-    return audits.orphan_results(_processed(spark, landing, RESULTS), _processed(spark, landing, RACES),
+    return audits.orphan_results(*_results_and_races(spark, landing, "result_id", "constructor_id"),
                                  _processed(spark, landing, DRIVERS), _processed(spark, landing, CONSTRUCTORS))
 
 
@@ -652,8 +657,7 @@ def driver_update_log(spark: SparkSession, landing: str) -> DataFrame:
 
 def affected_seasons(spark: SparkSession, landing: str) -> DataFrame:
     """Per delivery: the seasons it touches and their race_results row counts right after it."""
-    dates = delivery_dates(spark, LandingSource(landing), [RESULTS])
-    return affected_seasons_state(spark, landing, dates)
+    return affected_seasons_state(spark, landing)
 
 
 RELOAD_COLUMNS = ["result_id", "race_id", "driver_id", "constructor_id", "position", "points", "file_date"]
@@ -750,10 +754,10 @@ def distinct_drivers_approx(spark: SparkSession, landing: str) -> DataFrame:
 
 def teammate_components(spark: SparkSession, landing: str) -> DataFrame:
     """Connected networks of team-mates across all seasons."""
-    return networks.teammate_components(spark, _processed(spark, landing, RESULTS))
+    return networks.teammate_components(spark, _results(spark, landing, "constructor_id"))
 
 
 def top_ten_finish_model(spark: SparkSession, landing: str) -> DataFrame:
     """Held-out predictions of top-ten finishes from grid slot, qualifying and past form."""
-    return finish_model.top_ten_predictions(_processed(spark, landing, RESULTS), _processed(spark, landing, RACES),
+    return finish_model.top_ten_predictions(*_results_and_races(spark, landing, "result_id", "grid", "position"),
                                             _processed(spark, landing, QUALIFYING))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.expressions import utc_now
@@ -111,7 +111,7 @@ def fact_state(spark: SparkSession, landing: str, spec: FeedSpec, data_source: s
     hot, such as race and driver).
     """
     if spec is RESULTS:
-        batches = results_batches(spark, landing)
+        batches = results_batches(spark, landing, columns)
     else:
         batches = spec.conform(read_landing(spark, spec, landing))
     keyed = batches.withColumn("__delivery", delivery_order())
@@ -184,12 +184,14 @@ def calculated_state(spark: SparkSession, landing: str, now: datetime | None = N
     )
 
 
-def affected_seasons_state(spark: SparkSession, landing: str, dates: list[str]) -> DataFrame:
+def affected_seasons_state(spark: SparkSession, landing: str) -> DataFrame:
     """Per delivery, the seasons it touches and how many race_results rows each holds right after it.
 
-    The state after delivery ``D`` is the latest row per (race, driver) among
-    deliveries up to ``D``; one plan unions that for each delivery date (a
-    handful), all over the same joined input.
+    A (race, driver) adds a row to its season with the first delivery that
+    carries it, and moves the row if a later delivery puts the race in another
+    season. The season's size is the running total of those changes, over one
+    row per season and delivery, so the input is read once however many
+    deliveries there are.
     """
     from paddock.plans.reports import race_results_rows
 
@@ -201,16 +203,16 @@ def affected_seasons_state(spark: SparkSession, landing: str, dates: list[str])
         dimension_by_delivery(spark, landing, CONSTRUCTORS),
         utc_now(),
         by_delivery=True,
-    ).select("race_id", "driver_id", "race_year", "file_date")
-    parts = []
-    for d in dates:
-        state = last_per_key(joined.filter(F.col("file_date") <= F.lit(d)), ["race_id", "driver_id"], "file_date")
-        seasons = state.groupBy("race_year").agg(
-            F.count(F.lit(1)).alias("season_rows"),
-            F.max(F.col("file_date") == F.lit(d)).alias("touched"))
-        parts.append(seasons.filter(F.col("touched")).select(
-            F.lit(d).alias("file_date"), "race_year", "season_rows"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    )
+    carried = joined.groupBy("race_id", "driver_id", "file_date").agg(F.max("race_year").alias("race_year"))
+    earlier = Window.partitionBy("race_id", "driver_id").orderBy("file_date")
+    carried = carried.withColumn("before", F.lag(F.struct("race_year")).over(earlier))
+    stays = F.col("before").isNotNull() & F.col("before.race_year").eqNullSafe(F.col("race_year"))
+    arrival = F.struct("race_year", F.when(stays, 0).otherwise(1).alias("change"), F.lit(True).alias("touched"))
+    departure = F.struct(F.col("before.race_year").alias("race_year"), F.lit(-1).alias("change"), F.lit(False).alias("touched"))
+    moves = F.when(stays | F.col("before").isNull(), F.array(arrival)).otherwise(F.array(arrival, departure))
+    changes = carried.select("file_date", F.inline(moves)).groupBy("file_date", "race_year").agg(
+        F.sum("change").alias("change"), F.max("touched").alias("touched"))
+    so_far = Window.partitionBy("race_year").orderBy("file_date")
+    return changes.withColumn("season_rows", F.sum("change").over(so_far)).filter("touched").select(
+        "file_date", "race_year", "season_rows")

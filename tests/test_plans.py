@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from paddock.plans import jobs
@@ -29,6 +30,25 @@ def test_lap_statistics_read_only_needed_columns_with_one_shuffle(spark, data_di
     assert "SortAggregate" not in plan
 
 
+@pytest.mark.parametrize("report, needed", [
+    (jobs.grid_vs_finish, {"grid", "position"}),
+    (jobs.pole_conversion, {"grid", "position"}),
+    (jobs.driver_career_summary, {"position", "points"}),
+])
+def test_reports_read_only_the_results_columns_they_need(spark, data_dir, report, needed):
+    plan = plan_text(report(spark, os.path.join(data_dir, "sf0.001")))
+    scan = next(line for line in plan.splitlines() if "ReadSchema" in line and "resultId" in line)
+    read = {field.split(":")[0] for field in scan.split("ReadSchema: struct<")[1].split(">")[0].split(",")}
+    assert read == {"resultId", "raceId", "driverId", "file_date", *needed}
+    # Only the latest delivery date, an aggregate without keys, may be sort-based; rows are never picked by sorting.
+    assert plan.count("SortAggregate") == plan.count("SortAggregate(key=[]")
+
+
+def test_seasons_of_deliveries_are_counted_in_one_pass(spark, data_dir):
+    plan = plan_text(jobs.affected_seasons(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.count("FileScan") == 5  # results and four dimensions, however many deliveries there are
+
+
 def test_upsert_leaves_untouched_partitions_alone(spark, data_dir):
     landing = os.path.join(data_dir, "sf0.01")
     wh = Warehouse(tempfile.mkdtemp(prefix="untouched-"))
