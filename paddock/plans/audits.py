@@ -83,11 +83,11 @@ def result_corrections(results_feed: DataFrame) -> DataFrame:
 def late_results(results_feed: DataFrame, races: DataFrame, deliveries: Sequence[str]) -> DataFrame:
     """Result rows that arrived after the delivery due to carry their race.
 
-    A race is due in the earliest delivery dated on or after its start date.
+    A race is due in the earliest delivery dated on or after its start date (UTC).
     The delivery dates are a handful of values, inlined as an array literal.
     """
     dates = F.array(*[F.lit(d) for d in sorted(deliveries)])
-    start = F.date_format(F.col("race_timestamp"), "yyyy-MM-dd")
+    start = F.date_format(F.to_utc_timestamp("race_timestamp", F.current_timezone()), "yyyy-MM-dd")
     due = F.when(start.isNotNull(), F.array_min(F.filter(dates, lambda d: d >= start)))
     race_due = races.select("race_id", "race_year", due.alias("due_date")).filter(F.col("due_date").isNotNull())
     counts = results_feed.groupBy("file_date", F.col("raceId").alias("race_id")).agg(

@@ -2,8 +2,8 @@
 
 Jobs that write tables put them under the folder the cluster names in
 ``spark.checkpoint.dir`` (a shared file system such as HDFS or an object store),
-so that a lost executor or a restarted application finds them again. Only
-where that setting is unset (a laptop, a unit test) is a private folder made.
+so that a lost executor or a restarted application finds them again. On a
+single machine a private folder is made where that setting is unset.
 """
 
 from __future__ import annotations
@@ -34,14 +34,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir``; when it is unset, makes a private folder and
-    registers it, which is only meant for single-machine runs and tests.
+    Reads ``spark.checkpoint.dir``; when it is unset, a single-machine session
+    gets a private folder. A cluster session raises an error instead, because
+    its executors would each write to a disk of their own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         current = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = current.get() if current.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="paddock-")
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(root)

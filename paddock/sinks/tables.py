@@ -42,11 +42,15 @@ def write_path(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode:
     """Write a DataFrame as Parquet, one folder per partition value if asked.
 
     Rows are clustered by the partition columns first so that each task
-    writes few files per partition; ``clustered=True`` says the input is
-    already laid out that way (a staged copy), which saves the shuffle.
+    writes few files per partition, and a partition too large for one task is
+    split among several; ``clustered=True`` says the input is already laid out
+    that way (a staged copy), which saves the shuffle.
     """
-    writer_df = df.repartition(*partition_by) if partition_by and not clustered else df
-    writer = writer_df.write.mode(mode)
+    if partition_by and not clustered:
+        # Splitting needs adaptive execution, which Spark turns off inside a stream's micro-batches.
+        adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        df = df.hint("rebalance", *partition_by) if adaptive else df.repartition(*partition_by)
+    writer = df.write.mode(mode)
     if partition_by:
         # Stated on every write, so a session-wide setting cannot turn a whole
         # rewrite into a partial one (or the reverse).

@@ -12,8 +12,10 @@ from the checkpoint neither loses nor repeats a delivery.
   delivery per result). Because every rule is local to a race, recomputing a
   range from its inbox gives the same table however deliveries are split into
   micro-batches.
-* Lap times and the driver master: a streaming aggregation keeps, per key,
-  the winning row in Spark's state store; each micro-batch's updated keys are
+* Lap times: each micro-batch is merged into the race ranges it touches, and
+  the row of the latest delivery stays.
+* The driver master: a streaming aggregation keeps each driver's winning
+  change in Spark's state store; each micro-batch's updated drivers are
   upserted into the table.
 * Live standings: after the results of a micro-batch land, the seasons it
   touches are recomputed from the stored results, which retracts the old
@@ -111,30 +113,31 @@ def results_stream_upsert(spark: SparkSession, landing: str) -> DataFrame:
     return sink.read()
 
 
-def lap_times_stream_dedup(spark: SparkSession, landing: str) -> DataFrame:
+def lap_times_stream_dedup(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """One row per race, driver and lap from the lap feed read as a stream with repeats and late laps.
 
-    The state store keeps, per key, the row of the latest delivery seen; each
-    micro-batch's changed keys are upserted into a table partitioned by race range.
+    The table itself, partitioned by race range, says which laps were seen: a
+    micro-batch is merged with the ranges it touches and the row of the latest
+    delivery stays, in whatever order they come. No state outlives a micro-batch.
     """
     root = run_folder(spark, "laps-stream")
     table = f"{root}/processed/lap_times"
-    laps = LAP_TIMES.conform(read_feed_stream(spark, landing, LAP_TIMES))
-    latest = laps.groupBy(*LAP_KEYS).agg(
-        F.max_by(F.struct("position", "time", "milliseconds", "file_date"), "file_date").alias("row"))
-    flat = latest.select(*LAP_KEYS, "row.position", "row.time", "row.milliseconds", "row.file_date")
+    columns = [*LAP_KEYS, "position", "time", "milliseconds", "file_date", PARTITION_COLUMN]
 
-    def upsert_changed(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.withColumn(PARTITION_COLUMN, race_range("race_id"))
+    def upsert_latest(batch: DataFrame, batch_id: int) -> None:
+        laps = LAP_TIMES.conform(batch).withColumn(PARTITION_COLUMN, race_range("race_id")).select(*columns)
+        laps = last_per_key(laps, [*LAP_KEYS, PARTITION_COLUMN], "file_date").persist()
+        ranges = [(r[0],) for r in laps.select(PARTITION_COLUMN).distinct().collect()]
         if not table_exists(spark, table):
-            write_path(changed, table, [PARTITION_COLUMN])
-            return
-        ranges = [(r[0],) for r in changed.select(PARTITION_COLUMN).distinct().collect()]
-        current = read_partitions(spark, table, [PARTITION_COLUMN], ranges, changed.schema)
-        merged = current.join(changed.select(*LAP_KEYS), LAP_KEYS, "left_anti").unionByName(changed)
-        staged_rewrite(spark, merged, table, f"{root}/_staging/lap_times/{batch_id}", [PARTITION_COLUMN])
-
-    _run(flat.writeStream.outputMode("update").foreachBatch(upsert_changed), f"{root}/_checkpoint")
+            write_path(laps, table, [PARTITION_COLUMN])
+        elif ranges:
+            seen = read_partitions(spark, table, [PARTITION_COLUMN], ranges, laps.schema)
+            merged = last_per_key(seen.unionByName(laps), [*LAP_KEYS, PARTITION_COLUMN], "file_date")
+            staged_rewrite(spark, merged, table, f"{root}/_staging/lap_times/{batch_id}", [PARTITION_COLUMN])
+        laps.unpersist()
+
+    laps_feed = read_feed_stream(spark, landing, LAP_TIMES, files_per_trigger=files_per_trigger)
+    _run(laps_feed.writeStream.foreachBatch(upsert_latest), f"{root}/_checkpoint")
     return read_back(spark, table).drop(PARTITION_COLUMN)
 
 
@@ -156,9 +159,11 @@ def driver_updates_stream(spark: SparkSession, landing: str) -> DataFrame:
                           (F.col("w.change_type") != F.lit("upsert")).alias("deleted"))
 
     def upsert_changed(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()  # used twice below; the stateful aggregation must run once
         current = read_back(spark, table, MASTER_SCHEMA)
         merged = current.join(changed.select("driver_id"), ["driver_id"], "left_anti").unionByName(changed)
         staged_rewrite(spark, merged, table, f"{root}/_staging/drivers_master/{batch_id}", whole=True)
+        changed.unpersist()
 
     _run(flat.writeStream.outputMode("update").foreachBatch(upsert_changed), f"{root}/_checkpoint")
     master = read_back(spark, table, MASTER_SCHEMA)

@@ -2,9 +2,12 @@
 
 import os
 import tempfile
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
+from paddock.session import checkpoint_root
 from paddock.sinks.tables import (
     append,
     attach_table,
@@ -107,3 +110,24 @@ def test_stop_between_stage_and_commit_is_repaired_by_rerun(spark):
     got = sorted(tuple(r) for r in read_back(spark, target).select("k", "v", "p").collect())
     assert got == [(1, "a2", 1), (2, "b", 2), (3, "c", 1)]
     assert not os.path.exists(staging)
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        rows = spark.range(0, 200_000, 1, 8).selectExpr("id", "uuid() AS text", "IF(id < 10, 2020, 2021) AS race_year")
+        write_path(rows, str(tmp_path / "t"), ["race_year"])
+    finally:
+        spark.conf.set(size, before)
+    assert len(list((tmp_path / "t" / "race_year=2021").glob("*.parquet"))) > 1
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 200_000
+
+
+def test_a_cluster_needs_a_shared_folder():
+    context = SimpleNamespace(master="spark://head:7077", _jsc=SimpleNamespace(
+        sc=lambda: SimpleNamespace(getCheckpointDir=lambda: SimpleNamespace(isDefined=lambda: False))))
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda name, default: default), sparkContext=context)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)

@@ -25,6 +25,18 @@ def test_lap_stream_equals_batch_load(spark, landing):
         jobs.ingest_lap_times(spark, landing), cols)
 
 
+def test_lap_stream_in_several_micro_batches(spark, landing, tmp_path):
+    from paddock.sources.feeds import LAP_TIMES
+    from paddock.sources.readers import read_landing
+    from paddock.streaming.loads import lap_times_stream_dedup
+
+    # Repeats and later deliveries of a lap fall into different files, in no order.
+    read_landing(spark, LAP_TIMES, landing).repartition(4).write.parquet(str(tmp_path / "lap_times.parquet"))
+    cols = ["race_id", "driver_id", "lap", "position", "time", "milliseconds", "file_date"]
+    assert rows_of(lap_times_stream_dedup(spark, str(tmp_path), files_per_trigger=1), cols) == rows_of(
+        jobs.ingest_lap_times(spark, landing), cols)
+
+
 def test_driver_stream_equals_merge(spark, landing):
     assert rows_of(jobs.driver_updates_stream(spark, landing)) == rows_of(jobs.driver_updates_merge(spark, landing))
 
