@@ -22,7 +22,9 @@ from paddock.plans import (
     driver_master,
     finish_model,
     networks,
+    race_reports,
     racing,
+    ratings,
     refresh,
     reports,
     venues,
@@ -418,6 +420,65 @@ def race_winning_margins(spark: SparkSession, landing: str) -> DataFrame:
     return racing.race_winning_margins(*_results_and_races(spark, landing, "result_id", "position", "milliseconds"))
 
 
+def constructor_points_share(spark: SparkSession, landing: str) -> DataFrame:
+    """Per season, each team's share of all points scored."""
+    return race_reports.constructor_points_share(*_results_and_races(spark, landing, "constructor_id", "points"))
+
+
+def _latest(df: DataFrame) -> DataFrame:
+    """The rows of a feed's last delivery."""
+    return df.filter(F.col("file_date") == df.select(F.max("file_date")).scalar())
+
+
+def dnf_reasons(spark: SparkSession, landing: str) -> DataFrame:
+    """Per season, retirements by cause."""
+    results, races = _results_and_races(spark, landing, "file_date", "position")
+    statuses = read_landing(spark, RESULTS, landing).select(
+        F.col("resultId").alias("result_id"), "file_date", F.col("statusId").alias("status_id")).distinct()
+    causes = _latest(read_table(spark, landing, "status")).select(F.col("statusId").alias("status_id"), "status")
+    return race_reports.retirement_causes(results, races, statuses, causes)
+
+
+def driver_first_win(spark: SparkSession, landing: str) -> DataFrame:
+    """Per driver, the race, season and age of the first win."""
+    results, races = _results_and_races(spark, landing, "position")
+    days = _latest(read_landing(spark, RACES, landing)).select(F.col("raceId").alias("race_id"), F.col("date").alias("race_day"))
+    return race_reports.driver_first_win(results, races, days, _processed(spark, landing, DRIVERS))
+
+
+def pit_lane_time_loss(spark: SparkSession, landing: str) -> DataFrame:
+    """Per race and team, time lost in the pit lane against the race's median stop."""
+    return race_reports.pit_lane_time_loss(fact_state(spark, landing, PIT_STOPS, columns=["milliseconds"]),
+                                           *_results_and_races(spark, landing, "constructor_id"))
+
+
+def qualifying_vs_race_pace(spark: SparkSession, landing: str) -> DataFrame:
+    """Per race and driver, one-lap speed in qualifying beside the best race lap."""
+    return race_reports.qualifying_vs_race_pace(qualifying_best_times(spark, landing), _laps(spark, landing, ["milliseconds"]))
+
+
+def race_summary(spark: SparkSession, landing: str) -> DataFrame:
+    """One line per race: winner, pole, fastest lap, finishers, lead changes and pit stops."""
+    return race_reports.race_summary(*_results_and_races(spark, landing, "position", "grid"), _processed(spark, landing, CIRCUITS),
+                                     _laps(spark, landing, ["position", "milliseconds"]), fact_state(spark, landing, PIT_STOPS, columns=[]))
+
+
+def stint_pace(spark: SparkSession, landing: str) -> DataFrame:
+    """Pace of every driver between pit stops, and how fast it fades."""
+    return race_reports.stint_pace(_laps(spark, landing, ["milliseconds"], ["race_id", "driver_id"]),
+                                   fact_state(spark, landing, PIT_STOPS, columns=["lap"]))
+
+
+def standings_identity_faults(spark: SparkSession, landing: str) -> DataFrame:
+    """Drivers whose season standings mix or split them, because standings go by name and nationality."""
+    return race_reports.standings_identity_faults(race_results_state(spark, landing))
+
+
+def driver_car_strength(spark: SparkSession, landing: str) -> DataFrame:
+    """Drivers rated by what they add to their cars."""
+    return ratings.driver_car_strength(spark, *_results_and_races(spark, landing, "constructor_id", "position"))
+
+
 def _venues(spark: SparkSession, landing: str) -> tuple[DataFrame, DataFrame]:
     return _processed(spark, landing, CIRCUITS), _processed(spark, landing, RACES)
 

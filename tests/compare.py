@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 FEED_TABLES = ["circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times", "qualifying",
-               "driver_updates"]
+               "driver_updates", "status"]
 
 
 def duck(landing: str):

@@ -4,6 +4,7 @@ import pytest
 
 from paddock.plans import driver_master_sql as dm
 from paddock.plans import jobs
+from paddock.plans import race_reports_sql as rr
 from paddock.plans import racing_sql as rs
 from tests.compare import assert_same, duck
 
@@ -40,6 +41,14 @@ CASES = [
     ("late_results", rs.LATE_RESULTS_SQL, None),
     ("feed_profile", rs.FEED_PROFILE_SQL, None),
     ("feed_validation", rs.FEED_VALIDATION_SQL, None),
+    ("constructor_points_share", rr.CONSTRUCTOR_POINTS_SHARE_SQL, None),
+    ("dnf_reasons", rr.DNF_REASONS_SQL, None),
+    ("driver_first_win", rr.DRIVER_FIRST_WIN_SQL, None),
+    ("pit_lane_time_loss", rr.PIT_LANE_TIME_LOSS_SQL, None),
+    ("qualifying_vs_race_pace", rr.QUALIFYING_VS_RACE_PACE_SQL, None),
+    ("race_summary", rr.RACE_SUMMARY_SQL, None),
+    ("stint_pace", rr.STINT_PACE_SQL, None),
+    ("standings_identity_faults", rr.STANDINGS_IDENTITY_FAULTS_SQL, None),
     ("driver_updates_merge", dm.DRIVER_UPDATES_MERGE_SQL, None),
     ("driver_updates_partial_merge", dm.DRIVER_UPDATES_PARTIAL_MERGE_SQL, None),
     ("driver_insert_missing", dm.DRIVER_INSERT_MISSING_SQL, None),
