@@ -57,6 +57,10 @@ class Warehouse:
         """Marker that holds how often the delivery has been loaded to the end."""
         return self.journal(file_date, "runs")
 
+    def reported(self, file_date: str) -> str:
+        """Marker of a delivery that the reports include."""
+        return self.journal(file_date, "reported")
+
     def layout(self) -> str:
         return f"{self.root}/_layout/race_range_width"
 
@@ -105,6 +109,16 @@ class RawSource:
         return [n for n in list_names(spark, self.root) if not n.startswith(("_", "."))]
 
 
+@dataclass(frozen=True)
+class FrameSource:
+    """A delivery held as DataFrames by feed name, for files that come outside the landing zone."""
+
+    frames: dict[str, DataFrame]
+
+    def batch(self, spark: SparkSession, spec: FeedSpec, file_date: str) -> DataFrame:
+        return self.frames[spec.name]
+
+
 _SCHEMAS: dict[str, StructType] = {}
 
 

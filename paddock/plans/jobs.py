@@ -9,6 +9,7 @@ what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,10 @@ from paddock.plans import (
     refresh,
     reports,
     venues,
+    warehouse,
 )
 from paddock.plans.ingestion import (
+    FrameSource,
     LandingSource,
     Warehouse,
     delivery_dates,
@@ -279,31 +282,41 @@ def constructor_standings_incremental(spark: SparkSession, landing: str) -> Data
     return _standings_incremental(spark, landing, "constructor_standings")
 
 
-def _calculated_run(spark: SparkSession, landing: str) -> tuple[Warehouse, list[tuple]]:
+def _calculated_run(spark: SparkSession, landing: str, feeds: tuple[FeedSpec, ...] = (CONSTRUCTORS, DRIVERS, RACES, RESULTS),
+                    after: Callable[[Warehouse, str, int], None] | None = None) -> Warehouse:
+    """Ingest each delivery and merge its scores; ``after`` is told the delivery and its number of scored rows."""
     wh = _warehouse(spark, "calculated")
     source = LandingSource(landing)
-    feeds = [CONSTRUCTORS, DRIVERS, RACES, RESULTS]
-    log = []
     for file_date in delivery_dates(spark, source):
         now = utc_now()
         ingest_delivery(spark, wh, source, file_date, now=now, feeds=feeds, counts=False)
         source_rows = refresh.refresh_calculated(spark, wh, file_date, now)
-        log.append((file_date, source_rows, refresh.read_calculated(spark, wh).count()))
-    return wh, log
+        if after is not None:
+            after(wh, file_date, source_rows)
+    return wh
 
 
 def calculated_race_results(spark: SparkSession, landing: str) -> DataFrame:
     """Top-ten finishes scored ``11 - position``, merged per delivery into one table."""
-    wh, _ = _calculated_run(spark, landing)
-    return refresh.read_calculated(spark, wh)
+    return refresh.read_calculated(spark, _calculated_run(spark, landing))
 
 
 def calculated_reconcile(spark: SparkSession, landing: str) -> DataFrame:
     """Per delivery: scored source rows beside the table's row count after the merge."""
-    _, log = _calculated_run(spark, landing)
+    log = []
+    _calculated_run(spark, landing, after=lambda wh, day, rows: log.append((day, rows, refresh.read_calculated(spark, wh).count())))
     return spark.createDataFrame(log, "file_date STRING, source_rows BIGINT, table_rows BIGINT")
 
 
+def full_rebuild_drift(spark: SparkSession, landing: str) -> DataFrame:
+    """Rebuild the reporting layer in one pass and list where scores differ from those kept delivery by delivery."""
+    wh = _calculated_run(spark, landing, tuple(_reporting_feeds()))
+    kept = f"{wh.root}/kept/calculated_race_results"
+    write_path(refresh.read_calculated(spark, wh), kept)
+    refresh.rebuild_reports(spark, wh, utc_now())
+    return refresh.rebuild_drift(read_back(spark, kept), refresh.read_calculated(spark, wh))
+
+
 def refresh_delivery(spark: SparkSession, landing: str) -> DataFrame:
     """Run every delivery end to end: ingestion, then all reporting tables; report table sizes."""
     wh = _warehouse(spark, "refresh")
@@ -313,16 +326,32 @@ def refresh_delivery(spark: SparkSession, landing: str) -> DataFrame:
         now = utc_now()
         report = ingest_delivery(spark, wh, source, file_date, now=now)
         sizes.extend((feed, file_date, table_rows) for feed, _, _, table_rows in report)
-        seasons = refresh.refresh_race_results(spark, wh, file_date, now)
+        refresh.refresh_reports(spark, wh, file_date, now)
         sizes.append(("race_results", file_date, refresh.read_race_results(spark, wh).count()))
+        sizes.append(("calculated_race_results", file_date, refresh.read_calculated(spark, wh).count()))
         for table in ("driver_standings", "constructor_standings"):
-            refresh.refresh_standings(spark, wh, file_date, table, seasons)
             sizes.append((table, file_date, refresh.read_standings(spark, wh, table).count()))
-        refresh.refresh_calculated(spark, wh, file_date, now)
-        sizes.append(("calculated_race_results", file_date, refresh.read_calculated(spark, wh).count()))
     return spark.createDataFrame(sizes, "table_name STRING, file_date STRING, table_rows BIGINT")
 
 
+def reload_corrected(spark: SparkSession, landing: str, file_date: str, corrected: DataFrame) -> DataFrame:
+    """Load all deliveries, then one of them again from a corrected results file, and return ``race_results``.
+
+    Corrected rows replace stored ones of the same result and race; the reports follow.
+    """
+    wh = _warehouse(spark, "redelivery")
+    warehouse.load_new(spark, LandingSource(landing), wh.root)
+    now = utc_now()
+    ingest_delivery(spark, wh, FrameSource({RESULTS.name: corrected}), file_date, now=now, feeds=[RESULTS], counts=False)
+    refresh.refresh_reports(spark, wh, file_date, now)
+    return refresh.read_race_results(spark, wh)
+
+
+def delivery_changes(spark: SparkSession, landing: str) -> DataFrame:
+    """What each delivery added, changed, removed and left alone in every stored table."""
+    return warehouse.delivery_changes(spark, LandingSource(landing), run_folder(spark, "changes"))
+
+
 # Processed tables as the loads leave them, for read-only reports ------------------------------------------------
 
 def _processed(spark: SparkSession, landing: str, spec: FeedSpec) -> DataFrame:

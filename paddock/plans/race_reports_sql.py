@@ -66,7 +66,9 @@ ranks AS (
             (SELECT 1 + count(*) FROM pace o WHERE o.race_id = p.race_id AND o.race_ms < p.race_ms) AS race_rank
   FROM pace p
 )
-SELECT *, race_ms - quali_ms AS gap_ms, quali_rank - race_rank AS places_gained FROM ranks
+SELECT race_id, driver_id, quali_ms, race_ms, race_ms - quali_ms AS gap_ms, quali_rank, race_rank,
+       quali_rank - race_rank AS places_gained
+FROM ranks
 """
 
 RACE_SUMMARY_SQL = f"""
