@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.expressions import round_half_up
-from paddock.operators.ranking import global_rank, rank_by
+from paddock.operators.ranking import rank_by
 
 DRIVER_ERAS = ((2011, 2020), (2001, 2010))
 TEAM_ERAS = ((2011, 2020), (2001, 2010), (1950, 2000))
@@ -64,11 +64,11 @@ def ranked(df: DataFrame, entity: str, min_races: int, rank_name: str) -> DataFr
     """Entities with at least ``min_races`` finishes, ranked by the unrounded mean.
 
     The rank counts surviving entities with a strictly higher mean, so means
-    equal only after rounding get different ranks. The entities are ranked
-    by a bucketed global rank (``operators.ranking.global_rank``), never in one task.
+    equal only after rounding get different ranks. Only the aggregated names are
+    ranked, one row for each.
     """
     figures = _figures(df, [entity]).filter(F.col("num_races") >= min_races)
-    ranked_df = global_rank(figures, rank_name, "mean_points", descending=True)
+    ranked_df = rank_by(figures, rank_name, [F.col("mean_points").desc_nulls_last()])
     return ranked_df.select(entity, "num_races", "total_points",
                             round_half_up(F.col("mean_points"), 2).alias("avg_points"), rank_name)
 
