@@ -57,13 +57,15 @@ def measured(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return docs.withColumn("measures", let(words_of(text), counts))
 
 
-#: Measures by name: counted part, whole, and how wide a gap in their distribution must be to part unusual texts from usual ones.
+#: Measures by name: counted part, whole, and how far above the median of its group a text may lie in any case.
 MEASURES = {
     "symbol_share": ("n_symbols", "word_chars", 0.05),
     "repeated_line_share": ("n_dup_lines", "n_lines", 0.4),
 }
-#: Quantiles among which the gap is looked for: the upper quarter, without the last hundredth.
-RANKS = [0.75 + 0.01 * i for i in range(25)]
+#: The usual spread of a group is the distance from its median to this quantile, which stays among usual texts while a third are junk.
+SPREAD_RANK = 0.65
+#: Spreads above the median at which a text is unusual: more than four standard deviations of a normal distribution.
+SPREADS = 12
 SKETCH_SIZE = 800
 #: A group with fewer documents takes the thresholds of its first key, or else of the whole corpus.
 LEAST_DOCUMENTS = 100
@@ -76,25 +78,18 @@ def shares() -> list[Column]:
             for name, (part, whole, _) in MEASURES.items()]
 
 
-def gap_threshold(sketch: Column, least: float) -> Column:
-    """Middle of the lowest gap between neighbouring upper quantiles; NULL if no gap counts.
+def upper_limit(sketch: Column, least: float) -> Column:
+    """Median plus a multiple of the usual spread, or plus ``least`` where the texts hardly differ.
 
-    A gap counts if it is at least ``least`` wide and wider than the distance
-    from the median to its lower edge, so that a long smooth tail isn't cut.
+    Only the middle of the distribution counts, so the limit is the same
+    whether unusual texts are very rare or a third of the group.
     """
-    median = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-    quantiles = F.kll_sketch_get_quantile_double(sketch, F.array(*[F.lit(r) for r in RANKS]))
-
-    def lowest(values: Column) -> Column:
-        gaps = F.transform(F.slice(values, 2, len(RANKS) - 1), lambda upper, i: F.struct(F.get(values, i).alias("lower"), upper.alias("upper")))
-        wide = F.filter(gaps, lambda g: (g.upper - g.lower >= least) & (g.upper - g.lower > g.lower - median))
-        return F.get(F.transform(wide, lambda g: (g.lower + g.upper) / 2), F.lit(0))
-
-    return let(quantiles, lowest)
+    middle = F.kll_sketch_get_quantile_double(sketch, F.array(F.lit(0.5), F.lit(SPREAD_RANK)))
+    return let(middle, lambda q: q[0] + F.greatest(F.lit(least), SPREADS * (q[1] - q[0])))
 
 
 def thresholds(measured_docs: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per combination of ``keys`` with the threshold of every measure (NULL: no limit).
+    """One row per combination of ``keys`` with the threshold of every measure.
 
     Sketches are built per group and merged upwards for small groups.
     """
@@ -108,7 +103,7 @@ def thresholds(measured_docs: DataFrame, keys: list[str]) -> DataFrame:
     pick = lambda m: F.when(F.col("n") >= LEAST_DOCUMENTS, F.col(m)).when(F.col("n_wide") >= LEAST_DOCUMENTS, F.col(f"{m}_wide")) \
         .otherwise(F.col(f"{m}_whole"))
     picked = joined.select(*keys, *[pick(m).alias(m) for m in MEASURES])
-    return picked.select(*keys, *[gap_threshold(F.col(m), least).alias(m) for m, (_, _, least) in MEASURES.items()])
+    return picked.select(*keys, *[upper_limit(F.col(m), least).alias(m) for m, (_, _, least) in MEASURES.items()])
 
 
 def base_failed() -> Column:

@@ -141,6 +141,16 @@ def test_thresholds_follow_the_group(spark):
     assert quality_rules.judged(measured.limit(0), ["lang", "source"]).count() == 0
 
 
+def test_junk_is_found_however_rare_or_common(spark):
+    # Invented sources: one text in a thousand is full of symbols in "rare", three in ten are in "common".
+    words = [f"w{i}" for i in range(60)]
+    text = lambda junk, i: ("$$$ " if junk else " ").join(words) + " |" * (i % 3)
+    rows = [(i, text(i % 1000 == 7, i), "en", "rare") for i in range(2000)] + [(2000 + i, text(i % 10 < 3, i), "en", "common") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    kept = {r.doc_id for r in quality_rules.judged(quality_rules.measured(docs), ["lang", "source"]).where("kept").collect()}
+    assert kept == {i for i, t, *_ in rows if "$" not in t}
+
+
 def test_matches_with_test_items(spark):
     # Invented items: one of twelve words, one of three, one without words.
     item = " ".join(f"i{k}" for k in range(12))
