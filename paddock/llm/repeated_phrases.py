@@ -14,6 +14,8 @@ meets only the phrases it can hold:
 3. A shard holds all contexts of its anchors. It confirms which windows recur,
    compiles the confirmed passages into an Aho-Corasick automaton over words
    and runs its contexts through it to locate every occurrence.
+   An anchor with more places than a shard takes isn't sharded: the windows of
+   its contexts are counted by their own hashes, so no task holds all of them.
 4. The located spans go back to their texts, and their words are cut out.
 
 Copies of a text are worked on once.
@@ -31,12 +33,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.common import materialize, text_slices
+from paddock.llm.common import BATCH_CHARS, materialize, text_slices
 
 ANCHOR_WORDS = 8
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-#: Contexts that share an automaton (those of one anchor stay together).
-SHARD_CONTEXTS = 5_000
+#: Words of the contexts that share an automaton (those of one anchor stay together). Twice as many distinct ones still have a character each.
+SHARD_WORDS = 350_000
+
+
+def shard_contexts(window: int) -> int:
+    """Contexts that fill a shard. All windows of a context hold its anchor, so it has less than two windows' words."""
+    return max(1, SHARD_WORDS // (2 * window))
 
 
 def anchors(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,6 +100,7 @@ def recurring_spans(contexts: list[tuple[str, int]], window: int) -> list[list[t
 
 def locate(contexts: DataFrame, window: int) -> DataFrame:
     """The recurring spans of distinct contexts; columns anchor, context, copies and context_id are expected."""
+    full = shard_contexts(window)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(shard: list[tuple]) -> pa.RecordBatch:
@@ -106,7 +114,7 @@ def locate(contexts: DataFrame, window: int) -> DataFrame:
         shard: list[tuple] = []
         for _, group in groupby(rows, itemgetter(0)):
             shard.extend(group)
-            if len(shard) >= SHARD_CONTEXTS:
+            if len(shard) >= full:
                 yield found(shard)
                 shard = []
         if shard:
@@ -116,6 +124,30 @@ def locate(contexts: DataFrame, window: int) -> DataFrame:
         .mapInArrow(search, "context_id string, starts array<int>, ends array<int>")
 
 
+def locate_by_windows(contexts: DataFrame, window: int) -> DataFrame:
+    """The same spans as from ``locate``, for anchors with any number of contexts: windows are counted across all tasks."""
+
+    def cut_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh3_128_digest
+
+        for part, texts in text_slices(batches, limit=BATCH_CHARS // window):
+            rows, starts, hashes = [], [], []
+            for i, text in enumerate(texts):
+                words = text.encode().split(b" ")
+                for start in range(len(words) - window + 1):
+                    rows.append(i)
+                    starts.append(start)
+                    hashes.append(xxh3_128_digest(b" ".join(words[start:start + window])))
+            rows = pa.array(rows, pa.int32())
+            yield pa.RecordBatch.from_arrays([part.column(0).take(rows), part.column(2).take(rows), pa.array(starts, pa.int32()),
+                                              pa.array(hashes, pa.binary())], names=["context_id", "copies", "start", "window"])
+
+    windows = contexts.select("context_id", "context", "copies").mapInArrow(cut_windows, "context_id string, copies bigint, start int, window binary")
+    recurring = windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window")
+    found = windows.join(recurring, "window").groupBy("context_id").agg(F.collect_list("start").alias("starts"))
+    return found.select("context_id", "starts", F.transform("starts", lambda s: s + window).alias("ends"))
+
+
 def remove_repeats(docs: DataFrame, window: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Cut recurring passages out of whole texts.
 
@@ -147,30 +179,33 @@ def remove_repeats(docs: DataFrame, window: int, id_column: str = "doc_id", text
     filed = filed.groupBy("text_key").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("anchors").alias("anchors"),
                                           F.any_value("firsts").alias("firsts"), F.any_value("lasts").alias("lasts"))
     filed = materialize(filed, "anchors")
-    recurring = filed.select("copies", F.explode("anchors").alias("anchor")).groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1")
+    recurring = filed.select("copies", F.explode("anchors").alias("anchor")).groupBy("anchor").agg(F.sum("copies").alias("n"), F.count("*").alias("places")).where("n > 1") \
+        .select("anchor", (F.col("places") > shard_contexts(window)).alias("crowded"))
     places = filed.select("text_key", "id", "copies", F.explode(F.arrays_zip("anchors", "firsts", "lasts")).alias("at"))
     places = places.select("text_key", "id", "copies", F.col("at.anchors").alias("anchor"), F.col("at.firsts").alias("first"),
                            F.col("at.lasts").alias("last"))
     stretches = places.join(recurring, "anchor").groupBy("text_key", "id", "copies") \
-        .agg(F.collect_list(F.struct("anchor", "first", "last")).alias("stretches"))
+        .agg(F.collect_list(F.struct("anchor", "first", "last", "crowded")).alias("stretches"))
 
     def cut_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.string())
+        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.string())
         for part, texts in text_slices(batches, column=0):
             out = []
             for text, key, copies, found in zip(texts, *(part.column(i).to_pylist() for i in (1, 2, 3))):
                 words = text.encode().split()
-                out.extend((key, copies, s["anchor"], s["first"], b" ".join(words[s["first"]:s["last"] + window]).decode()) for s in found)
+                out.extend((key, copies, s["anchor"], s["first"], s["crowded"], b" ".join(words[s["first"]:s["last"] + window]).decode())
+                           for s in found)
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], k) for i, k in enumerate(kinds)],
-                                             names=["text_key", "copies", "anchor", "first", "context"])
+                                             names=["text_key", "copies", "anchor", "first", "crowded", "context"])
 
     # One of the copies stands for all: the one with the smallest id.
     contexts = rows.withColumnRenamed("id", "own").join(stretches, "text_key").where("own <=> id") \
         .select("text", "text_key", "copies", "stretches") \
-        .mapInArrow(cut_contexts, "text_key string, copies bigint, anchor bigint, first int, context string")
+        .mapInArrow(cut_contexts, "text_key string, copies bigint, anchor bigint, first int, crowded boolean, context string")
     contexts = materialize(contexts.withColumn("context_id", F.md5("context")), "contexts")
-    distinct = contexts.groupBy("anchor", "context", "context_id").agg(F.sum("copies").alias("copies"))
-    spans = contexts.select("text_key", "first", "context_id").join(locate(distinct, window), "context_id")
+    distinct = lambda rows: rows.groupBy("anchor", "context", "context_id").agg(F.sum("copies").alias("copies"))
+    located = locate(distinct(contexts.where("NOT crowded")), window).unionByName(locate_by_windows(distinct(contexts.where("crowded")), window))
+    spans = contexts.select("text_key", "first", "context_id").join(located, "context_id")
     moved = F.transform(F.arrays_zip("starts", "ends"), lambda s: F.struct((s.starts + F.col("first")).alias("start"), (s.ends + F.col("first")).alias("end")))
     spans = spans.select("text_key", moved.alias("spans")).groupBy("text_key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 

@@ -187,3 +187,26 @@ def test_repeated_passages_match_brute_force(spark):
         gone = {k for j in range(len(w) - window + 1) if seen[tuple(w[j:j + window])] > 1 for k in range(j, j + window)}
         assert got[i] == (len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone))
     assert repeated_phrases.remove_repeats(docs.limit(0), window).count() == 0
+
+
+def test_a_phrase_in_most_texts_is_never_held_whole(spark, monkeypatch):
+    # One phrase stands in every text, mostly with other words around it; some of these recur too.
+    random.seed(11)
+    phrase, around = "the same eight words stand in every text".split(), lambda: [f"w{random.randint(0, 9**6)}" for _ in range(6)]
+    pairs = [(around(), around()) for _ in range(150)]
+    texts = [" ".join([*before, *phrase, *after]) for before, after in [*pairs, *((pairs[i][0], around()) for i in range(50))]]
+    window, words, search = 10, [t.split() for t in texts], repeated_phrases.recurring_spans
+
+    def limited(contexts, window):
+        if len(contexts) > 40:
+            raise MemoryError(f"{len(contexts)} contexts in one shard")
+        return search(contexts, window)
+
+    monkeypatch.setattr(repeated_phrases, "recurring_spans", limited)
+    monkeypatch.setattr(repeated_phrases, "SHARD_WORDS", 400)
+    seen = Counter(tuple(w[i:i + window]) for w in words for i in range(len(w) - window + 1))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.kept for r in repeated_phrases.remove_repeats(docs, window).collect()}
+    for i, w in enumerate(words):
+        gone = {k for j in range(len(w) - window + 1) if seen[tuple(w[j:j + window])] > 1 for k in range(j, j + window)}
+        assert got[i] == " ".join(x for k, x in enumerate(w) if k not in gone)
