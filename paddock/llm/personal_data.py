@@ -33,7 +33,12 @@ PATTERNS = {
 #: A character without which a pattern can't match.
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 OTHER = "number"
-NUMBER = r"\(?[0-9][0-9().-]*+(?:\x20[0-9().-]++)*+"
+#: A telephone or social security number whose marks tell where it ends, and a telephone number grouped by spaces only.
+MARKED = r"(?:(?:\([0-9]{3}\)|[0-9]{3})[\x20.-]?[0-9]{3}[.-][0-9]{4}|\([0-9]{3}\)\x20?[0-9]{3}\x20[0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4})(?![().-]*+[0-9])"
+SPACED = r"[0-9]{3}\x20[0-9]{3}\x20[0-9]{4}(?![().-]*+[0-9])"
+#: One of these, or else digits with single spaces and marks between them, up to the last digit before a marked number.
+NUMBER = (rf"{MARKED}|{SPACED}(?=\x20(?:{MARKED}|{SPACED}))"
+          rf"|(?:\((?=[0-9]++\)[\x20.-]?[0-9]))?[0-9](?:(?![().-]*+\x20{MARKED})(?:\x20?[().-])*+\x20?+[0-9])*+")
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
 PERSONAL_CUES = ["account", "call", "card", "cell", "contact", "fax", "iban", "mobile", "passport", "phone", "ssn", "tel", "telephone", "visa"]
@@ -48,17 +53,19 @@ def matches(text: Column, pattern: str, needs: str | None = None) -> Column:
     """Array of (start, end, match, before) for the leftmost non-overlapping matches, in code points.
 
     The text between matches gives their places; ``before`` is its last 40 characters.
+    Matches with only a space between them share what stands before the first.
     """
     none = F.array().cast("array<struct<start: int, end: int, match: string, before: string>>")
 
     def place(found: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), none.alias("out"))
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), none.alias("out"))
 
         def add(state: Column, x: Column) -> Column:
             at = state.at + F.length(x.gap)
             end = at + F.length(x.match)
-            span = F.struct(at.alias("start"), end.alias("end"), x.match.alias("match"), F.right(x.gap, F.lit(40)).alias("before"))
-            return F.struct(end.alias("at"), F.concat(state.out, F.array(span)).alias("out"))
+            before = F.when(x.gap == " ", state.before).otherwise(F.right(x.gap, F.lit(40))).alias("before")
+            span = F.struct(at.alias("start"), end.alias("end"), x.match.alias("match"), before)
+            return F.struct(end.alias("at"), before, F.concat(state.out, F.array(span)).alias("out"))
 
         pairs = let(F.split(text, pattern, -1), lambda between: F.transform(found, lambda m, i: F.struct(
             m.alias("match"), F.get(between, i).alias("gap"))))
@@ -110,7 +117,7 @@ def shape(x: Column) -> Column:
 def with_candidates(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Add ``base`` (kind, start, end: spans that passed their checks) and ``numbers``, what the classifier decides on.
 
-    A NULL text has none of either. ``numbers`` covers runs of 7 to 19 digits that no base span touches.
+    A NULL text has none of either. ``numbers`` covers numbers of 7 digits or more that no base span touches.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
 
@@ -119,7 +126,7 @@ def with_candidates(docs: DataFrame, text_column: str = "text") -> DataFrame:
         return F.transform(passed, lambda m: F.struct(F.lit(kind).alias("kind"), m.start.alias("start"), m.end.alias("end")))
 
     def others(found: Column, base: Column) -> Column:
-        usable = F.filter(found, lambda x: F.length(digits(x.match)).between(7, 19) & ~near_any(base, x.start, x.end, 0))
+        usable = F.filter(found, lambda x: (F.length(digits(x.match)) >= 7) & ~near_any(base, x.start, x.end, 0))
         return F.transform(usable, lambda x: F.struct(x.start.alias("start"), x.end.alias("end"),
                                                       votes(x, near_any(base, x.start, x.end, NEAR)).alias("votes"), shape(x).alias("shape")))
 

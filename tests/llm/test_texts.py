@@ -118,6 +118,19 @@ def test_labelers_and_classifier_find_national_numbers(spark):
     assert personal_data.fit(found.limit(0)).weights
 
 
+def test_numbers_in_a_row_and_before_a_full_stop(spark):
+    # Invented numbers.
+    usual = [f"phone 415-555-{i:04d} please" for i in range(50)] + [f"order 415555{i:04d} shipped" for i in range(50)]
+    want = {"ask 415-555-0100 415-555-0101 today": "ask <number> <number> today", "It is 415-555-0100.": "It is <number>.",
+            "ask (415-555-0100) or (415) 555-0101.": "ask (<number>) or <number>.", "ask 415 555 0100 415 555 0101.": "ask <number> <number>.",
+            "in 2019. 415-555-0100": "in 2019. <number>", "account 1234567890 1234567890.": "account <number>.", "phone 030 1234567.": "phone <number>.",
+            "order 4155550100 4155550101.": "order 4155550100 4155550101.", "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16": "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16"}
+    found = personal_data.with_candidates(spark.createDataFrame([(t,) for t in [*usual, *want]], "text string")).cache()
+    masked = found.select("text", personal_data.masked(F.col("text"), personal_data.spans(personal_data.fit(found))).alias("masked"))
+    assert {r.text: r.masked for r in masked.collect() if r.text in want} == want
+    found.unpersist()
+
+
 def test_measures_match_plain_counts(docs, texts):
     got = {r.doc_id: r.measures for r in quality_rules.measured(docs).collect()}
     for i, text in enumerate(texts):
