@@ -61,6 +61,7 @@ def measured(docs: DataFrame, text_column: str = "text") -> DataFrame:
 MEASURES = {
     "symbol_share": ("n_symbols", "word_chars", 0.05),
     "repeated_line_share": ("n_dup_lines", "n_lines", 0.4),
+    "word_length": ("word_chars", "n_words", 5.0),
 }
 #: The usual spread of a group is the distance from its median to this quantile, which stays among usual texts while a third are junk.
 SPREAD_RANK = 0.65

@@ -164,6 +164,21 @@ def test_junk_is_found_however_rare_or_common(spark):
     assert kept == {i for i, t, *_ in rows if "$" not in t}
 
 
+def test_each_measure_can_reject_a_text(spark):
+    # Invented texts: plain ones, and one each with many symbols, with a short line repeated between others, and with encoded data for words.
+    words = [f"w{i}" for i in range(60)]
+    odd = {"symbol_share": " | ".join(words), "repeated_line_share": "\nmore\n".join(" ".join(words[i:i + 5]) for i in range(0, 60, 5)),
+           "word_length": " ".join(w * 12 for w in words)}
+    docs = spark.createDataFrame([*((" ".join(words[i % 5:]), "en", "web") for i in range(200)), *((t, "en", "web") for t in odd.values())],
+                                 "text string, lang string, source string")
+    measured = quality_rules.measured(docs)
+    limits = quality_rules.thresholds(measured, ["lang", "source"]).first()
+    over = {r.text: {m for m in quality_rules.MEASURES if r[m] > limits[m]} for r in measured.select("text", *quality_rules.shares()).collect()}
+    assert {t: m for t, m in over.items() if m} == {t: {m} for m, t in odd.items()} and set(odd) == set(quality_rules.MEASURES)
+    dropped = quality_rules.judged(measured, ["lang", "source"]).where("NOT kept AND NOT base_failed").collect()
+    assert {r.text for r in dropped} == set(odd.values())
+
+
 def test_matches_with_test_items(spark):
     # Invented items: one of twelve words, one of three, one without words.
     item = " ".join(f"i{k}" for k in range(12))
