@@ -254,7 +254,7 @@ def race_results(spark: SparkSession, landing: str) -> DataFrame:
     """Ingest each delivery, then upsert its joined results into ``race_results``."""
     wh = _warehouse(spark, "race-results")
     source = LandingSource(landing)
-    for file_date in delivery_dates(spark, source):
+    for file_date in delivery_dates(spark, source, _reporting_feeds()):
         now = utc_now()
         ingest_delivery(spark, wh, source, file_date, now=now, feeds=_reporting_feeds(), counts=False)
         refresh.refresh_race_results(spark, wh, file_date, now)
@@ -264,7 +264,7 @@ def race_results(spark: SparkSession, landing: str) -> DataFrame:
 def _standings_incremental(spark: SparkSession, landing: str, table: str) -> DataFrame:
     wh = _warehouse(spark, table)
     source = LandingSource(landing)
-    for file_date in delivery_dates(spark, source):
+    for file_date in delivery_dates(spark, source, _reporting_feeds()):
         now = utc_now()
         ingest_delivery(spark, wh, source, file_date, now=now, feeds=_reporting_feeds(), counts=False)
         seasons = refresh.refresh_race_results(spark, wh, file_date, now)
@@ -287,7 +287,7 @@ def _calculated_run(spark: SparkSession, landing: str, feeds: tuple[FeedSpec, ..
     """Ingest each delivery and merge its scores; ``after`` is told the delivery and its number of scored rows."""
     wh = _warehouse(spark, "calculated")
     source = LandingSource(landing)
-    for file_date in delivery_dates(spark, source):
+    for file_date in delivery_dates(spark, source, feeds):
         now = utc_now()
         ingest_delivery(spark, wh, source, file_date, now=now, feeds=feeds, counts=False)
         source_rows = refresh.refresh_calculated(spark, wh, file_date, now)
@@ -621,7 +621,7 @@ def result_corrections(spark: SparkSession, landing: str) -> DataFrame:
 
 def late_results(spark: SparkSession, landing: str) -> DataFrame:
     """Result rows delivered after the delivery due to carry their race."""
-    dates = delivery_dates(spark, LandingSource(landing))
+    dates = delivery_dates(spark, LandingSource(landing), [RACES, RESULTS])
     return audits.late_results(read_landing(spark, RESULTS, landing), _processed(spark, landing, RACES), dates)
 
 
