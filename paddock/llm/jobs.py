@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of a corpus folder.
 
-Each job takes ``(spark, folder)`` and returns one row per document, page or
-conversation. Long results (ids, texts) are reduced to counts and digests that
+Each job takes ``(spark, folder)`` and returns one row per document, page,
+conversation or vector, or several where it ranks or projects. Long results (ids, texts) are reduced to counts and digests that
 two runs, or two systems, can be compared by.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import benchmark_overlap, chat_format, personal_data, piece_codec, quality_rules, repeated_phrases, simhash, token_store, web_archive, wordpiece_counts
+from paddock.llm import benchmark_overlap, chat_format, embedding_groups, lexical_search, personal_data, piece_codec, quality_rules, repeated_phrases, simhash, token_store, web_archive, whitening, wordpiece_counts
 from paddock.llm.common import materialize, read_table, tokenizer_file
 from paddock.session import run_folder
 
@@ -106,3 +106,18 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("found.base", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
     return found.select("doc_id", *[count(kind) for kind in personal_data.PATTERNS], digest(listed(F.col("found.base"))).alias("base_sha256"),
                         listed(personal_data.spans(personal_data.fit(found))).alias("spans"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the embeddings of each label that have a cosine of 0.93 or more."""
+    return embedding_groups.near_duplicates(read_table(spark, folder, "embeddings"), threshold=0.93)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by their words."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), top=50)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 16 main components, scaled to unit variance."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"), components=16).withColumn("deviation", F.col("deviation").try_cast("bigint"))
