@@ -123,34 +123,42 @@ def best_lists(pairs: DataFrame, keep: int) -> DataFrame:
     return lists.withColumn("n_new", F.aggregate("list", F.lit(0), lambda n, e: n + e.new))
 
 
+def whole_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple[int, int]]]]:
+    """Sorted batches cut so that rows with equal first two columns stay together, with the runs of such rows."""
+    held = None
+    for batch in batches:
+        held = pa.concat_batches([held, batch]) if held is not None else batch
+        found = runs(*(held.column(i).to_numpy() for i in (0, 1))) if held.num_rows else []
+        if len(found) > 1:
+            last = found.pop()[0]
+            yield held.slice(0, last), found
+            held = held.slice(last)
+    if held is not None and held.num_rows:
+        yield held, [(0, held.num_rows)]
+
+
 def next_pairs(nodes: DataFrame, lists: DataFrame, keep: int, turn: int) -> DataFrame:
     """Let the nodes that name the same neighbour meet there, and the neighbour with them.
 
     A neighbour that many name has several places, to which they are dealt anew in each round.
     """
     named = lists.select("node", F.explode("list").alias("e")).select("node", F.col("e.near").alias("place"), F.col("e.new").alias("new"))
-    crowded = named.groupBy("place").count().where(F.col("count") > MEETING).select("place", F.ceil(F.col("count") / MEETING).alias("parts"))
+    # Where no entry is new, all have met before, unless they were dealt to several places.
+    places = named.groupBy("place").agg(F.count("*").alias("visitors"), F.max("new").alias("new"))
+    places = places.where((F.col("new") > 0) | (F.col("visitors") > MEETING)).select("place", F.ceil(F.col("visitors") / MEETING).alias("parts"))
+    visits = named.select("node", "place").unionByName(nodes.select("node", F.col("node").alias("place"))).join(places, "place")
     # A list that isn't full yet takes every neighbour.
     least = F.when(F.size("list") < keep, F.lit(-2.0)).otherwise(F.element_at("list", -1)["similarity"])
-    held = lists.select("node", least.alias("least")).join(nodes.select("node", "vector"), "node")
-    visits = named.unionByName(nodes.select("node", F.col("node").alias("place"), F.lit(0).alias("new")))
-    member = F.struct("node", "least", "vector")
-    visits = visits.join(held, "node").join(crowded, "place", "left")
-    part = F.pmod(F.xxhash64("node", F.lit(turn)), F.coalesce("parts", F.lit(1)))
-    # Where no entry is new, all have met before, unless they were dealt to other parts.
-    places = visits.groupBy("place", part.alias("part")).agg(F.collect_list(member).alias("members"), F.max(F.when(F.col("parts").isNotNull(), 1).otherwise(F.col("new"))).alias("new"))
+    held = nodes.select("node", "vector").join(lists.select("node", least.alias("least")), "node")
+    part = F.pmod(F.xxhash64("node", F.lit(turn)), F.col("parts"))
+    members = visits.join(held, "node").select("place", part.alias("part"), "node", "least", "vector")
 
     def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            members, found = batch.column(0), []
-            ends = np.cumsum(pc.list_value_length(members).to_numpy(zero_copy_only=False)).tolist()
-            flat = members.flatten()
-            ids, least, vectors = flat.field("node").to_numpy(), flat.field("least").to_numpy(), flat.field("vector")
-            for start, end in zip([0, *ends], ends):
-                found.append(nearest(ids[start:end], matrix_of(vectors.slice(start, end - start)), keep, least[start:end]))
-            yield pair_batch(found)
+        for batch, groups in whole_runs(batches):
+            ids, least = batch.column(2).to_numpy(), batch.column(3).to_numpy()
+            yield pair_batch([nearest(ids[i:j], matrix_of(batch.column(4).slice(i, j - i)), keep, least[i:j]) for i, j in groups if j - i > 1])
 
-    return places.where("new > 0").where(F.size("members") > 1).select("members").mapInArrow(meet, PAIRS)
+    return members.repartition("place", "part").sortWithinPartitions("place", "part").mapInArrow(meet, PAIRS)
 
 
 def descend(nodes: DataFrame, lists: DataFrame | None, keep: int) -> DataFrame:
