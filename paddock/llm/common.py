@@ -78,6 +78,6 @@ class Memory:
         new = words.difference(self.recent)
         if len(self.recent) + len(new) > self.limit:
             self.older, self.recent, new = self.recent, {}, words
-        for word in new.intersection(self.older):
-            self.recent[word] = self.older[word]
+        # Not ``intersection``, which would go through the whole older half.
+        self.recent.update({w: self.older[w] for w in new if w in self.older})
         return [w for w in new if w not in self.recent]
