@@ -3,6 +3,9 @@
 ``num_races`` counts rows of the table, that is top-ten finishes (a team can
 score several per race), and the score is ``calculated_points``. Each function
 takes the entity column, so the same code ranks drivers and teams.
+
+The season figures of an entity (``by_season``) can stand in for the table, as
+every ranking starts from them.
 """
 
 from __future__ import annotations
@@ -19,12 +22,18 @@ DRIVER_ERAS = ((2011, 2020), (2001, 2010))
 TEAM_ERAS = ((2011, 2020), (2001, 2010), (1950, 2000))
 
 
+def by_season(df: DataFrame, entity: str) -> DataFrame:
+    """Finishes and points per season and entity, from result rows or from season figures."""
+    if "num_races" in df.columns:
+        return df.select("race_year", entity, "num_races", "total_points")
+    return df.groupBy("race_year", entity).agg(
+        F.count(F.lit(1)).alias("num_races"), F.sum("calculated_points").cast("bigint").alias("total_points"))
+
+
 def _figures(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("num_races"),
-        F.sum("calculated_points").cast("bigint").alias("total_points"),
-        F.avg("calculated_points").alias("mean_points"),
-    )
+    """Totals of season figures, with the unrounded mean score."""
+    totals = df.groupBy(*keys).agg(F.sum("num_races").alias("num_races"), F.sum("total_points").alias("total_points"))
+    return totals.withColumn("mean_points", F.col("total_points") / F.col("num_races"))
 
 
 def dominance(df: DataFrame, entity: str, min_races: int, measure: str) -> DataFrame:
@@ -33,7 +42,7 @@ def dominance(df: DataFrame, entity: str, min_races: int, measure: str) -> DataF
     ``measure`` names the output column: ``points_per_race`` (total divided by
     finishes) or ``avg_points`` (mean of the non-NULL scores).
     """
-    figures = _figures(df, [entity]).filter(F.col("num_races") >= min_races)
+    figures = _figures(by_season(df, entity), [entity]).filter(F.col("num_races") >= min_races)
     value = F.col("total_points") / F.col("num_races") if measure == "points_per_race" else F.col("mean_points")
     out = figures.select(entity, "num_races", "total_points", round_half_up(value, 2).alias(measure))
     return out.orderBy(F.col(measure).desc())
@@ -43,15 +52,14 @@ def dominance_by_era(df: DataFrame, entity: str, min_races: int, measure: str,
                      eras: Sequence[tuple[int, int]]) -> DataFrame:
     """``dominance`` within each era (bounds inclusive), in one pass over the table.
 
-    Each row is tagged with the eras containing its year and exploded, so all
+    Each season is tagged with the eras containing it and exploded, so all
     eras are aggregated by one shuffle instead of one scan per era.
     """
     tags = F.array(*[
         F.when(F.col("race_year").between(lo, hi), F.struct(F.lit(lo).alias("era_start"), F.lit(hi).alias("era_end")))
         for lo, hi in eras
     ])
-    tagged = df.select(entity, "calculated_points", F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("era"))
-    tagged = tagged.select("era.era_start", "era.era_end", entity, "calculated_points")
+    tagged = by_season(df, entity).select(entity, "num_races", "total_points", F.inline(F.filter(tags, lambda t: t.isNotNull())))
     figures = _figures(tagged, ["era_start", "era_end", entity]).filter(F.col("num_races") >= min_races)
     value = F.col("total_points") / F.col("num_races") if measure == "points_per_race" else F.col("mean_points")
     out = figures.select(
@@ -67,21 +75,25 @@ def ranked(df: DataFrame, entity: str, min_races: int, rank_name: str) -> DataFr
     equal only after rounding get different ranks. Only the aggregated names are
     ranked, one row for each.
     """
-    figures = _figures(df, [entity]).filter(F.col("num_races") >= min_races)
+    figures = _figures(by_season(df, entity), [entity]).filter(F.col("num_races") >= min_races)
     ranked_df = rank_by(figures, rank_name, [F.col("mean_points").desc_nulls_last()])
     return ranked_df.select(entity, "num_races", "total_points",
                             round_half_up(F.col("mean_points"), 2).alias("avg_points"), rank_name)
 
 
-def by_year(df: DataFrame, ranked_df: DataFrame, entity: str, rank_name: str, top: int = 10) -> DataFrame:
-    """Season figures for the entities ranked ``top`` or better (ties may admit more).
+def by_year(df: DataFrame, entity: str, min_races: int, top: int = 10) -> DataFrame:
+    """Season figures for the entities ranked ``top`` or better of all time (ties may admit more).
 
-    The qualifying names are a semi join, which the planner turns into a
-    broadcast when the ranked list is small; a NULL name never qualifies.
+    The results are aggregated by season and name once; the ranking and the
+    output both start from there. The qualifying names are a semi join, which
+    the planner turns into a broadcast when the ranked list is small; a NULL
+    name never qualifies.
     """
-    leaders = ranked_df.filter((F.col(rank_name) <= top) & F.col(entity).isNotNull()).select(entity)
-    rows = df.join(leaders, [entity], "left_semi")
-    figures = _figures(rows, ["race_year", entity])
+    seasons = by_season(df, entity)
+    ranks = ranked(seasons, entity, min_races, "all_time_rank")
+    leaders = ranks.filter((F.col("all_time_rank") <= top) & F.col(entity).isNotNull()).select(entity)
+    rows = seasons.join(leaders, [entity], "left_semi")
+    figures = rows.withColumn("mean_points", F.col("total_points") / F.col("num_races"))
     out = figures.select(F.col("race_year").cast("int"), entity, "num_races", "total_points",
                          round_half_up(F.col("mean_points"), 2).alias("avg_points"))
     return out.orderBy("race_year", F.col("avg_points").desc())
@@ -119,12 +131,12 @@ def ranked_teams(calculated: DataFrame) -> DataFrame:
 
 def top_drivers_by_year(calculated: DataFrame) -> DataFrame:
     """Season figures for the all-time top-ten drivers."""
-    return by_year(calculated, ranked(calculated, "driver_name", 50, "driver_rank"), "driver_name", "driver_rank")
+    return by_year(calculated, "driver_name", 50)
 
 
 def top_teams_by_year(calculated: DataFrame) -> DataFrame:
     """Season figures for the all-time top-ten teams."""
-    return by_year(calculated, ranked(calculated, "team_name", 100, "team_rank"), "team_name", "team_rank")
+    return by_year(calculated, "team_name", 100)
 
 
 def season_driver_summary(race_results: DataFrame, first: int = 2010, last: int = 2020) -> DataFrame:

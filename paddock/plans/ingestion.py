@@ -22,12 +22,13 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paddock.functions.expressions import utc_now
 from paddock.plans.replay import prepare_batch, with_audit
 from paddock.sinks.files import list_names, read_marker, write_marker
-from paddock.sinks.tables import read_back, replace_table, upsert_table
+from paddock.sinks.tables import read_back, read_partitions, replace_table, upsert_table
 from paddock.sources.feeds import FEEDS, PARTITION_COLUMN, RACE_RANGE_WIDTH, FeedSpec, race_range
 from paddock.sources.readers import deliveries, read_delivery, read_raw
 
@@ -61,6 +62,18 @@ class Warehouse:
         """Marker of a delivery that the reports include."""
         return self.journal(file_date, "reported")
 
+    def written(self, name: str, file_date: str) -> str:
+        """Marker that names the race ranges in which a feed's rows of the delivery lie."""
+        return self.journal(file_date, f"ranges/{name}")
+
+    def places(self, name: str) -> str:
+        """Map of the seasons in which each race has rows of a reporting table."""
+        return f"{self.root}/_places/{name}"
+
+    def touched(self, run: str) -> str:
+        """Marker of the seasons whose standings a run still has to recompute."""
+        return self.journal(run, "touched-seasons")
+
     def layout(self) -> str:
         return f"{self.root}/_layout/race_range_width"
 
@@ -150,8 +163,27 @@ def load_feed(spark: SparkSession, wh: Warehouse, spec: FeedSpec, batch: DataFra
                           data_source, now, file_date)
     # with_audit keeps the partition column in place; move it last, where partitioned tables keep it.
     prepared = prepared.select(*[c for c in prepared.columns if c != PARTITION_COLUMN], PARTITION_COLUMN)
-    upsert_table(spark, prepared, target, spec.keys, wh.staging(spec.name, file_date), spec.partition_by,
-                 clustered=True)
+    touched = upsert_table(spark, prepared, target, spec.keys, wh.staging(spec.name, file_date), spec.partition_by,
+                           clustered=True)
+    note_ranges(spark, wh, spec, file_date, touched)
+
+
+def note_ranges(spark: SparkSession, wh: Warehouse, spec: FeedSpec, file_date: str, touched: list[tuple] | None) -> None:
+    """Remember which race ranges hold the delivery's rows; a delivery that comes again adds to them."""
+    marker = wh.written(spec.name, file_date)
+    known = json.loads(read_marker(spark, marker) or "[]")
+    if touched is None:  # a first load fills every range that there is
+        names = list_names(spark, wh.processed(spec.name))
+        ranges = [n.split("=")[1] for n in names if n.startswith(f"{PARTITION_COLUMN}=")]
+        touched = [(int(r) if r.lstrip("-").isdigit() else None,) for r in ranges]
+    write_marker(spark, marker, json.dumps(sorted({*known, *(v for v, in touched)}, key=repr)))
+
+
+def delivered_rows(spark: SparkSession, wh: Warehouse, spec: FeedSpec, file_date: str) -> DataFrame:
+    """The rows of a processed fact table that the delivery wrote last; reads only the race ranges it touched."""
+    ranges = [(r,) for r in json.loads(read_marker(spark, wh.written(spec.name, file_date)) or "[]")]
+    rows = read_partitions(spark, wh.processed(spec.name), spec.partition_by, ranges, processed_schema(spark, spec))
+    return rows.where(F.col("file_date") == file_date).drop(PARTITION_COLUMN)
 
 
 def ingest_delivery(spark: SparkSession, wh: Warehouse, source, file_date: str,

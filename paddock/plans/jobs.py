@@ -28,6 +28,7 @@ from paddock.plans import (
     ratings,
     refresh,
     reports,
+    score_log,
     venues,
     warehouse,
 )
@@ -268,7 +269,7 @@ def _standings_incremental(spark: SparkSession, landing: str, table: str) -> Dat
         now = utc_now()
         ingest_delivery(spark, wh, source, file_date, now=now, feeds=_reporting_feeds(), counts=False)
         seasons = refresh.refresh_race_results(spark, wh, file_date, now)
-        refresh.refresh_standings(spark, wh, file_date, table, seasons)
+        refresh.refresh_standings(spark, wh, table, seasons)
     return refresh.read_standings(spark, wh, table)
 
 
@@ -283,14 +284,17 @@ def constructor_standings_incremental(spark: SparkSession, landing: str) -> Data
 
 
 def _calculated_run(spark: SparkSession, landing: str, feeds: tuple[FeedSpec, ...] = (CONSTRUCTORS, DRIVERS, RACES, RESULTS),
-                    after: Callable[[Warehouse, str, int], None] | None = None) -> Warehouse:
-    """Ingest each delivery and merge its scores; ``after`` is told the delivery and its number of scored rows."""
+                    after: Callable[[Warehouse, str, int], None] | None = None, log: bool = False) -> Warehouse:
+    """Ingest each delivery and merge its scores; ``after`` is told the delivery and its number of scored rows.
+
+    With ``log``, the history of the scores and the rankings after each delivery are kept too.
+    """
     wh = _warehouse(spark, "calculated")
     source = LandingSource(landing)
     for file_date in delivery_dates(spark, source, feeds):
         now = utc_now()
         ingest_delivery(spark, wh, source, file_date, now=now, feeds=feeds, counts=False)
-        source_rows = refresh.refresh_calculated(spark, wh, file_date, now)
+        source_rows = refresh.refresh_calculated(spark, wh, file_date, now, log)
         if after is not None:
             after(wh, file_date, source_rows)
     return wh
@@ -308,6 +312,17 @@ def calculated_reconcile(spark: SparkSession, landing: str) -> DataFrame:
     return spark.createDataFrame(log, "file_date STRING, source_rows BIGINT, table_rows BIGINT")
 
 
+def score_history(spark: SparkSession, landing: str) -> DataFrame:
+    """Every state of the calculated scores, so that the table can be read as it stood after any delivery."""
+    wh = _calculated_run(spark, landing, log=True)
+    return score_log.score_history(spark, wh, refresh.read_calculated(spark, wh))
+
+
+def ranking_moves(spark: SparkSession, landing: str) -> DataFrame:
+    """The all-time rankings of drivers and teams after each delivery, and who moved."""
+    return score_log.ranking_moves(spark, _calculated_run(spark, landing, log=True))
+
+
 def full_rebuild_drift(spark: SparkSession, landing: str) -> DataFrame:
     """Rebuild the reporting layer in one pass and list where scores differ from those kept delivery by delivery."""
     wh = _calculated_run(spark, landing, tuple(_reporting_feeds()))
@@ -347,6 +362,27 @@ def reload_corrected(spark: SparkSession, landing: str, file_date: str, correcte
     return refresh.read_race_results(spark, wh)
 
 
+def reload_calendar(spark: SparkSession, landing: str, file_date: str, calendar: DataFrame) -> DataFrame:
+    """Load all deliveries, then a corrected calendar alone, and return ``driver_standings``.
+
+    Races that the calendar puts into another season take their results along in every reporting table.
+    """
+    wh = _warehouse(spark, "calendar")
+    source = LandingSource(landing)
+    for day in delivery_dates(spark, source, _reporting_feeds()):
+        now = utc_now()
+        ingest_delivery(spark, wh, source, day, now=now, feeds=_reporting_feeds(), counts=False)
+        refresh.refresh_reports(spark, wh, day, now)
+    ingest_delivery(spark, wh, FrameSource({RACES.name: calendar}), file_date, feeds=[RACES], counts=False)
+    refresh.correct_seasons(spark, wh, f"calendar-{file_date}")
+    return refresh.read_standings(spark, wh, "driver_standings")
+
+
+def delivery_withdrawal(spark: SparkSession, landing: str, file_date: str = "2021-03-28") -> DataFrame:
+    """Withdraw a bad delivery, reload without it and tell what that changes in every stored table."""
+    return warehouse.withdrawal_changes(spark, LandingSource(landing), run_folder(spark, "withdrawal"), file_date)
+
+
 def delivery_changes(spark: SparkSession, landing: str) -> DataFrame:
     """What each delivery added, changed, removed and left alone in every stored table."""
     return warehouse.delivery_changes(spark, LandingSource(landing), run_folder(spark, "changes"))

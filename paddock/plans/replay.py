@@ -128,8 +128,8 @@ def fact_state(spark: SparkSession, landing: str, spec: FeedSpec, data_source: s
 def race_results_state(spark: SparkSession, landing: str, now: datetime | None = None) -> DataFrame:
     """``race_results`` after every delivery's refresh, computed in one plan.
 
-    Each delivery's results join the dimensions as that delivery left them,
-    so the joins are on the delivery date as well as the id; then per
+    Each delivery's results join the dimensions as that delivery left them
+    (one that isn't sent again stays as it was); then per
     (race_id, driver_id) the latest delivery wins, as the upserts would leave it.
     """
     from paddock.plans.reports import race_results_rows

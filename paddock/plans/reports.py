@@ -1,9 +1,9 @@
 """Reporting tables: race results, season standings and era-neutral scores.
 
 The row builders are pure DataFrame functions. ``by_delivery=True`` joins each
-delivery's results to the dimensions of the same delivery (the state those
-dimensions had when the delivery was loaded), which lets one plan cover every
-delivery at once.
+delivery's results to the dimensions as they stood when it was loaded, that is
+to each dimension's latest delivery up to that date, which lets one plan cover
+every delivery at once.
 """
 
 from __future__ import annotations
@@ -38,8 +38,14 @@ DRIVER_STANDINGS_KEYS = ["race_year", "driver_name", "driver_nationality"]
 CONSTRUCTOR_STANDINGS_KEYS = ["race_year", "team"]
 
 
-def _on(key: str, by_delivery: bool) -> list[str]:
-    return [key, "file_date"] if by_delivery else [key]
+def _join(rows: DataFrame, dimension: DataFrame, key: str, by_delivery: bool) -> DataFrame:
+    """Add a dimension's columns; by delivery, from its latest delivery up to that of each row."""
+    if not by_delivery:
+        return rows.join(dimension, key)
+    # One row: the dates on which the dimension was sent.
+    dates = F.broadcast(dimension.agg(F.collect_set("file_date").alias("dates")))
+    latest = F.array_max(F.filter("dates", lambda d: d <= F.col("file_date")))
+    return rows.crossJoin(dates).withColumn("sent", latest).drop("dates").join(dimension.withColumnRenamed("file_date", "sent"), [key, "sent"]).drop("sent")
 
 
 def race_results_rows(results: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame,
@@ -59,12 +65,9 @@ def race_results_rows(results: DataFrame, races: DataFrame, circuits: DataFrame,
     dr = drivers.select("driver_id", F.col("name").alias("driver_name"), F.col("number").alias("driver_number"),
                         F.col("nationality").alias("driver_nationality"), *d)
     co = constructors.select("constructor_id", F.col("name").alias("team"), *d)
-    joined = (
-        r.join(ra, _on("race_id", by_delivery))
-        .join(ci, _on("circuit_id", by_delivery))
-        .join(dr, _on("driver_id", by_delivery))
-        .join(co, _on("constructor_id", by_delivery))
-    )
+    joined = r
+    for dimension, key in ((ra, "race_id"), (ci, "circuit_id"), (dr, "driver_id"), (co, "constructor_id")):
+        joined = _join(joined, dimension, key, by_delivery)
     return joined.select(
         *[c for c in RACE_RESULTS_COLUMNS if c != "created_date"],
         F.lit(now).cast("timestamp").alias("created_date"),
@@ -109,16 +112,12 @@ def calculated_rows(results: DataFrame, drivers: DataFrame, constructors: DataFr
     dr = drivers.select("driver_id", F.col("name").alias("driver_name"), "nationality", *d)
     co = constructors.select("constructor_id", F.col("name").alias("team_name"), *d)
     ra = races.select("race_id", "race_year", *d)
-    joined = r.join(dr, _on("driver_id", by_delivery)).join(co, _on("constructor_id", by_delivery)).join(
-        ra, _on("race_id", by_delivery))
+    joined = r
+    for dimension, key in ((dr, "driver_id"), (co, "constructor_id"), (ra, "race_id")):
+        joined = _join(joined, dimension, key, by_delivery)
     return joined.select(
         "race_year", "team_name", "nationality", "driver_id", "driver_name", "race_id", "position",
         F.col("points").cast("int").alias("points"),
         (F.lit(11) - F.col("position")).cast("int").alias("calculated_points"),
         "file_date",
     )
-
-
-def affected_years(race_results: DataFrame, file_date: str) -> DataFrame:
-    """Distinct seasons holding a row of the given delivery."""
-    return race_results.filter(F.col("file_date") == F.lit(file_date)).select("race_year").distinct()

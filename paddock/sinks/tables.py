@@ -70,28 +70,47 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
 
 
 def staged_rewrite(spark: SparkSession, new_content: DataFrame, target: str, staging: str,
-                   partition_by: Sequence[str] = (), whole: bool = False) -> None:
+                   partition_by: Sequence[str] = (), whole: bool = False, touched: Sequence[tuple] = ()) -> None:
     """Replace a target's content with ``new_content`` in two phases.
 
-    ``whole=False`` replaces only the partitions present in ``new_content``;
-    ``whole=True`` replaces the whole table, so partitions that have no rows
-    left disappear. ``staging`` must be a folder owned by this load.
+    ``whole=False`` replaces only the partitions present in ``new_content``,
+    and empties those of ``touched`` that are absent from it; ``whole=True``
+    replaces the whole table, so partitions that have no rows left disappear.
+    ``staging`` must be a folder owned by this load.
     """
-    if read_marker(spark, f"{staging}/{STAGED}") is None:
+    if not is_staged(spark, staging):
         write_path(new_content, staging, partition_by, mode="overwrite")
         write_marker(spark, f"{staging}/{STAGED}", "staged")
-    commit_staged(spark, target, staging, new_content.schema, partition_by, whole)
+    commit_staged(spark, target, staging, new_content.schema, partition_by, whole, touched)
+
+
+def is_staged(spark: SparkSession, staging: str) -> bool:
+    """Whether a stopped run left a complete stage that is still to be copied."""
+    return read_marker(spark, f"{staging}/{STAGED}") is not None
 
 
 def commit_staged(spark: SparkSession, target: str, staging: str, schema: StructType,
-                  partition_by: Sequence[str] = (), whole: bool = False) -> None:
+                  partition_by: Sequence[str] = (), whole: bool = False, touched: Sequence[tuple] = ()) -> None:
     """Second phase: copy a staged result over its target, then drop the stage."""
     staged = spark.read.schema(schema).parquet(staging)
     write_path(staged, target, partition_by, mode="overwrite", dynamic=bool(partition_by) and not whole,
                clustered=True)
+    if touched:
+        filled = set(list_names(spark, staging))
+        empty_partitions(spark, target, partition_by, [v for v in touched if partition_dir(partition_by, v) not in filled], schema)
     remove_own(spark, staging)
 
 
+def empty_partitions(spark: SparkSession, target: str, partition_by: Sequence[str], values: Sequence[tuple],
+                     schema: StructType | str) -> None:
+    """Leave no row in the given partitions that exist; an overwrite by partition skips those it has no rows for."""
+    present = set(list_names(spark, target))
+    nothing = spark.createDataFrame([], schema).drop(*partition_by)
+    for folder in (partition_dir(partition_by, v) for v in values):
+        if folder in present:
+            write_path(nothing, f"{target}/{folder}")
+
+
 def touched_partitions(batch: DataFrame, partition_by: Sequence[str]) -> list[tuple]:
     """Distinct partition values of a batch; only these small values reach the driver."""
     return [tuple(r) for r in batch.select(*partition_by).distinct().collect()]
@@ -137,36 +156,32 @@ def read_partitions(spark: SparkSession, target: str, partition_by: Sequence[str
 
 
 def upsert_table(spark: SparkSession, batch: DataFrame, target: str, keys: Sequence[str], staging: str,
-                 partition_by: Sequence[str] = (), report_touched: bool = False,
-                 clustered: bool = False) -> list[tuple] | None:
+                 partition_by: Sequence[str] = (), clustered: bool = False) -> list[tuple] | None:
     """Create the table from the batch on first load, else upsert the batch into it.
 
     A matching row (keys equal, NULL never matching) is replaced whole, new keys
     are inserted and rows outside the batch stay. With partitions, the merge key
-    must determine the partition; only the partitions the batch touches are
-    read and rewritten. With ``report_touched``, returns the partition values
-    the batch touched. ``clustered`` says the batch is already hash-partitioned
-    by the partition columns, so a first load writes it without a new shuffle.
+    must determine the partition (see ``places`` for keys that can move); only
+    the partitions the batch touches are read and rewritten, and their values
+    are returned (None after a first load, which touches all there are).
+    ``clustered`` says the batch is already hash-partitioned by the partition
+    columns, so a first load writes it without a new shuffle.
     """
-    first_load = not table_exists(spark, target) and read_marker(spark, f"{staging}/{STAGED}") is None
-    if first_load and not report_touched:
+    if not table_exists(spark, target) and not is_staged(spark, staging):
         write_path(batch, target, partition_by, mode="overwrite", clustered=clustered)
         return None
     # The batch feeds several jobs (its partition values, then the write); keep
     # it rather than recompute its de-duplication and joins.
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        values = touched_partitions(batch, partition_by) if partition_by else None
-        if first_load:
-            write_path(batch, target, partition_by, mode="overwrite", clustered=clustered)
-            return values
-        if partition_by:
-            if not values:
-                return values
-            current = read_partitions(spark, target, partition_by, values, batch.schema)
-        else:
+        if not partition_by:
             current = spark.read.schema(batch.schema).parquet(target)
-        staged_rewrite(spark, merge_upsert(current, batch, keys), target, staging, partition_by)
+            staged_rewrite(spark, merge_upsert(current, batch, keys), target, staging)
+            return None
+        values = touched_partitions(batch, partition_by)
+        if values:
+            current = read_partitions(spark, target, partition_by, values, batch.schema)
+            staged_rewrite(spark, merge_upsert(current, batch, keys), target, staging, partition_by)
         return values
     finally:
         batch.unpersist()
@@ -247,7 +262,7 @@ def replace_groups(spark: SparkSession, batch: DataFrame, target: str, group_key
     """
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if not table_exists(spark, target) and read_marker(spark, f"{staging}/{STAGED}") is None:
+        if not table_exists(spark, target) and not is_staged(spark, staging):
             write_path(batch, target, partition_by, mode="overwrite")
             return
         values = touched_partitions(batch, partition_by)
