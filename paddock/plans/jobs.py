@@ -19,11 +19,14 @@ from paddock.functions.expressions import utc_now
 from paddock.plans import (
     analysis,
     audits,
+    championship,
     driver_list,
     driver_master,
+    feed_checks,
     finish_model,
     networks,
     race_reports,
+    race_trace,
     racing,
     ratings,
     refresh,
@@ -539,6 +542,26 @@ def standings_identity_faults(spark: SparkSession, landing: str) -> DataFrame:
     return race_reports.standings_identity_faults(race_results_state(spark, landing))
 
 
+def race_gaps(spark: SparkSession, landing: str) -> DataFrame:
+    """Every race lap by lap: time since the start, and the gaps to the leader and the car ahead."""
+    return race_trace.race_gaps(_laps(spark, landing, ["milliseconds", "time"], ["race_id", "driver_id"]))
+
+
+def overtakes(spark: SparkSession, landing: str) -> DataFrame:
+    """Rivals overtaken and places lost on the track, without changes that pit stops caused."""
+    return race_trace.overtakes(_laps(spark, landing, ["position"], ["race_id", "driver_id"]), fact_state(spark, landing, PIT_STOPS, columns=["lap"]))
+
+
+def title_decider(spark: SparkSession, landing: str) -> DataFrame:
+    """Per finished season, the race at which the champion could no longer be caught."""
+    return championship.title_decider(*_results_and_races(spark, landing, "position", "points"))
+
+
+def title_chances(spark: SparkSession, landing: str) -> DataFrame:
+    """Each driver's chance of winning the running season."""
+    return championship.title_chances(*_results_and_races(spark, landing, "position", "points"))
+
+
 def driver_car_strength(spark: SparkSession, landing: str) -> DataFrame:
     """Drivers rated by what they add to their cars."""
     return ratings.driver_car_strength(spark, *_results_and_races(spark, landing, "constructor_id", "position"))
@@ -627,6 +650,11 @@ def feed_validation(spark: SparkSession, landing: str) -> DataFrame:
     return spark.createDataFrame(found, VALIDATION_SCHEMA)
 
 
+def text_column_profile(spark: SparkSession, landing: str) -> DataFrame:
+    """Extremes, lengths, stray blanks and spelling variants of every text column of the raw feeds."""
+    return feed_checks.text_column_profile(spark, landing, FEEDS)
+
+
 def feed_profile(spark: SparkSession, landing: str, file_date: str | None = None) -> DataFrame:
     """Statistics of every numeric column of one results delivery (the cutover by default)."""
     feed = read_landing(spark, RESULTS, landing)
