@@ -5,6 +5,7 @@ import pytest
 from paddock.plans import driver_master_sql as dm
 from paddock.plans import jobs
 from paddock.plans import race_reports_sql as rr
+from paddock.plans import race_trace_sql as rt
 from paddock.plans import racing_sql as rs
 from tests.compare import assert_same, duck
 
@@ -49,6 +50,10 @@ CASES = [
     ("race_summary", rr.RACE_SUMMARY_SQL, None),
     ("stint_pace", rr.STINT_PACE_SQL, None),
     ("standings_identity_faults", rr.STANDINGS_IDENTITY_FAULTS_SQL, None),
+    ("race_gaps", rt.RACE_GAPS_SQL, None),
+    ("overtakes", rt.OVERTAKES_SQL, None),
+    ("title_decider", rt.TITLE_DECIDER_SQL, None),
+    ("text_column_profile", rt.TEXT_COLUMN_PROFILE_SQL, None),
     ("driver_updates_merge", dm.DRIVER_UPDATES_MERGE_SQL, None),
     ("driver_updates_partial_merge", dm.DRIVER_UPDATES_PARTIAL_MERGE_SQL, None),
     ("driver_insert_missing", dm.DRIVER_INSERT_MISSING_SQL, None),
