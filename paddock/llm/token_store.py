@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +27,15 @@ from paddock.llm.common import Memory, text_slices
 RANK_BITS = 512
 #: Tokens after which a block is closed (a document is never split).
 BLOCK_TOKENS = 1_000_000
+#: Characters of text encoded together; the longer, the more often a word comes again.
+SLICE_CHARS = 4_000_000
 #: Distinct words that a worker remembers, twice over.
 REMEMBERED = 1_000_000
+#: Marks that never share a piece with the letters before them.
+MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
+#: What the vocabulary writes at the end of a piece that closes a word, and words encoded in one line.
+END_OF_WORD = "</w>"
+LINE_WORDS = 200
 #: A control character that no word holds, but for odd texts.
 APART = "\0"
 BLOCKS = ("part int, block int, part_start bigint, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>, "
@@ -86,7 +94,21 @@ class WordEncoder:
         self.library = Tokenizer.from_str(vocabulary.decode())
         self.memory = Memory(REMEMBERED)
         self.apart = int(np.frombuffer(self.pack(APART), np.uint32)[0])
-        self.marks = {m: self.pack(m) for m in ",."}
+        self.marks: dict[str, bytes] = {}
+        vocabulary = self.library.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for piece, i in vocabulary.items() if piece.endswith(END_OF_WORD)]] = True
+
+    def encode_letters(self, words: list[str]) -> list[bytes]:
+        """Encode words of letters only: each ends at the only piece of it that closes a word."""
+        lines = [" ".join(words[i:i + LINE_WORDS]) for i in range(0, len(words), LINE_WORDS)]
+        coded = self.library.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.array([i for line in coded for i in line.ids], np.uint32)
+        cuts = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+        if len(cuts) != len(words):  # a letter whose lower case is more than a letter
+            return self.encode_words(words)
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in zip([0, *cuts], cuts)]
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Encode words in one call, set apart by a character that gives one token of its own."""
@@ -102,28 +124,44 @@ class WordEncoder:
         return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32).tobytes()
 
     def learn(self, words: list[str]) -> None:
-        """Encode new words; forms that differ in ASCII case, or in a comma or full stop after a letter or digit, are encoded once."""
-        known, marked = self.memory.recent, {}
+        """Encode new words; forms that differ in ASCII case, or in a few marks after their letters, are encoded once."""
+        known, marked, others = self.memory.recent, {}, set()
         cores = "\n".join(words).encode().lower().decode().split("\n")  # words hold no line ends
         for i, core in enumerate(cores):
-            if "<|" in core:  # special tokens are matched as they are written
-                cores[i] = words[i]
-            elif core[-1:] in self.marks and core[-2:-1].lower()[-1:].isalnum():
-                cores[i], marked[words[i]] = core[:-1], self.marks[core[-1]]
-        new = list(set(cores).difference(known))
-        known.update(zip(new, self.encode_words(new)))
+            if core.isalpha():
+                continue
+            bare = core.rstrip(MARKS)
+            if bare.isalpha() and len(core) - len(bare) <= 3:
+                cores[i], marked[words[i]] = bare, core[len(bare):]
+            else:
+                if "<|" in core:  # special tokens are matched as they are written
+                    cores[i] = words[i]
+                others.add(cores[i])
+        letters = list(set(cores).difference(known, others))
+        others = list(others.difference(known))
+        known.update(zip(letters, self.encode_letters(letters)))
+        known.update(zip(others, self.encode_words(others)))
         known.update(zip(words, map(known.__getitem__, cores)))
+        for mark in set(marked.values()).difference(self.marks):
+            self.marks[mark] = self.pack(mark)
         for word, mark in marked.items():
-            known[word] += mark
+            known[word] += self.marks[mark]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The packed ids of each text; words that are new are encoded together first."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if new := self.memory.missing(set().union(*split)):
+        """The packed ids of each text. Arrow finds the distinct words; each is looked up once and its ids are copied wherever it stands."""
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        words, at = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        if new := self.memory.missing(set(words)):
             self.learn(new)
-        known = self.memory.recent
-        for words in split:
-            yield b"".join(map(known.__getitem__, words))
+        packed = list(map(self.memory.recent.__getitem__, words))
+        sizes = np.array([len(p) // 4 for p in packed])
+        starts, here = (np.cumsum(sizes) - sizes)[at], sizes[at]
+        ends = np.append(0, np.cumsum(here))
+        ids = np.frombuffer(b"".join(packed), np.uint32)[np.repeat(starts - ends[:-1], here) + np.arange(ends[-1])]
+        cuts = ends[split.offsets.to_numpy()].tolist()
+        for low, high in zip(cuts, cuts[1:]):
+            yield ids[low:high].tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -157,7 +195,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: bytes, end_id: int, id_
             names = [c.split()[0] for c in BLOCKS.split(", ")]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names=names)
 
-        for slice_, texts in text_slices(batches):
+        for slice_, texts in text_slices(batches, limit=SLICE_CHARS):
             for doc_id, packed in zip(slice_.column(0).to_pylist(), encoder.encode(texts)):
                 ids.append(doc_id)
                 coded.append(packed + end)
