@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from paddock.functions.expressions import utc_now
 from paddock.plans.replay import prepare_batch, with_audit
 from paddock.sinks.files import list_names, read_marker, write_marker
-from paddock.sinks.tables import read_back, read_partitions, replace_table, upsert_table
+from paddock.sinks.tables import current_content, read_back, read_partitions, replace_table, upsert_table
 from paddock.sources.feeds import FEEDS, PARTITION_COLUMN, RACE_RANGE_WIDTH, FeedSpec, race_range
 from paddock.sources.readers import deliveries, read_delivery, read_raw
 
@@ -148,7 +148,7 @@ def processed_schema(spark: SparkSession, spec: FeedSpec) -> StructType:
 
 def read_processed(spark: SparkSession, wh: Warehouse, spec: FeedSpec) -> DataFrame:
     """A processed table as stored, without its partition column."""
-    df = read_back(spark, wh.processed(spec.name), processed_schema(spark, spec))
+    df = read_back(spark, current_content(spark, wh.processed(spec.name)), processed_schema(spark, spec))
     return df.drop(PARTITION_COLUMN) if PARTITION_COLUMN in df.columns else df
 
 
@@ -211,16 +211,16 @@ def ingest_delivery(spark: SparkSession, wh: Warehouse, source, file_date: str,
             if before_feed is not None:
                 before_feed(spec, file_date, source.batch(spark, spec, file_date))
             batch = source.batch(spark, spec, file_date)
-            filled = not batch.isEmpty()
+            # Raw rows, repeats included: a count over the delivery's pushed-down scan.
+            batch_rows = batch.count() if counts else None
+            filled = batch_rows > 0 if counts else not batch.isEmpty()
             if filled:
                 load_feed(spark, wh, spec, batch, file_date, data_source, now)
             if counts:
-                # Raw rows, repeats included: a count over the delivery's pushed-down scan.
-                batch_rows = batch.count() if filled else 0
                 replaced = filled and spec.kind == "dimension"
                 table_rows = batch_rows if replaced else read_processed(spark, wh, spec).count()
             else:
-                batch_rows = table_rows = None
+                table_rows = None
             entry = {"batch_rows": batch_rows, "table_rows": table_rows}
             write_marker(spark, marker, json.dumps(entry))
         else:

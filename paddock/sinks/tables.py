@@ -10,6 +10,7 @@ target is always repaired before anything reads it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -21,6 +22,7 @@ from paddock.operators.changes import upsert as merge_upsert
 from paddock.sinks.files import list_names, path_exists, read_marker, remove_own, write_marker
 
 STAGED = "_STAGED"
+CURRENT = "_current"
 
 
 def read_back(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -59,9 +61,26 @@ def write_path(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode:
     writer.parquet(path)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a table's rows and schema (full refresh)."""
-    write_path(df, path, partition_by, mode="overwrite")
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace a table's rows and schema (full refresh) without a moment in which it is incomplete.
+
+    The new content goes to a folder of its own; a small file then names that
+    folder as the current one. Readers see the old table until then, also if
+    the write stops halfway. Earlier contents stay on disk.
+    """
+    spark = df.sparkSession
+    names = list_names(spark, f"{path}/{CURRENT}")
+    folder = f"content-{uuid.uuid4().hex[:12]}"
+    write_path(df, f"{path}/{folder}")
+    write_marker(spark, f"{path}/{CURRENT}/{len(names):08d}", folder)
+
+
+def current_content(spark: SparkSession, path: str) -> str:
+    """Folder that holds a table's rows: the last one named, or the path itself for tables that are changed in place."""
+    for name in reversed(list_names(spark, f"{path}/{CURRENT}")):
+        if folder := read_marker(spark, f"{path}/{CURRENT}/{name}"):  # one that is just being written is empty
+            return f"{path}/{folder}"
+    return path
 
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

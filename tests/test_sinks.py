@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.session import checkpoint_root
+from paddock.sinks import tables
 from paddock.sinks.tables import (
     append,
     attach_table,
     create_table,
+    current_content,
     read_back,
     replace_partitions,
+    replace_table,
     save_table,
     staged_rewrite,
     write_path,
@@ -131,3 +134,25 @@ def test_a_cluster_needs_a_shared_folder():
     session = SimpleNamespace(conf=SimpleNamespace(get=lambda name, default: default), sparkContext=context)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_root(session)
+
+
+def test_full_refresh_is_seen_whole_or_not_at_all(spark, monkeypatch):
+    target = os.path.join(checkpoint_root(spark), "refreshed")
+    read = lambda: sorted(r.id for r in spark.read.parquet(current_content(spark, target)).collect())
+    replace_table(spark.range(3), target)
+    held = spark.read.parquet(current_content(spark, target))
+    broken = spark.range(10).select(F.when(F.col("id") == 7, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(broken, target)
+    assert read() == [0, 1, 2]
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(tables, "write_marker", stop)
+        replace_table(spark.range(5), target)
+    assert read() == [0, 1, 2]
+    replace_table(spark.range(4).withColumn("more", F.lit(1)), target)
+    # A query that was planned before the refresh still finds its rows.
+    assert read() == [0, 1, 2, 3] and held.count() == 3
