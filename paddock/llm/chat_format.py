@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.common import let
+
 START, END, BREAK = "<|im_start|>", "<|im_end|>\n", "<|n|>"
 PART = "struct<kind: string, text: string, ref: string, width: int, height: int, seconds: double, pages: int>"
 #: Side of the image square, in pixels, that becomes one token; tokens per second of audio; tokens per document page.
@@ -33,10 +35,24 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(F.lit("text"), text, *[F.lit(None)] * 5).cast(PART))
 
 
-def visit(part: Column) -> Column:
-    """What a part contributes to the text of its turn; parts of other kinds contribute their text."""
+def is_attachment(part: Column) -> Column:
+    return F.coalesce(part.kind.isin("image", "audio", "document"), F.lit(False))
+
+
+def visit(part: Column, before: Column) -> Column:
+    """What a part contributes to the text of its turn; parts of other kinds contribute their text.
+
+    A control string can also begin at the end of the text ``before``; the bar that it goes on with is escaped here.
+    """
     placeholder = F.concat(F.lit("<|"), part.kind, F.lit("|>"))
-    return F.when(part.kind.isin("image", "audio", "document"), placeholder).otherwise(escape(F.coalesce(part.text, F.lit(""))))
+    goes_on = F.startswith(part.text, F.lit("|")) & F.endswith(before.text, F.lit("<")) & ~is_attachment(before)
+    return F.when(is_attachment(part), placeholder).when(goes_on, F.concat(F.lit("|"), escape(part.text))).otherwise(escape(part.text))
+
+
+def visit_all(parts: Column) -> Column:
+    """The text of a turn; empty texts are passed over, so that neighbours meet."""
+    filled = F.filter(parts, lambda p: is_attachment(p) | (F.length(p.text) > 0))
+    return F.array_join(let(filled, lambda held: F.transform(held, lambda p, i: visit(p, F.get(held, i - 1)))), "")
 
 
 def expanded_tokens(part: Column) -> Column:
@@ -61,8 +77,8 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     parts = F.coalesce("parts", F.array().cast(f"array<{PART}>"))
     role = F.coalesce("role", F.lit(""))
     head = F.concat(F.lit(START), F.replace(escape(role), F.lit("\n"), F.lit(BREAK)), F.lit("\n"))
-    attached = F.filter(parts, lambda p: p.kind.isin("image", "audio", "document"))
-    turn = turns.select("conv_id", "turn", role.alias("role"), head.alias("head"), F.array_join(F.transform(parts, visit), "").alias("body"),
+    attached = F.filter(parts, is_attachment)
+    turn = turns.select("conv_id", "turn", role.alias("role"), head.alias("head"), visit_all(parts).alias("body"),
                         F.transform(attached, lambda p: F.struct(p.kind.alias("kind"), p.ref.alias("ref"), expanded_tokens(p).alias("n_tokens")))
                         .alias("attached"))
     grouped = turn.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "body", "head", "attached"))).alias("turns"))

@@ -43,12 +43,19 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
 PERSONAL_CUES = ["account", "call", "card", "cell", "contact", "fax", "iban", "mobile", "passport", "phone", "ssn", "tel", "telephone", "visa"]
 OTHER_CUES = ["chapter", "figure", "id", "isbn", "issn", "no", "number", "order", "page", "pages", "table", "total", "version", "vol", "volume"]
+#: Items of an array that are gathered together.
+BLOCK = 100
 #: Characters within which other personal data speaks for a number.
 NEAR = 60
 #: Probability from which a number counts as personal.
 CERTAIN = 0.9
 
 
+def blocks(items: Column) -> Column:
+    """Cut an array into short ones. What is gathered item by item is copied each time, so it has to stay short."""
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int")), lambda b: F.slice(items, b * BLOCK + 1, F.lit(BLOCK)))
+
+
 def matches(text: Column, pattern: str, needs: str | None = None) -> Column:
     """Array of (start, end, match, before) for the leftmost non-overlapping matches, in code points.
 
@@ -58,7 +65,7 @@ def matches(text: Column, pattern: str, needs: str | None = None) -> Column:
     none = F.array().cast("array<struct<start: int, end: int, match: string, before: string>>")
 
     def place(found: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), none.alias("out"))
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast("array<array<struct<start: int, end: int, match: string, before: string>>>").alias("out"))
 
         def add(state: Column, x: Column) -> Column:
             at = state.at + F.length(x.gap)
@@ -69,7 +76,11 @@ def matches(text: Column, pattern: str, needs: str | None = None) -> Column:
 
         pairs = let(F.split(text, pattern, -1), lambda between: F.transform(found, lambda m, i: F.struct(
             m.alias("match"), F.get(between, i).alias("gap"))))
-        return F.when(F.size(found) == 0, none).otherwise(F.aggregate(pairs, start, add, lambda s: s.out))
+        def add_block(state: Column, block: Column) -> Column:
+            return F.aggregate(block, F.struct(state.at.alias("at"), state.before.alias("before"), none.alias("out")), add,
+                               lambda s: F.struct(s.at.alias("at"), s.before.alias("before"), F.concat(state.out, F.array(s.out)).alias("out")))
+
+        return F.when(F.size(found) == 0, none).otherwise(F.aggregate(let(pairs, blocks), start, add_block, lambda s: F.flatten(s.out)))
 
     found = let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)
     return F.when(F.contains(text, F.lit(needs)), found).otherwise(none) if needs else found
@@ -197,10 +208,21 @@ def spans(model: NumberModel) -> Column:
 
 def masked(text: Column, found: Column) -> Column:
     """The text with every span replaced by its kind in angle brackets; spans that overlap share one mask."""
-    def cut(state: Column, s: Column) -> Column:
-        fresh = F.concat(state.out, F.substr(text, state.end + 1, s.start - state.end), F.lit("<"), s.kind, F.lit(">"))
-        return F.struct(F.greatest(state.end, s.end).alias("end"), F.when(s.start >= state.end, fresh).otherwise(state.out).alias("out"))
-
     ordered = F.sort_array(F.transform(found, lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
-    whole = F.aggregate(ordered, F.struct(F.lit(0).alias("end"), F.lit("").alias("out")), cut, lambda s: F.concat(s.out, F.substr(text, s.end + 1)))
+
+    def mask_block(state: Column, block: Column) -> Column:
+        """Mask the stretch of text from where the last block ended to the last end in this one."""
+        def mask(stretch: Column) -> Column:
+            def cut(inner: Column, s: Column) -> Column:
+                fresh = F.concat(inner.out, F.substr(stretch, inner.end - state.end + 1, s.start - inner.end), F.lit("<"), s.kind, F.lit(">"))
+                return F.struct(F.greatest(inner.end, s.end).alias("end"), F.when(s.start >= inner.end, fresh).otherwise(inner.out).alias("out"))
+
+            return F.aggregate(block, F.struct(state.end.alias("end"), F.lit("").alias("out")), cut,
+                               lambda s: F.struct(s.end.alias("end"), F.concat(state.out, F.array(s.out)).alias("out")))
+
+        last = F.array_max(F.transform(block, lambda s: s.end))
+        return let(F.substr(text, state.end + 1, F.greatest(last - state.end, F.lit(0))), mask)
+
+    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("out"))
+    whole = F.aggregate(let(ordered, blocks), start, mask_block, lambda s: F.concat(F.array_join(s.out, ""), F.substr(text, s.end + 1)))
     return F.when(F.size(found) > 0, whole).otherwise(text)

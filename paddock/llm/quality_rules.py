@@ -68,8 +68,8 @@ SPREAD_RANK = 0.65
 #: Spreads above the median at which a text is unusual: more than four standard deviations of a normal distribution.
 SPREADS = 12
 SKETCH_SIZE = 800
-#: A group with fewer documents takes the thresholds of its first key, or else of the whole corpus.
-LEAST_DOCUMENTS = 100
+#: Documents that a wider group counts for in the thresholds of a narrower one, whose own documents count for the rest.
+WIDER_DOCUMENTS = 100
 #: Rows of thresholds that are sent to every task; more are joined by key.
 BROADCAST_ROWS = 50_000
 
@@ -92,7 +92,10 @@ def upper_limit(sketch: Column, least: float) -> Column:
 def thresholds(measured_docs: DataFrame, keys: list[str]) -> DataFrame:
     """One row per combination of ``keys`` with the threshold of every measure.
 
-    Sketches are built per group and merged upwards for small groups.
+    Sketches are built per group and merged upwards, by the first key and over
+    the whole corpus. A group's threshold is the mean of its own and the wider
+    one's, weighted by documents, so small groups lean on the wider ones and
+    the threshold changes smoothly as a group grows.
     """
     usable = measured_docs.where(~base_failed()).select(*keys, *shares())
     sketches = materialize(usable.groupBy(*keys).agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(m, SKETCH_SIZE).alias(m) for m in MEASURES]),
@@ -101,10 +104,13 @@ def thresholds(measured_docs: DataFrame, keys: list[str]) -> DataFrame:
     first = sketches.groupBy(F.col(keys[0]).alias("first_key")).agg(F.sum("n").alias("n_wide"), *merged)
     whole = sketches.agg(*[m.alias(f"{name}_whole") for m, name in zip(merged, MEASURES)])
     joined = sketches.join(first, F.col(keys[0]).eqNullSafe(F.col("first_key"))).crossJoin(F.broadcast(whole))
-    pick = lambda m: F.when(F.col("n") >= LEAST_DOCUMENTS, F.col(m)).when(F.col("n_wide") >= LEAST_DOCUMENTS, F.col(f"{m}_wide")) \
-        .otherwise(F.col(f"{m}_whole"))
-    picked = joined.select(*keys, *[pick(m).alias(m) for m in MEASURES])
-    return picked.select(*keys, *[upper_limit(F.col(m), least).alias(m) for m, (_, _, least) in MEASURES.items()])
+
+    def blended(m: str, least: float) -> Column:
+        own, wide, whole = (upper_limit(F.col(c), least) for c in (m, f"{m}_wide", f"{m}_whole"))
+        lean = lambda limit, n, wider: (F.col(n) * limit + WIDER_DOCUMENTS * wider) / (F.col(n) + WIDER_DOCUMENTS)
+        return lean(own, "n", lean(wide, "n_wide", whole))
+
+    return joined.select(*keys, *[blended(m, least).alias(m) for m, (_, _, least) in MEASURES.items()])
 
 
 def base_failed() -> Column:

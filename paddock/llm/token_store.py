@@ -131,7 +131,8 @@ class WordEncoder:
             if core.isalpha():
                 continue
             bare = core.rstrip(MARKS)
-            if bare.isalpha() and len(core) - len(bare) <= 3:
+            # The lower case of a letter can end in an accent of its own, which shares a piece with marks.
+            if bare.isalpha() and bare[-1].lower()[-1].isalpha() and len(core) - len(bare) <= 3:
                 cores[i], marked[words[i]] = bare, core[len(bare):]
             else:
                 if "<|" in core:  # special tokens are matched as they are written

@@ -238,3 +238,14 @@ def test_a_phrase_in_most_texts_is_never_held_whole(spark, monkeypatch):
     for i, w in enumerate(words):
         gone = {k for j in range(len(w) - window + 1) if seen[tuple(w[j:j + window])] > 1 for k in range(j, j + window)}
         assert got[i] == " ".join(x for k, x in enumerate(w) if k not in gone)
+
+
+def test_personal_data_in_a_long_text_of_numbers(spark):
+    # A million characters of made-up numbers, more than are gathered together.
+    mails, text = "ann@example.org or +1 555 0100 200, ", "12345678, " * 100_000
+    docs = spark.createDataFrame([(mails * 500,), (text,), (mails * 99 + "x",), (mails * 100,), (mails * 101,)], "text string")
+    found = personal_data.with_candidates(docs)
+    rows = found.select("text", F.size("found.base").alias("n"), F.size("found.numbers").alias("others"),
+                        personal_data.masked(F.col("text"), F.col("found.base")).alias("masked")).collect()
+    assert [r.n for r in rows] == [1000, 0, 198, 200, 202] and rows[1].others == 100_000
+    assert all(r.masked == r.text.replace("ann@example.org", "<email>").replace("+1 555 0100 200", "<phone>") for r in rows)
