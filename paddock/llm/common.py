@@ -68,16 +68,25 @@ def int_lists(chunks: list[bytes], width: int = 4) -> pa.ListArray:
 class Memory:
     """Results by word, of bounded size: when the newer half is full it becomes the older half, and what is used again moves back."""
 
+    #: Bytes that an entry takes besides its text, and for each character of it, about.
+    ENTRY, CHARACTER = 200, 6
+
     def __init__(self, limit: int):
+        """``limit`` is in bytes, for each half."""
         self.limit = limit
+        self.size = 0
         self.recent: dict = {}
         self.older: dict = {}
 
     def missing(self, words: set) -> list:
         """The words without a result; those that have one can be read from ``recent`` until the next call."""
+        size = lambda added: self.ENTRY * len(added) + self.CHARACTER * sum(map(len, added))
         new = words.difference(self.recent)
-        if len(self.recent) + len(new) > self.limit:
-            self.older, self.recent, new = self.recent, {}, words
+        more = size(new)
+        if self.size + more > self.limit:
+            self.older, self.recent, self.size, new = self.recent, {}, 0, words
+            more = size(new)
+        self.size += more
         # Not ``intersection``, which would go through the whole older half.
         self.recent.update({w: self.older[w] for w in new if w in self.older})
         return [w for w in new if w not in self.recent]

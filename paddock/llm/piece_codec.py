@@ -28,8 +28,8 @@ from paddock.llm.common import Memory, int_lists, text_slices
 
 SPACE = "▁"
 STRETCHES = re.compile(f"\n[^{SPACE}\n]*|{SPACE}+[^{SPACE}\n]*")
-#: Distinct stretches that a worker remembers, twice over.
-REMEMBERED = 1_000_000
+#: Bytes of encoded stretches that a worker remembers, twice over.
+REMEMBERED = 150_000_000
 
 
 class PieceEncoder:

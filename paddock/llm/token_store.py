@@ -28,9 +28,9 @@ RANK_BITS = 512
 #: Tokens after which a block is closed (a document is never split).
 BLOCK_TOKENS = 1_000_000
 #: Characters of text encoded together; the longer, the more often a word comes again.
-SLICE_CHARS = 4_000_000
-#: Distinct words that a worker remembers, twice over.
-REMEMBERED = 1_000_000
+SLICE_CHARS = 3_000_000
+#: Bytes of encoded words that a worker remembers, twice over.
+REMEMBERED = 150_000_000
 #: Marks that never share a piece with the letters before them.
 MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
 #: What the vocabulary writes at the end of a piece that closes a word, and words encoded in one line.

@@ -20,8 +20,8 @@ from paddock.llm.common import Memory, text_slices
 
 #: Words are runs of letters, digits and marks; every other visible character is a word of its own.
 WORDS = re.compile(r"\w+|[^\w\s]")
-#: Distinct words that a task remembers, twice over.
-REMEMBERED = 500_000
+#: Bytes of counted words that a task remembers, twice over.
+REMEMBERED = 120_000_000
 
 
 def pieces_of_model(model: bytes) -> tuple[list[str], list[str]]:
