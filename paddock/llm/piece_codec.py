@@ -29,7 +29,7 @@ from paddock.llm.common import Memory, int_lists, text_slices
 SPACE = "▁"
 STRETCHES = re.compile(f"\n[^{SPACE}\n]*|{SPACE}+[^{SPACE}\n]*")
 #: Bytes of encoded stretches that a worker remembers, twice over.
-REMEMBERED = 150_000_000
+REMEMBERED = 80_000_000
 
 
 class PieceEncoder:
