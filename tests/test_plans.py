@@ -46,7 +46,10 @@ def test_reports_read_only_the_results_columns_they_need(spark, data_dir, report
 
 def test_seasons_of_deliveries_are_counted_in_one_pass(spark, data_dir):
     plan = plan_text(jobs.affected_seasons(spark, os.path.join(data_dir, "sf0.001")))
-    assert plan.count("FileScan") == 5  # results and four dimensions, however many deliveries there are
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    dates = [line for line in scans if "ReadSchema: struct<file_date:string>" in line]
+    # Results and four dimensions, however many deliveries there are; the dimensions' dates are read apart.
+    assert len(scans) - len(dates) == 5 and len(dates) == 4
 
 
 def test_upsert_leaves_untouched_partitions_alone(spark, data_dir):
