@@ -201,6 +201,37 @@ def test_search_in_blocks_finds_the_same(spark, monkeypatch):
     assert run() == whole and any(m for _, m in whole.values())
 
 
+def test_matches_cover_what_brute_force_finds(spark):
+    # Texts over few words, so that passages stand several times in items and in documents; some items are shorter than a window.
+    random.seed(12)
+    texts = lambda n, most: [" ".join(random.choices("abc", k=random.randint(0, most))) for _ in range(n)]
+    items, docs, window = dict(enumerate(texts(25, 20))), [*texts(40, 60), None, "", "a " * 70, "a, B! c? " * 20], 6
+    found = benchmark_overlap.find_matches(spark.createDataFrame(list(enumerate(docs)), "doc_id bigint, text string"),
+                                           spark.createDataFrame(list(items.items()), "item_id bigint, text string"), window)
+    rows = found.withColumn("n_hit", benchmark_overlap.covered_words(F.col("matches"))).collect()
+    assert len(rows) == len(docs)
+    for row in rows:
+        words = [w.decode() for w in benchmark_overlap.words_of(docs[row.doc_id] or "")]
+        hit, holding = set(), set()
+        for name, text in items.items():
+            item = text.split()
+            width = min(window, len(item))
+            sequences = {tuple(item[i:i + width]) for i in range(len(item) - width + 1)} if item else set()
+            starts = [i for i in range(len(words) - width + 1) if tuple(words[i:i + width]) in sequences]
+            hit.update(k for i in starts for k in range(i, i + width))
+            holding.update([str(name)] if starts else [])
+        assert (row.n_words, row.n_hit, {m.item_id for m in row.matches}) == (len(words), len(hit), holding)
+        for m in row.matches:
+            assert words[m.doc_word:m.doc_word + m.n_words] == items[int(m.item_id)].split()[m.item_word:m.item_word + m.n_words]
+
+
+def test_a_repetitive_text_against_a_repetitive_item(spark):
+    docs = spark.createDataFrame([(1, "again and " * 100_000)], "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "and again " * 10_000)], "item_id bigint, text string")
+    row = benchmark_overlap.find_matches(docs, items, 10).select("n_words", benchmark_overlap.covered_words(F.col("matches")).alias("n_hit")).first()
+    assert tuple(row) == (200_000, 200_000)
+
+
 def test_repeated_passages_match_brute_force(spark):
     # Texts over few words, so passages recur within and across them.
     random.seed(10)
