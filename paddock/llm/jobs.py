@@ -24,7 +24,7 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     coded = piece_codec.encode_and_decode(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                         digest(F.concat_ws(" ", F.col("ids").cast("array<string>"))).alias("ids_sha256"),
-                        digest(F.col("decoded")).alias("decoded_sha256"), "n_corrected")
+                        digest(F.col("decoded")).alias("decoded_sha256"))
 
 
 def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:

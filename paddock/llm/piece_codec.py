@@ -49,7 +49,6 @@ class PieceEncoder:
                 self.ids[piece], self.scores[piece] = i, self.library.get_score(i)
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.memory = Memory(REMEMBERED)
-        self.corrected: set[str] = set()
 
     def merge(self, text: str) -> list[str]:
         """Symbols left when the agenda of adjacent pairs is empty."""
@@ -81,7 +80,7 @@ class PieceEncoder:
         return out
 
     def learn(self, keys: list[str]) -> None:
-        """Encode new stretches and hold them against the library, whose ids stand where the two differ.
+        """Encode new stretches and hold them against the library; a difference is an error.
 
         The library puts a space before every text but an empty one. That space is what a
         key leaves out; before a line break it is a piece too many.
@@ -89,19 +88,18 @@ class PieceEncoder:
         checked = self.library.encode([k.replace(SPACE, " ") for k in keys], num_threads=1)
         for key, expected in zip(keys, checked):
             ids = self.encode_stretch(key)
-            if key and ids != (expected := expected[key[0] == "\n":]):
-                self.corrected.add(key)
-                ids = expected
+            if key and ids != expected[key[0] == "\n":]:
+                raise ValueError(f"the agenda and the sentencepiece library encode {key!r} differently")
             self.memory.recent[key] = array("i", ids).tobytes()
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[bytes, int]]:
-        """For each text its ids as packed 32-bit integers, and how many stretches the library corrected."""
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """For each text its ids as packed 32-bit integers."""
         split = [keys_of(t) for t in texts]
         if new := self.memory.missing(set().union(*split)):
             self.learn(new)
-        known, corrected = self.memory.recent, self.corrected
+        known = self.memory.recent
         for keys in split:
-            yield b"".join(map(known.__getitem__, keys)), sum(k in corrected for k in keys) if corrected else 0
+            yield b"".join(map(known.__getitem__, keys))
 
 
 def keys_of(text: str) -> list[str]:
@@ -122,24 +120,21 @@ def piece_encoder(model: bytes) -> PieceEncoder:
 def encode_and_decode(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Encode whole texts, close each with the end id, and decode the ids again.
 
-    Returns one row per input row: the id column, ``ids`` (array<int>),
-    ``decoded`` (string) and ``n_corrected``, the stretches for which the
-    library's ids replaced the agenda's. A NULL or empty text has the end id
-    alone and decodes to an empty text; other columns are left out, so their
-    names can't clash.
+    Returns one row per input row: the id column, ``ids`` (array<int>) and
+    ``decoded`` (string). A NULL or empty text has the end id alone and decodes
+    to an empty text; other columns are left out, so their names can't clash.
+    The job fails if the library encodes any stretch of text differently.
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model)
         end = array("i", [encoder.library.eos_id()]).tobytes()
         for part, texts in text_slices(batches):
-            coded = list(encoder.encode(texts))
-            packed = [ids + end for ids, _ in coded]
+            packed = [ids + end for ids in encoder.encode(texts)]
             decoded = [encoder.library.decode(array("i", ids).tolist()) for ids in packed]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), int_lists(packed), pa.array(decoded, pa.string()), pa.array([n for _, n in coded], pa.int64())],
-                names=[id_column, "ids", "decoded", "n_corrected"])
+                [part.column(0), int_lists(packed), pa.array(decoded, pa.string())], names=[id_column, "ids", "decoded"])
 
     rows = docs.select(F.col(id_column), F.col(text_column))
     kind = rows.schema[0].dataType.simpleString()
-    return rows.mapInArrow(encode, f"`{id_column}` {kind}, ids array<int>, decoded string, n_corrected bigint")
+    return rows.mapInArrow(encode, f"`{id_column}` {kind}, ids array<int>, decoded string")

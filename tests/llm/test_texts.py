@@ -39,7 +39,7 @@ def test_pieces_match_the_library(spark, docs, texts):
     assert len(got) == len(texts)
     for i, text in enumerate(texts):
         ids = [*library.encode(text or ""), library.eos_id()]
-        assert (got[i].ids, got[i].decoded, got[i].n_corrected) == (ids, library.decode(ids), 0)
+        assert (got[i].ids, got[i].decoded) == (ids, library.decode(ids))
 
 
 def test_piece_counts_match_the_library():
