@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.operators import history as hist
-from paddock.operators.changes import upsert
 from paddock.operators.dedup import first_per_key, last_per_key
+from paddock.sinks.buckets import BucketedTable
 
 VALUES = ["forename", "surname", "dob"]
 MASTER_SCHEMA = "driver_id BIGINT, forename STRING, surname STRING, dob DATE, updated_at TIMESTAMP"
@@ -57,11 +57,9 @@ def current_master(updates: DataFrame) -> DataFrame:
     return last.filter(F.col(hist.PRESENT)).select("driver_id", *VALUES, "updated_at")
 
 
-def apply_file(master: DataFrame, file_winners: DataFrame) -> DataFrame:
-    """One version step: upsert the file's winning upserts, then remove its winning deletes."""
-    ups = file_winners.filter(F.col(hist.PRESENT)).select("driver_id", *VALUES, "updated_at")
-    deletes = file_winners.filter(~F.col(hist.PRESENT)).select("driver_id")
-    return upsert(master, ups, ["driver_id"]).join(deletes, ["driver_id"], "left_anti")
+def store_file(master: BucketedTable, file_winners: DataFrame, version: int) -> list[int]:
+    """Write one version of the stored master: the file's winning upserts go in, its winning deletes go out."""
+    return master.merge(file_winners, version, deleted=~F.col(hist.PRESENT))
 
 
 def partial_merge_state(updates: DataFrame) -> DataFrame:

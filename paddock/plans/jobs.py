@@ -58,6 +58,7 @@ from paddock.plans.replay import (
     race_results_state,
     with_audit,
 )
+from paddock.sinks.buckets import BucketedTable
 from paddock.sinks.tables import append, read_back, replace_groups, staged_rewrite, write_path
 from paddock.sources.readers import read_landing, read_table
 from paddock import streaming
@@ -698,23 +699,17 @@ def _updates(spark: SparkSession, landing: str) -> DataFrame:
 def driver_updates_merge(spark: SparkSession, landing: str) -> DataFrame:
     """Apply the change files in order and return the current driver master.
 
-    The master is written after every file as its own snapshot folder
-    (``version=<k>``): version k is the upsert of the file's winning upserts
-    into version k-1, minus its winning deletes. Nothing is overwritten while
-    it is read, so no staging is needed, and a rerun rewrites only the
-    snapshot it was writing.
+    Version k of the stored master is the upsert of the k-th file's winning
+    upserts into version k-1, minus its winning deletes. Only the key buckets
+    that a file touches are written again.
     """
     updates = _updates(spark, landing)
-    wh = _warehouse(spark, "driver-master")
-    target = wh.presentation("drivers_master")
+    master = BucketedTable(spark, _warehouse(spark, "driver-master").presentation("drivers_master"), driver_master.MASTER_SCHEMA, "driver_id")
     file_winners = driver_master.winners(updates).cache()
-    count = driver_master.last_version(spark, updates)
-    for v in range(1, count + 1):
-        previous = read_back(spark, f"{target}/version={v - 1}", driver_master.MASTER_SCHEMA)
-        step = driver_master.apply_file(previous, file_winners.filter(F.col("version") == v))
-        write_path(step, f"{target}/version={v}")
+    for version in range(1, driver_master.last_version(spark, updates) + 1):
+        driver_master.store_file(master, file_winners.filter(F.col("version") == version), version)
     file_winners.unpersist()
-    return read_back(spark, f"{target}/version={count}", driver_master.MASTER_SCHEMA)
+    return master.read()
 
 
 def driver_updates_partial_merge(spark: SparkSession, landing: str) -> DataFrame:

@@ -16,7 +16,7 @@ from the checkpoint neither loses nor repeats a delivery.
   the row of the latest delivery stays.
 * The driver master: a streaming aggregation keeps each driver's winning
   change in Spark's state store; each micro-batch's updated drivers are
-  upserted into the table.
+  upserted into their key buckets.
 * Live standings: after the results of a micro-batch land, the seasons it
   touches are recomputed from the stored results, which retracts the old
   version of a corrected result.
@@ -32,6 +32,7 @@ from paddock.operators.dedup import first_per_key, last_per_key
 from paddock.operators.ranking import rank_by
 from paddock.plans.replay import with_audit
 from paddock.session import run_folder
+from paddock.sinks.buckets import BucketedTable
 from paddock.sinks.files import path_exists, read_marker, write_marker
 from paddock.sinks.tables import read_back, read_partitions, staged_rewrite, table_exists, write_path
 from paddock.sources.feeds import LAP_TIMES, PARTITION_COLUMN, RESULTS, FeedSpec, race_range
@@ -141,7 +142,7 @@ def lap_times_stream_dedup(spark: SparkSession, landing: str, files_per_trigger:
     return read_back(spark, table).drop(PARTITION_COLUMN)
 
 
-def driver_updates_stream(spark: SparkSession, landing: str) -> DataFrame:
+def driver_updates_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """The driver master kept current from the change feed read as a stream.
 
     Per driver, the change with the greatest (file date, updated_at) is the
@@ -150,8 +151,8 @@ def driver_updates_stream(spark: SparkSession, landing: str) -> DataFrame:
     older change cannot bring them back.
     """
     root = run_folder(spark, "drivers-stream")
-    table = f"{root}/presentation/drivers_master"
-    updates = read_feed_stream(spark, landing, name="driver_updates", schema=UPDATES_SCHEMA)
+    table = BucketedTable(spark, f"{root}/presentation/drivers_master", MASTER_SCHEMA, "driver_id")
+    updates = read_feed_stream(spark, landing, name="driver_updates", schema=UPDATES_SCHEMA, files_per_trigger=files_per_trigger)
     winning = updates.groupBy(F.col("driverId").alias("driver_id")).agg(
         F.max_by(F.struct("forename", "surname", "dob", "updated_at", "change_date", "change_type"),
                  F.struct("change_date", "updated_at")).alias("w"))
@@ -159,15 +160,10 @@ def driver_updates_stream(spark: SparkSession, landing: str) -> DataFrame:
                           (F.col("w.change_type") != F.lit("upsert")).alias("deleted"))
 
     def upsert_changed(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()  # used twice below; the stateful aggregation must run once
-        current = read_back(spark, table, MASTER_SCHEMA)
-        merged = current.join(changed.select("driver_id"), ["driver_id"], "left_anti").unionByName(changed)
-        staged_rewrite(spark, merged, table, f"{root}/_staging/drivers_master/{batch_id}", whole=True)
-        changed.unpersist()
+        table.merge(changed, batch_id + 1)
 
     _run(flat.writeStream.outputMode("update").foreachBatch(upsert_changed), f"{root}/_checkpoint")
-    master = read_back(spark, table, MASTER_SCHEMA)
-    return master.filter(~F.col("deleted")).select("driver_id", "forename", "surname", "dob", "updated_at")
+    return table.read().filter(~F.col("deleted")).select("driver_id", "forename", "surname", "dob", "updated_at")
 
 
 def live_driver_standings(spark: SparkSession, landing: str, races: DataFrame) -> DataFrame:
