@@ -11,7 +11,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.session import run_folder
+from paddock.session import materialize as materialize
 
 #: Characters of text that one output batch of a Python stage covers, so that memory follows texts, not row counts.
 BATCH_CHARS = 1_000_000
@@ -21,17 +21,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write a DataFrame to the shared working folder and read it back.
-
-    Cuts the lineage at a point that several later jobs start from; the copy
-    survives lost executors.
-    """
-    path = run_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row and pass it to ``use``, also where ``use`` names it inside a lambda."""
     return F.transform(F.array(value), use)[0]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.operators.components import connected_components
+from paddock.session import materialize
+
 # percentile_approx accuracy: rank error at most laps / ACCURACY (here 0.01% of the laps, under the 1% allowed).
 QUANTILE_ACCURACY = 10000
 # Relative standard deviation asked of the distinct-count sketch (HyperLogLog++).
@@ -32,32 +35,19 @@ def distinct_drivers(laps: DataFrame, races: DataFrame) -> DataFrame:
         F.approx_count_distinct("driver_id", DISTINCT_RSD).alias("drivers"), F.count(F.lit(1)).alias("laps"))
 
 
-def teammate_components(spark: SparkSession, results: DataFrame) -> DataFrame:
+def teammate_components(results: DataFrame) -> DataFrame:
     """Connected networks of team-mates: each driver with the smallest driver id it reaches.
 
-    The graph is bipartite: drivers and entries (race, team). Linking every
-    driver of an entry to the entry, instead of emitting every pair of
-    team-mates, keeps the edges linear in the rows. Labels (smallest driver id)
-    then flow driver -> entry -> driver by two aggregations per round until
-    none changes (rounds grow with the network's diameter, not its size); each round's labels are checkpointed into the session's
-    checkpoint folder, which cuts the lineage and survives lost executors.
+    Every driver of an entry (race, team) is linked to the entry's lowest
+    driver id, not to each team-mate, which keeps the links linear in the rows.
     """
-    from paddock.session import checkpoint_root
-
-    checkpoint_root(spark)
-    edges = results.filter(F.col("driver_id").isNotNull() & F.col("constructor_id").isNotNull()).select(
-        "driver_id", F.struct("race_id", "constructor_id").alias("entry")).distinct().checkpoint()
-    labels = edges.select("driver_id").distinct().withColumn("component_id", F.col("driver_id"))
-    while True:
-        entry_label = edges.join(labels, ["driver_id"]).groupBy("entry").agg(F.min("component_id").alias("label"))
-        offered = edges.join(entry_label, ["entry"]).groupBy("driver_id").agg(F.min("label").alias("offer"))
-        updated = labels.join(offered, ["driver_id"], "left").select(
-            "driver_id", F.least("component_id", F.coalesce("offer", "component_id")).alias("component_id"),
-            (F.col("offer") < F.col("component_id")).alias("moved"))
-        updated = updated.checkpoint()
-        moved = updated.filter(F.col("moved")).limit(1).count()
-        labels = updated.select("driver_id", "component_id")
-        if moved == 0:
-            break
+    entered = results.filter(F.col("driver_id").isNotNull() & F.col("constructor_id").isNotNull()).select(
+        "driver_id", F.struct("race_id", "constructor_id").alias("entry"))
+    # Both sides are as large as the results; their file size says little about that, so they are never broadcast.
+    entered = materialize(entered.distinct(), "entries")
+    lowest = entered.groupBy("entry").agg(F.min("driver_id").alias("lowest"))
+    roots = connected_components(entered.join(lowest.hint("merge"), ["entry"]).select("driver_id", "lowest"))
+    labels = entered.select("driver_id").distinct().join(roots.withColumnRenamed("node", "driver_id"), ["driver_id"], "left").select(
+        "driver_id", F.coalesce("root", "driver_id").alias("component_id"))
     sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, ["component_id"]).select("driver_id", "component_id", "size")

@@ -5,7 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.plans import jobs
+from paddock.operators import components
+from paddock.plans import jobs, networks
 from tests.compare import duck
 from paddock.plans.racing_sql import PROCESSED_SQL
 
@@ -75,3 +76,12 @@ def test_components_match_union_find(spark, landing):
     want = {d: (min(m), len(m)) for m in members.values() for d in m}
     got = {r.driver_id: (r.component_id, r.size) for r in jobs.teammate_components(spark, landing).collect()}
     assert got == want
+
+
+def test_a_long_chain_of_team_mates_takes_few_rounds(spark, monkeypatch):
+    rounds, keep = [], components.materialize
+    monkeypatch.setattr(components, "materialize", lambda df, label: rounds.append(label) or keep(df, label))
+    results = spark.createDataFrame([(i, i + k, 1) for i in range(1, 60) for k in (0, 1)] + [(99, 99, 1), (1, 1, None)], "race_id INT, driver_id INT, constructor_id INT")
+    got = {r.driver_id: (r.component_id, r.size) for r in networks.teammate_components(results).collect()}
+    assert got == {99: (99, 1)} | {i: (1, 60) for i in range(1, 61)}
+    assert len(rounds) < 12
