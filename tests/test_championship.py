@@ -1,5 +1,6 @@
 """Title chances against every possible rest of the season, and schema drift in small files made up for the tests."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import product
 
@@ -53,3 +54,13 @@ def test_drift_between_files_and_declared_fields(spark, tmp_path):
     assert found(RESULTS) == {("unreadable", None): 1}
     lines = feed_checks.read_undeclared(spark, str(folder / "constructors.json"))
     assert {r.unreadable for r in lines.where("fields is null").collect()} == {'{"constructorId":3', '{"constructorId":3} and more', '{"constructorId":3},{"constructorId":4}', "5", ""}
+
+
+def test_played_seasons_are_summed_where_they_are_drawn(spark):
+    rows = spark.createDataFrame([(1, 1, 1, 8.0), (1, 2, 2, 6.0), (2, 2, 1, 8.0)], RESULTS_COLUMNS)
+    races = spark.createDataFrame([(i, 2021, i) for i in range(1, 300)], RACES_COLUMNS)
+    got = championship.title_chances(rows, races)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(id#\d+L, (driver_id|drawn)", plan)
+    # In all but a few of these seasons driver 2, who scores in both races, is far ahead.
+    assert {r.driver_id: round(r.chance, 2) for r in got.collect()} == {1: 0.0, 2: 1.0}
