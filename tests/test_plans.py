@@ -1,6 +1,7 @@
 """Plan and layout checks: pushdown, pruning, one shuffle where one suffices, untouched partitions unchanged."""
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paddock.plans import jobs
 from paddock.plans.ingestion import LandingSource, Warehouse, ingest_delivery
+from paddock.sources import readers
 from paddock.sources.feeds import RESULTS
 from paddock.sources.readers import read_delivery
 
@@ -96,3 +98,12 @@ def test_range_width_is_stored_with_the_warehouse(spark, data_dir):
     assert all(int(n.split("=")[1]) < 10 or int(n.split("=")[1]) > 10**9
                for n in os.listdir(table) if n.startswith("race_range="))
     assert suggest_range_width(600.0) == 3333 and suggest_range_width(0.0) == 2_000_000
+
+
+@pytest.mark.parametrize("job", [jobs.lap_time_stats])
+def test_tasks_of_lap_reports_grow_with_the_feed(spark, data_dir, monkeypatch, job):
+    landing = os.path.join(data_dir, "sf0.001")
+    size = os.path.getsize(os.path.join(landing, "lap_times.parquet"))
+    monkeypatch.setattr(readers, "TASK_BYTES", size // 37 + 1)
+    plan = job(spark, landing)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(race_id#\d+L, driver_id#\d+L, 37\), REPARTITION_BY_NUM", plan)
