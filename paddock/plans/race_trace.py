@@ -30,21 +30,26 @@ def race_gaps(laps: DataFrame) -> DataFrame:
         placed(F.col("elapsed_ms") - F.min("elapsed_ms").over(field)).alias("gap_ms"), placed(F.col("elapsed_ms") - ahead).alias("interval_ms"))
 
 
-def overtakes(laps: DataFrame, stops: DataFrame) -> DataFrame:
+def overtakes(laps: DataFrame, stops: DataFrame, tasks: int = 200) -> DataFrame:
     """Per race and driver: passes made and suffered on the track, and how many different rivals were passed.
 
     A pass is a change of order between two laps in a row that both drivers
-    finished, neither of them with a pit stop on either lap.
+    finished, neither of them with a pit stop on either lap. The laps' fields
+    are dealt to ``tasks`` tasks.
     """
     before = Window.partitionBy(*ENTRY).orderBy("lap")
     follows = F.lag("lap").over(before) == F.col("lap") - 1
     moves = laps.select(*ENTRY, "lap", "position", F.when(follows, F.lag("position").over(before)).alias("was"))
-    stopped = stops.select(*ENTRY, F.explode(F.array("lap", F.col("lap") + 1)).alias("lap")).distinct()
-    racing = moves.where("position is not null and was is not null").join(stopped, [*ENTRY, "lap"], "left_anti")
-    rival = racing.select("race_id", "lap", F.col("driver_id").alias("rival_id"), F.col("position").alias("rival_position"), F.col("was").alias("rival_was"))
-    passed = (F.col("was") > F.col("rival_was")) & (F.col("position") < F.col("rival_position"))
-    # A lap's field is a few dozen cars; only the passes leave the join.
-    pairs = racing.join(rival, ["race_id", "lap"]).where(passed).groupBy(*ENTRY, "rival_id").agg(F.count("*").alias("n"))
+    # The stops of a driver in a race join on the key by which the laps are dealt out already.
+    stopped = stops.select(*ENTRY, F.explode(F.array("lap", F.col("lap") + 1)).alias("lap")).groupBy(*ENTRY).agg(F.collect_set("lap").alias("stopped"))
+    racing = moves.where("position is not null and was is not null").join(stopped, ENTRY, "left").where(
+        ~F.coalesce(F.array_contains("stopped", F.col("lap")), F.lit(False)))
+    # A lap's field is a few dozen cars; only the passes leave it.
+    field = racing.repartition(tasks, "race_id", "lap").groupBy("race_id", "lap").agg(F.collect_list(F.struct("driver_id", "position", "was")).alias("field"))
+    passed = F.filter("field", lambda rival: (F.col("car.was") > rival["was"]) & (F.col("car.position") < rival["position"]))
+    pairs = field.select("race_id", "field", F.explode("field").alias("car")).select(
+        "race_id", F.col("car.driver_id").alias("driver_id"), F.explode(passed).alias("rival")).groupBy(
+        *ENTRY, F.col("rival.driver_id").alias("rival_id")).agg(F.count("*").alias("n"))
     made = F.struct("driver_id", F.col("n").alias("made"), F.lit(0).cast("bigint").alias("suffered"), F.lit(1).alias("rivals"))
     suffered = F.struct(F.col("rival_id").alias("driver_id"), F.lit(0).cast("bigint").alias("made"), F.col("n").alias("suffered"), F.lit(0).alias("rivals"))
     nothing = laps.select(*ENTRY, *[F.lit(0).alias(c) for c in ("made", "suffered", "rivals")])

@@ -100,7 +100,7 @@ def test_range_width_is_stored_with_the_warehouse(spark, data_dir):
     assert suggest_range_width(600.0) == 3333 and suggest_range_width(0.0) == 2_000_000
 
 
-@pytest.mark.parametrize("job", [jobs.lap_time_stats, jobs.stint_pace])
+@pytest.mark.parametrize("job", [jobs.lap_time_stats, jobs.stint_pace, jobs.overtakes])
 def test_tasks_of_lap_reports_grow_with_the_feed(spark, data_dir, monkeypatch, job):
     landing = os.path.join(data_dir, "sf0.001")
     size = os.path.getsize(os.path.join(landing, "lap_times.parquet"))
