@@ -127,10 +127,11 @@ def lap_times_stream_dedup(spark: SparkSession, landing: str, files_per_trigger:
 
     def upsert_latest(batch: DataFrame, batch_id: int) -> None:
         laps = LAP_TIMES.conform(batch).withColumn(PARTITION_COLUMN, race_range("race_id")).select(*columns)
-        laps = last_per_key(laps, [*LAP_KEYS, PARTITION_COLUMN], "file_date").persist()
+        # One shuffle by race range serves the pick and the write.
+        laps = last_per_key(laps.repartition(PARTITION_COLUMN), [*LAP_KEYS, PARTITION_COLUMN], "file_date").persist()
         ranges = [(r[0],) for r in laps.select(PARTITION_COLUMN).distinct().collect()]
         if not table_exists(spark, table):
-            write_path(laps, table, [PARTITION_COLUMN])
+            write_path(laps, table, [PARTITION_COLUMN], clustered=True)
         elif ranges:
             seen = read_partitions(spark, table, [PARTITION_COLUMN], ranges, laps.schema)
             merged = last_per_key(seen.unionByName(laps), [*LAP_KEYS, PARTITION_COLUMN], "file_date")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.plans import jobs
+from paddock.streaming import loads
 from tests.compare import rows_of
 
 
@@ -69,3 +70,15 @@ def test_results_sink_survives_replays_and_split_deliveries(spark, landing):
     sink(halves[1], 2)
     cols = ["result_id", "race_id", "driver_id", "constructor_id", "position", "points", "file_date"]
     assert rows_of(sink.read(), cols) == rows_of(jobs.ingest_results(spark, landing), cols)
+
+
+def test_laps_are_picked_where_their_race_range_is_written(spark, data_dir, monkeypatch):
+    spread, write = [], loads.write_path
+
+    def checked(df, *args, **options):
+        spread.append(df.withColumn("task", F.spark_partition_id()).groupBy("race_range").agg(F.count_distinct("task").alias("n")).agg(F.max("n")).first()[0])
+        write(df, *args, **options)
+
+    monkeypatch.setattr(loads, "write_path", checked)
+    assert loads.lap_times_stream_dedup(spark, os.path.join(data_dir, "sf0.001")).count() > 0
+    assert spread == [1]
