@@ -30,7 +30,7 @@ def _finished(spark: SparkSession, path: str) -> list[int]:
 
 
 def _replaced(path: str) -> str:
-    """Folder of the races that loads wrote anew."""
+    """Folder of the races that loads wrote anew, partitioned like the table."""
     return f"{path}/_loads/replaced"
 
 
@@ -86,10 +86,10 @@ def upsert_groups(spark: SparkSession, batch: DataFrame, path: str, keys: Sequen
     try:
         touched = touched_partitions(batch, partition_by)
         if touched:
-            groups = batch.select(group).distinct()
+            groups = batch.select(group, *partition_by).distinct()
             stored = read_loads(spark, path, batch.schema, group, partition_by, touched).join(groups, group, "left_semi")
             append(numbered(upsert(stored.select(*batch.columns), batch, keys)), path, partition_by)
-            append(numbered(groups), _replaced(path))
+            append(numbered(groups), _replaced(path), partition_by)
             write_marker(spark, f"{path}/_loads/finished/{load}", "finished")
         return touched
     finally:
