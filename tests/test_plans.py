@@ -107,3 +107,16 @@ def test_tasks_of_lap_reports_grow_with_the_feed(spark, data_dir, monkeypatch, j
     monkeypatch.setattr(readers, "TASK_BYTES", size // 37 + 1)
     plan = job(spark, landing)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(race_id#\d+L, driver_id#\d+L, 37\), REPARTITION_BY_NUM", plan)
+
+
+def test_joining_stops_leaves_laps_where_they_are(spark, data_dir):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "211"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = jobs.stint_pace(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert "SortMergeJoin" in plan and not re.search(r"hashpartitioning\(race_id#\d+L, driver_id#\d+L, 211\)", plan)
