@@ -25,18 +25,19 @@ from paddock.sinks.tables import append, read_back, read_partitions, table_exist
 LOAD = "load_number"
 
 
-def _finished(spark: SparkSession, path: str) -> list[int]:
+def finished_loads(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the loads that a reader of the table sees."""
     return [int(name) for name in list_names(spark, f"{path}/_loads/finished")]
 
 
 def _replaced(path: str) -> str:
-    """Folder of the races that loads wrote anew, partitioned like the table."""
+    """Folder of the races that loads wrote anew; it has the table's partition columns, but only one partition is in use."""
     return f"{path}/_loads/replaced"
 
 
 def _standing(spark: SparkSession, path: str, rows: DataFrame, group: str) -> DataFrame:
     """Rows of finished loads that no later load has written anew."""
-    finished = _finished(spark, path)
+    finished = finished_loads(spark, path)
     rows = rows.where(F.col(LOAD).isNull() | F.col(LOAD).isin(finished)) if finished else rows.where(F.col(LOAD).isNull())
     if path_exists(spark, _replaced(path)):
         replaced = read_back(spark, _replaced(path), f"{group} BIGINT, {LOAD} BIGINT").where(F.col(LOAD).isin(finished))
@@ -45,6 +46,13 @@ def _standing(spark: SparkSession, path: str, rows: DataFrame, group: str) -> Da
     return rows
 
 
+def groups_since(spark: SparkSession, path: str, group: str, known: Sequence[int]) -> DataFrame:
+    """The groups that finished loads other than the ``known`` ones wrote anew; all others are as they were."""
+    new = [n for n in finished_loads(spark, path) if n not in known]
+    notes = read_back(spark, _replaced(path), f"{group} BIGINT, {LOAD} BIGINT")
+    return notes.where(F.col(LOAD).isin(new)).select(group).distinct()
+
+
 def _stored(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField(LOAD, LongType())])
 
@@ -59,7 +67,7 @@ def read_loads(spark: SparkSession, path: str, schema: StructType, group: str, p
 
 def loads_query(spark: SparkSession, path: str, group: str) -> str:
     """SQL text for the same rows, as of now."""
-    finished = ", ".join(map(str, _finished(spark, path)))
+    finished = ", ".join(map(str, finished_loads(spark, path)))
     query = f"SELECT * EXCEPT ({LOAD}) FROM parquet.`{path}` AS t WHERE {LOAD} IN ({finished})"
     if path_exists(spark, _replaced(path)):
         query += (f" AND NOT EXISTS (SELECT 1 FROM parquet.`{_replaced(path)}` AS r"
@@ -74,7 +82,7 @@ def upsert_groups(spark: SparkSession, batch: DataFrame, path: str, keys: Sequen
     Returns the partitions that the batch touches, None for a first load. The
     batch comes clustered by partition.
     """
-    finished = _finished(spark, path)
+    finished = finished_loads(spark, path)
     # Loads are numbered by their time, so that a stopped one never shares its number.
     load = max([time.time_ns() // 1000, *[n + 1 for n in finished]])
     numbered = lambda rows: rows.withColumn(LOAD, F.lit(load).cast("bigint"))
@@ -86,10 +94,13 @@ def upsert_groups(spark: SparkSession, batch: DataFrame, path: str, keys: Sequen
     try:
         touched = touched_partitions(batch, partition_by)
         if touched:
-            groups = batch.select(group, *partition_by).distinct()
+            groups = batch.select(group).distinct()
             stored = read_loads(spark, path, batch.schema, group, partition_by, touched).join(groups, group, "left_semi")
-            append(numbered(upsert(stored.select(*batch.columns), batch, keys)), path, partition_by)
-            append(numbered(groups), _replaced(path), partition_by)
+            # A few rows for each of many partitions: one task for all of them would write file after file.
+            rows = numbered(upsert(stored.select(*batch.columns), batch, keys)).repartition(len(touched), *partition_by)
+            write_path(rows, path, partition_by, mode="append", clustered=True)
+            # Every reader takes all notes, so they are not spread over the table's partitions.
+            append(numbered(groups).withColumns({c: F.lit(0) for c in partition_by}), _replaced(path), partition_by)
             write_marker(spark, f"{path}/_loads/finished/{load}", "finished")
         return touched
     finally:

@@ -34,3 +34,15 @@ def test_a_load_writes_only_the_races_that_it_touches(spark, monkeypatch):
     assert read() == want - {(1, 1, "b")} | {(1, 1, "d")}
     named = spark.sql(loads.loads_query(spark, path, "race_id"))
     assert rows_of(named.select("race_id", "lap", "v")) == dict.fromkeys(read(), 1)
+
+
+def test_a_small_load_notes_its_races_in_few_files(spark):
+    path = run_folder(spark, "loads")
+    rows = lambda races, v: spark.createDataFrame([(r, 1, v, r) for r in races], SCHEMA)
+    load = lambda races, v: loads.upsert_groups(spark, rows(races, v), path, ["race_id", "lap"], "race_id", ["part"])
+    load(range(40), "a")
+    known = loads.finished_loads(spark, path)
+    load(range(10, 40), "b")
+    assert {r.race_id for r in loads.groups_since(spark, path, "race_id", known).collect()} == set(range(10, 40))
+    assert loads.groups_since(spark, path, "race_id", loads.finished_loads(spark, path)).isEmpty()
+    assert len(spark.read.parquet(f"{path}/_loads/replaced").inputFiles()) < 10
