@@ -120,3 +120,17 @@ def test_joining_stops_leaves_laps_where_they_are(spark, data_dir):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert "SortMergeJoin" in plan and not re.search(r"hashpartitioning\(race_id#\d+L, driver_id#\d+L, 211\)", plan)
+
+
+def test_race_ranges_widen_with_the_number_of_races(spark, tmp_path):
+    from paddock.plans.ingestion import range_width, read_processed
+    from paddock.sources.feeds import LAP_TIMES
+
+    laps = spark.range(13_000).selectExpr("id AS raceId", "id % 7 AS driverId", "1 AS lap", "'2021-03-21' AS file_date")
+    schema = spark.createDataFrame([], LAP_TIMES.landing_schema).schema
+    laps.select(*[F.col(f.name).cast(f.dataType) if f.name in laps.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]) \
+        .write.parquet(f"{tmp_path}/lap_times")
+    wh = Warehouse(f"{tmp_path}/wh")
+    ingest_delivery(spark, wh, LandingSource(str(tmp_path)), "2021-03-21", feeds=[LAP_TIMES], counts=False)
+    assert 180 < range_width(spark, wh) < 230  # some 64 ranges
+    assert read_processed(spark, wh, LAP_TIMES).select("race_id").distinct().count() == 13_000
