@@ -63,6 +63,15 @@ def test_comparison_of_digests(spark):
     assert [tuple(r) for r in found] == [("t", 2, 1, 1, 1)]
 
 
+def test_comparison_of_tables(spark):
+    table = lambda rows: spark.createDataFrame(rows, "race_id BIGINT, driver_id BIGINT, lap INT, time STRING, file_date STRING")
+    before = table([(1, 1, 1, "a", "x"), (1, 1, 2, "a", "x"), (1, None, 1, "a", "x"), (2, 1, 1, "a", "x")])
+    after = table([(1, 1, 1, "a", "y"), (1, 1, 2, None, "x"), (1, None, 1, "a", "x"), (3, 1, 1, "a", "x"), (3, 1, 2, "a", "x")])
+    count = lambda *sides: [tuple(r) for r in warehouse.compare_tables(*sides).collect()]
+    assert count({"lap_times": before}, {"lap_times": after}) == [("lap_times", 2, 1, 1, 2)]
+    assert count({}, {"lap_times": after}) == [("lap_times", 5, 0, 0, 0)]
+
+
 def test_corrected_delivery_replaces_its_results(spark, landing):
     # The correction is made up for this test: one more point for every entry.
     file = read_delivery(spark, RESULTS, landing, "2021-03-28").withColumn("points", (F.col("points") + 1).cast("float"))
