@@ -91,10 +91,12 @@ def upsert_groups(spark: SparkSession, batch: DataFrame, path: str, keys: Sequen
         write_marker(spark, f"{path}/_loads/finished/{load}", "finished")
         return None
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    # Kept apart, the groups have a measured size. By the size of the batch, the join below would shuffle the whole table.
+    places = batch.select(group, *partition_by).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        touched = touched_partitions(batch, partition_by)
+        touched = touched_partitions(places, partition_by)
         if touched:
-            groups = batch.select(group).distinct()
+            groups = places.select(group)
             stored = read_loads(spark, path, batch.schema, group, partition_by, touched).join(groups, group, "left_semi")
             # A few rows for each of many partitions: one task for all of them would write file after file.
             rows = numbered(upsert(stored.select(*batch.columns), batch, keys)).repartition(len(touched), *partition_by)
@@ -104,4 +106,5 @@ def upsert_groups(spark: SparkSession, batch: DataFrame, path: str, keys: Sequen
             write_marker(spark, f"{path}/_loads/finished/{load}", "finished")
         return touched
     finally:
+        places.unpersist()
         batch.unpersist()

@@ -46,3 +46,26 @@ def test_a_small_load_notes_its_races_in_few_files(spark):
     assert {r.race_id for r in loads.groups_since(spark, path, "race_id", known).collect()} == set(range(10, 40))
     assert loads.groups_since(spark, path, "race_id", loads.finished_loads(spark, path)).isEmpty()
     assert len(spark.read.parquet(f"{path}/_loads/replaced").inputFiles()) < 10
+
+
+def test_finding_the_stored_rows_of_a_batch_does_not_shuffle_the_table(spark, monkeypatch):
+    path, plans = run_folder(spark, "loads"), []
+    rows = lambda races, laps: spark.range(races * laps).select(
+        (F.col("id") % races).alias("race_id"), F.col("id").alias("lap"), F.sha2(F.col("id").cast("string"), 256).alias("v"), F.lit(0).alias("part"))
+    load = lambda batch: loads.upsert_groups(spark, batch, path, ["race_id", "lap"], "race_id", ["part"])
+    load(rows(100, 100))
+    write = loads.write_path
+
+    def planned(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args, **kwargs)
+
+    monkeypatch.setattr(loads, "write_path", planned)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # less than the batch, more than its races
+    try:
+        load(rows(10, 1000))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = [line for line in plans[0].splitlines() if "LeftSemi" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
