@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.plans import jobs
+from paddock.plans import ingestion, jobs
 from paddock.plans.ingestion import LandingSource, Warehouse, ingest_deliveries, read_processed
 from paddock.session import run_folder
 from paddock.sources.feeds import CIRCUITS, FEEDS, LAP_TIMES, RESULTS
@@ -63,3 +63,22 @@ def test_a_delivery_comes_again(spark, landing):
     results = read_processed(spark, wh, RESULTS)
     assert results.where("file_date = '2021-04-18' AND points < 100").isEmpty()
     assert results.count() == sum(first[1][0].values())
+
+
+def test_validation_does_not_count_stored_rows(spark, monkeypatch):
+    folder, counted, loaded = run_folder(spark, "landing"), [], []
+    laps = [(1, 1, 1, 1, "1:30.000", 90000, DAY), (1, 1, 2, 1, None, None, DAY)]
+    for spec in FEEDS:
+        spark.createDataFrame(laps if spec is LAP_TIMES else [], spec.landing_schema).write.parquet(f"{folder}/{spec.name}.parquet")
+    load = ingestion.load_feed
+
+    def noted(session, wh, spec, batch, *args):
+        loaded.append((spec.name, batch.count()))
+        load(session, wh, spec, batch, *args)
+
+    monkeypatch.setattr(ingestion, "load_feed", noted)
+    monkeypatch.setattr(ingestion, "read_processed", lambda session, wh, spec: counted.append(spec.name) or read_processed(session, wh, spec))
+    found = {r.column_name: (r.bad_rows, r.total_rows) for r in jobs.feed_validation(spark, folder).collect()}
+    assert found == {"raceId": (0, 2), "driverId": (0, 2), "lap": (0, 2), "position": (0, 2), "time": (1, 2), "milliseconds": (1, 2)}
+    assert loaded == [("lap_times", 2)]
+    assert not counted
